@@ -139,15 +139,15 @@ def _week_no(c) -> F.Column:
     return (F.datediff(c, date_lit("2024-01-01")) / F.lit(7.0))
 
 
-def backtest(series: DataFrame, keys: list[str], holdout_start: str = HOLDOUT_START,
-             holdout_weeks: int = HOLDOUT_WEEKS, ma_weeks: int = 4, trend_weeks: int = 52,
-             methods: tuple = ("naive", "moving_average", "linear_trend")) -> DataFrame:
-    """Holdout comparison of naive, moving-average and linear-trend forecasts.
+def holdout_forecasts(series: DataFrame, keys: list[str], holdout_start: str = HOLDOUT_START,
+                      holdout_weeks: int = HOLDOUT_WEEKS, ma_weeks: int = 4, trend_weeks: int = 52,
+                      methods: tuple = ("naive", "moving_average", "linear_trend")) -> DataFrame:
+    """Holdout rows (keys, week_start, actual a, method, forecast f).
 
     ``series`` holds ``keys``, ``week_start`` and ``units``. One aggregate
     per key collects the training statistics (last value, recent mean,
     least-squares line); the holdout is a fixed 13-week fan-out per key,
-    zero-filled, scored in a second aggregate.
+    zero-filled.
     """
     hs = date_lit(holdout_start)
     end = date.fromisoformat(holdout_start) + timedelta(days=7 * (holdout_weeks - 1))
@@ -173,8 +173,13 @@ def backtest(series: DataFrame, keys: list[str], holdout_start: str = HOLDOUT_ST
         "moving_average": F.col("_ma"),
         "linear_trend": F.when(F.col("_n") >= 2, F.col("_icpt") + F.col("_slope") * _week_no(F.col("week_start"))),
     }
-    long = hold.select(*keys, a.alias("a"), F.inline(F.array(*[
+    return hold.select(*keys, "week_start", a.alias("a"), F.inline(F.array(*[
         F.struct(F.lit(m).alias("method"), forecasts[m].alias("f")) for m in methods])))
+
+
+def backtest(series: DataFrame, keys: list[str], **kw) -> DataFrame:
+    """Holdout MAPE and bias per key and method (null without a forecast)."""
+    long = holdout_forecasts(series, keys, **kw)
     err = F.when(F.col("f").isNotNull() & (F.col("a") != 0),
                  F.abs(F.col("f") - F.col("a")) / F.abs(F.col("a")) * 100)
     scored = long.groupBy(*keys, "method").agg(
