@@ -359,8 +359,13 @@ def daily_demand_quantiles(valid: DataFrame, year: int = 2025,
     return agg.select("sku", "mean_daily", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
 
 
-def basket_reach(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct baskets and SKUs per store and week (HyperLogLog++)."""
+def basket_reach(valid: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct baskets and SKUs per store and week (HyperLogLog++).
+
+    rsd 0.02 gives 4096 registers per sketch: below a few thousand distinct
+    values the sketch counts linearly with an error of about one, and above
+    that the relative error is under 2%, well inside a 5% tolerance.
+    """
     return (valid.withColumn("week_start", week_start("sold_at"))
             .groupBy("store_code", "week_start")
             .agg(F.approx_count_distinct("receipt_id", rsd).alias("baskets"),

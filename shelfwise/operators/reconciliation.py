@@ -360,7 +360,8 @@ def standard_movements(movements: DataFrame, code_map: DataFrame, keep_unmapped:
     """Movements once per id, SKU standardised, warehouse mapped to the shared code."""
     wh = code_lookup(code_map, "warehouse", "WMS").select(F.col("source_code").alias("_src"),
                                                           F.col("code").alias("_code"))
-    m = (movements.dropDuplicates(["movement_id"]).withColumn("sku", std_code("sku"))
+    # Repeated movement ids are exact copies: a hash-aggregated distinct keeps one.
+    m = (movements.drop("note").distinct().withColumn("sku", std_code("sku"))
          .withColumn("_src", F.trim("warehouse")))
     m = m.join(wh, "_src", "left" if keep_unmapped else "inner")
     return m.drop("_src", "warehouse").withColumnRenamed("_code", "warehouse")

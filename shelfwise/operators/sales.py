@@ -56,11 +56,13 @@ def check_lines(lines: DataFrame, products: DataFrame, stores: DataFrame,
 def checked_lines(pos_lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Standardised, de-duplicated lines, each with its reject reason (or null).
 
-    Repeated deliveries are exact copies sharing a ``line_id``; the
-    de-duplication is one hash aggregate on ``line_id`` with map-side
-    combining.
+    Repeated deliveries are exact copies sharing a ``line_id``, so
+    ``distinct`` over the line columns keeps one per line_id. It plans as a
+    hash aggregate with map-side combining (``dropDuplicates`` on the id
+    would need ``first()`` over strings and fall back to a sort-based
+    aggregate of the largest table).
     """
-    lines = standardise_lines(pos_lines.select(*SALES_COLUMNS)).dropDuplicates(["line_id"])
+    lines = standardise_lines(pos_lines.select(*SALES_COLUMNS).distinct())
     return check_lines(lines, products, stores)
 
 

@@ -34,7 +34,8 @@ def standardise_records(snapshots: DataFrame, code_map: DataFrame) -> DataFrame:
     Unmatched codes stay null and the row is kept with ``mapped`` false, so
     it can be sent to review rather than silently dropped.
     """
-    recs = (snapshots.dropDuplicates(["record_id"])
+    # Resent records are exact copies: a hash-aggregated distinct keeps one.
+    recs = (snapshots.distinct()
             .withColumn("system", std_code("system"))
             .withColumn("sku", std_code("sku"))
             .withColumn("_wh", F.trim("warehouse"))

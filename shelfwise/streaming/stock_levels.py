@@ -33,7 +33,11 @@ from shelfwise.streaming.common import batch_path, read_batches, read_stream
 # need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 SIGN = {"receipt": 1, "transfer_in": 1, "dispatch": -1, "transfer_out": -1, "adjustment": 1}
 
 OUT_SCHEMA = "sku string, warehouse string, level long, last_us long, movements long"
@@ -52,7 +56,7 @@ def prepare_movements(movements: DataFrame, code_map: DataFrame) -> DataFrame:
          .withColumn("sku", std_code("sku")).withColumn("_src", F.trim("warehouse")).drop("warehouse")
          .join(wh, "_src"))
     return m.select("sku", "warehouse", "movement_id", "kind", "units", "ts",
-                    F.timestamp_diff("MICROSECOND", EPOCH, F.col("ts")).alias("ts_us"))
+                    F.timestamp_diff("MICROSECOND", epoch(), F.col("ts")).alias("ts_us"))
 
 
 def apply_movements(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -111,5 +115,5 @@ def current_levels(spark: SparkSession, sink: str) -> DataFrame:
     latest = out.groupBy("sku", "warehouse").agg(
         F.max(F.struct("batch_id", "level", "last_us", "movements")).alias("v"))
     return latest.select("sku", "warehouse", F.col("v.level").alias("level"),
-                         F.timestamp_add("MICROSECOND", F.col("v.last_us"), EPOCH).alias("last_ts"),
+                         F.timestamp_add("MICROSECOND", F.col("v.last_us"), epoch()).alias("last_ts"),
                          F.col("v.movements").alias("movements"))
