@@ -27,17 +27,22 @@ def global_position(df: DataFrame, order: list[Column], name: str = "pos") -> Da
     """1-based position of every row in a total order, computed distributed.
 
     A plain ``row_number()`` over an unpartitioned window moves every row
-    into one task. Here the rows are range-partitioned by the order (Spark
-    samples the keys to balance the ranges), numbered within each range,
-    and shifted by the row counts of the preceding ranges. Only the count
-    table, one row per partition, is gathered and broadcast.
+    into one task. Here the rows are range-sorted by the order (Spark samples
+    the keys to balance the ranges); ``monotonically_increasing_id`` then
+    carries each row's index within its sorted partition, and the position
+    adds the row counts of the preceding partitions. Only the count table,
+    one row per partition, is gathered and broadcast. ``order`` must be a
+    total order (end it with a unique key) for positions to be repeatable.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
-    numbered = (ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))))
-    counts = numbered.groupBy("_pid").agg(F.max("_local").alias("_n"))
+    ranked = (df.orderBy(*order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_local", F.monotonically_increasing_id()
+                          - F.shiftleft(F.col("_pid").cast("bigint"), 33)))
+    counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: a small table, ordered in one task.
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
-    return (numbered.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
+    return (ranked.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
             .drop("_pid", "_local", "_offset"))
 
 
