@@ -75,7 +75,6 @@ STRATEGIES = [
     ("recovery", 0.991, 1.008, 0.905, 4, 0.875, -1),
 ]
 RANGE_ACTION_ORDER = ["Expand", "Review", "Reduce", "Retain"]
-RANGE_SEVERITY = {"Expand": "good", "Retain": "neutral", "Reduce": "warn", "Review": "bad"}
 # Action -> (reason, implementation risk).
 RANGE_RATIONALE = {
     "Expand": ("Contribution and productivity indicate under-allocation.",
@@ -118,6 +117,26 @@ REALLOCATION_BOUNDS = {
     "sales_per_metre": ("max", 10.0), "gp_per_metre": ("max", 12.0), "cover": ("min", -1.8),
 }
 REALLOCATION_MEASURES = ["sales", "gp", "slow", "sales_per_metre", "gp_per_metre", "cover"]
+# Headline measures of the reallocation impact view, in display order.
+IMPACT_MEASURES = ["sales", "gp", "sales_per_metre", "slow"]
+# One interpretation note per strategy for the reallocation impact view.
+REALLOCATION_NOTES = {
+    "balanced": "The balanced strategy improves productivity while protecting core range breadth and limiting "
+                "execution risk.",
+    "growth": "The growth-focused strategy increases projected sales but requires stronger availability and "
+              "replenishment execution.",
+    "margin": "The margin-focused strategy generates stronger gross-profit productivity but may reduce range "
+              "breadth.",
+    "recovery": "The inventory-recovery strategy produces the largest slow-stock reduction, with a modest "
+                "near-term sales trade-off.",
+}
+
+# Display severity per domain: (column, {value: label}, label for any other value).
+SEVERITY_RULES = {
+    "replenishment": ("action", {"Reorder": "bad", "Hold": "good"}, "warn"),
+    "priority": ("priority", {"High": "bad", "Medium": "warn"}, "good"),
+    "range": ("action", {"Expand": "good", "Retain": "neutral", "Reduce": "warn"}, "bad"),
+}
 
 # Business calendar of the feeds.
 BUSINESS_START = "2024-01-01"

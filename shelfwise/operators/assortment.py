@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expr import rnd, ts_ntz
-from shelfwise.functions.policy import (BASELINE_DIVISORS, MISSION_RULES, PRODUCT_GROUPS, RANGE_ACTION_ORDER,
-                                        RANGE_RATIONALE, RANGE_SEVERITY, REALLOCATION_BOUNDS,
-                                        REALLOCATION_MEASURES, REALLOCATION_RESPONSE, STRATEGIES)
-from shelfwise.operators.common import global_position
+from shelfwise.functions.policy import (BASELINE_DIVISORS, IMPACT_MEASURES, MISSION_RULES, PRODUCT_GROUPS,
+                                        RANGE_ACTION_ORDER, RANGE_RATIONALE, REALLOCATION_BOUNDS,
+                                        REALLOCATION_MEASURES, REALLOCATION_NOTES, REALLOCATION_RESPONSE,
+                                        STRATEGIES)
+from shelfwise.operators.common import global_position, severity_labels
 from shelfwise.operators.masters import store_stock_current
 
 MONEY28 = "decimal(28,2)"
@@ -48,6 +49,29 @@ def latest_stock(store_stock: DataFrame) -> DataFrame:
     return store_stock_current(store_stock).select("store_code", "sku", "usable")
 
 
+def range_rows(clusters: DataFrame, groups: list[str] | None = None) -> DataFrame:
+    """Cluster records holding parallel per-group arrays, turned into one row
+    per cluster and product group.
+
+    Expects ``cluster``, ``shares`` (struct of ``sales``, ``profit``,
+    ``space`` arrays), ``productivity`` (struct of ``sales``, ``gp``
+    arrays), ``relevance`` and ``cover_by_group`` arrays, aligned to the
+    group list. The zip and explode run inside each row.
+    """
+    groups = groups or PRODUCT_GROUPS
+    zipped = F.arrays_zip(F.array(*[F.lit(g) for g in groups]).alias("g"),
+                          F.col("shares.sales").alias("s"), F.col("shares.profit").alias("p"),
+                          F.col("shares.space").alias("sp"), F.col("productivity.sales").alias("ps"),
+                          F.col("productivity.gp").alias("pg"), F.col("cover_by_group").alias("c"),
+                          F.col("relevance").alias("r"))
+    x = clusters.select("cluster", F.posexplode(zipped).alias("ord", "z"))
+    return x.select("cluster", F.col("ord").cast("int").alias("ord"), F.col("z.g").alias("product_group"),
+                    F.col("z.s").alias("sales_share"), F.col("z.p").alias("profit_share"),
+                    F.col("z.sp").alias("space_share"), F.col("z.ps").alias("sales_per_metre"),
+                    F.col("z.pg").alias("gp_per_metre"), F.col("z.c").alias("cover_weeks"),
+                    F.col("z.r").alias("relevance"))
+
+
 def range_facts(valid: DataFrame, products_current: DataFrame, stores: DataFrame, shelf_current: DataFrame,
                 store_stock: DataFrame, year: int = 2025) -> DataFrame:
     """Sales, gp, units, metres and stock per cluster and product group."""
@@ -216,7 +240,7 @@ def range_actions(metrics: DataFrame) -> DataFrame:
     """Action and severity per cluster, strategy and product group."""
     f = strategy_fan(metrics)
     f = f.withColumn("action", range_action(F.col("strategy")))
-    return f.withColumn("severity", _map(F.col("action"), RANGE_SEVERITY))
+    return severity_labels(f, "range")
 
 
 ACTION_COLUMNS = ["cluster", "strategy", "ord", "product_group", "action", "severity"]
@@ -337,3 +361,18 @@ def reallocation_outcomes(rollup: DataFrame, space_moved: float = 8, skus_cut: f
     change = reallocation_response(F.col("strategy"), F.col("measure"), space_moved, skus_cut)
     return long.select("cluster", "strategy", "measure", "current", change.alias("change"),
                        (F.col("current") * (F.lit(1.0) + change / 100)).alias("proposed"))
+
+
+def reallocation_impact(strategies: DataFrame, space_moved: float = 8, skus_cut: float = 8) -> DataFrame:
+    """Headline changes of a space move per strategy: signed change, its size
+    for charts, whether it reads as favourable, and the strategy's note.
+
+    ``strategies`` holds a ``strategy`` column (the strategies to report).
+    Slow stock and cover read as favourable whatever their sign, as the
+    review page shows them.
+    """
+    long = strategies.select("strategy", F.explode(F.array(*[F.lit(m) for m in IMPACT_MEASURES])).alias("measure"))
+    change = reallocation_response(F.col("strategy"), F.col("measure"), space_moved, skus_cut)
+    return long.select("strategy", "measure", change.alias("change"), F.abs(change).alias("abs_change"),
+                       ((change >= 0) | F.col("measure").isin("slow", "cover")).alias("favourable"),
+                       _map(F.col("strategy"), REALLOCATION_NOTES).alias("note"))

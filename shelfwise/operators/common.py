@@ -8,6 +8,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.policy import SEVERITY_RULES
+
+
+def attach_policy(df: DataFrame, policy: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Look up policy constants (scenario, service level, strategy, ...) by key.
+
+    Policy tables are fixed lists of a few rows, so they are broadcast and
+    the lookup never shuffles ``df``.
+    """
+    return df.join(F.broadcast(policy), key, how)
+
+
+def severity_label(domain: str) -> Column:
+    """The display severity of a decision: good, neutral, warn or bad."""
+    column, mapping, other = SEVERITY_RULES[domain]
+    expr = None
+    for value, label in mapping.items():
+        cond = F.col(column) == F.lit(value)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr.otherwise(F.lit(other))
+
+
+def severity_labels(df: DataFrame, domain: str, name: str = "severity") -> DataFrame:
+    return df.withColumn(name, severity_label(domain))
+
 
 def filter_optional(df: DataFrame, **equals) -> DataFrame:
     """Equality filters where None means "no filter" (the predicate is left out
@@ -50,24 +75,3 @@ def match_counts(df: DataFrame, predicate: Column) -> DataFrame:
     """Rows that pass ``predicate`` and rows in total, as one row."""
     return df.agg(F.count(F.when(predicate, 1)).cast("bigint").alias("shown"),
                   F.count(F.lit(1)).cast("bigint").alias("total"))
-
-
-def zero_filled_counts(df: DataFrame, column: str, values: Sequence[str], ord_name: str,
-                       label: str, value_name: str, measure: Column | None = None) -> DataFrame:
-    """One row per value of a fixed list with its count (or ``measure`` sum),
-    zero when absent. A single global aggregate of conditional sums; empty
-    input still yields every row."""
-    def agg(v):
-        hit = F.col(column) == F.lit(v)
-        if measure is None:
-            return F.count(F.when(hit, 1))
-        return F.coalesce(F.sum(F.when(hit, measure)), F.lit(0).cast(measure_type(measure)))
-
-    a = df.agg(*[agg(v).alias(f"_v{i}") for i, v in enumerate(values)])
-    return a.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias(ord_name), F.lit(v).alias(label), F.col(f"_v{i}").alias(value_name))
-        for i, v in enumerate(values)])))
-
-
-def measure_type(_: Column) -> str:
-    return "double"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.expr import date_lit, micros_between, rnd, std_code, ts_ntz
 from shelfwise.functions.policy import (AGE_BANDS, AUTO_RESOLVABLE, EXCEPTION_TYPES, TRAIL_TITLES,
                                         VALIDATION_STEP)
-from shelfwise.operators.common import global_position, sort_keys
+from shelfwise.operators.common import global_position, severity_label, sort_keys
 from shelfwise.operators.stock_feeds import code_lookup
 
 TYPE_NAMES = [t for t, _, _ in EXCEPTION_TYPES]
@@ -293,8 +293,7 @@ def exception_queue(scope: DataFrame, action: str | None = None, sort: str = "sk
                     ascending: bool = True) -> DataFrame:
     q = scope if action is None else scope.where(F.col("action") == F.lit(action))
     ranked = global_position(q, sort_keys(sort, ascending, ["exception_id"]))
-    severity = (F.when(F.col("priority") == "High", "bad").when(F.col("priority") == "Medium", "warn")
-                .otherwise("good"))
+    severity = severity_label("priority")
     return ranked.select("pos", "exception_id", "sku", "warehouse", "erp", "wms", "oms",
                          F.greatest(F.lit(0).cast("bigint"), F.col("wms") - F.col("oms")).alias("available"),
                          "variance", "value", "exc_type", "age", "priority", "action", severity.alias("severity"))

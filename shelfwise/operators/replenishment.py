@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expr import micros_between, rnd, ts_ntz
-from shelfwise.operators.common import global_position, sort_keys
+from shelfwise.operators.common import global_position, severity_label, sort_keys
 from shelfwise.functions.policy import (ACTIONS, HORIZONS, LEAD_TIMES, LEGACY_HORIZON, RISKS,
                                         SCENARIO_ERROR_ADD, SCENARIO_FACTOR, SCENARIOS, SERVICE_Z)
 
@@ -174,18 +174,13 @@ def replenishment_highlights(plan: DataFrame) -> DataFrame:
     return a.select(F.inline(rows))
 
 
-def severity_replenishment(action) -> Column:
-    return (F.when(action == "Reorder", F.lit("bad")).when(action == "Hold", F.lit("good"))
-            .otherwise(F.lit("warn")))
-
-
 def replenishment_worklist(plan: DataFrame, action: str | None = None, sort: str = "sku",
                            ascending: bool = True) -> DataFrame:
     """The plan as an ordered worklist; ``pos`` is the 1-based sort position."""
     p = plan if action is None else plan.where(F.col("action") == action)
     ranked = global_position(p, sort_keys(sort, ascending, ["sku"]))
     return ranked.select("pos", "sku", "category", "stock", "order_qty", "cover_days", "risk", "action",
-                         severity_replenishment(F.col("action")).alias("severity"))
+                         severity_label("replenishment").alias("severity"))
 
 
 def worklist_match_counts(plan: DataFrame) -> DataFrame:

@@ -69,3 +69,27 @@ def test_cluster_kpis_and_response(spark):
         assert round(out[("balanced", m)], 3) == v
     far = {r.measure: r.change for r in asr.reallocation_outcomes(roll, 20, 20).where("strategy = 'recovery'").collect()}
     assert far["slow"] == -32.0
+
+
+def test_nested_cluster_rows(spark):
+    rows = [(c, {"sales": [float(x) for x in s], "profit": [float(x) for x in p], "space": [float(x) for x in sp]},
+             {"sales": [1.0] * 5, "gp": [1.0] * 5}, ["High"] * 5, cv)
+            for c, (s, p, sp, cv) in CLUSTERS.items()]
+    nested = spark.createDataFrame(rows, "cluster string, shares struct<sales: array<double>, profit: array<double>, "
+                                         "space: array<double>>, productivity struct<sales: array<double>, "
+                                         "gp: array<double>>, relevance array<string>, cover_by_group array<double>")
+    flat = asr.range_rows(nested)
+    assert flat.count() == 15
+    value = {r.product_group: r for r in flat.where("cluster = 'value'").collect()}
+    assert (value["Value"].ord, value["Value"].sales_share, value["Value"].cover_weeks) == (2, 38.0, 3.8)
+    alloc = {(r.cluster, r.strategy, r.product_group): r.share
+             for r in asr.space_allocation(asr.range_actions(flat)).collect()}
+    assert alloc[("value", "balanced", "Value")] == 37
+
+
+def test_reallocation_impact(spark):
+    s = spark.createDataFrame([(n,) for n in ("balanced", "recovery")], "strategy string")
+    got = {(r.strategy, r.measure): r for r in asr.reallocation_impact(s).collect()}
+    assert round(got[("balanced", "sales")].change, 2) == 2.34
+    assert got[("balanced", "slow")].favourable and got[("balanced", "slow")].abs_change == 13.6
+    assert got[("recovery", "sales")].note.startswith("The inventory-recovery strategy")
