@@ -65,3 +65,17 @@ def weekly_demand_upsert(spark: SparkSession, root: str) -> DataFrame:
 def demand_forecast_model(spark: SparkSession, root: str) -> DataFrame:
     paths = jobs.run_demand_model(spark, root, work_dir(spark, "demand_model"))
     return spark.read.parquet(paths["predictions"]).select("sku", "week_start", F.col("prediction"))
+
+
+def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Till lines rejected by the ingest, once per line_id, with the first failed check."""
+    paths = jobs.run_sales_ingest(spark, root, work_dir(spark, "sales_quarantine"))
+    return spark.read.parquet(paths["quarantine"]).select(
+        "line_id", "store_code", "sku", "sold_at", "units", "revenue", "loaded_at", "reject_reason")
+
+
+def unmapped_stock_records(spark: SparkSession, root: str) -> DataFrame:
+    """Stock records whose system, warehouse or status code has no shared code: the review list."""
+    paths = jobs.run_reconciliation(spark, root, work_dir(spark, "unmapped_records"))
+    return spark.read.parquet(paths["unmapped_records"]).select(
+        "record_id", "system", "sku", "warehouse_code", "status_code", "ts", "units", "received_at")
