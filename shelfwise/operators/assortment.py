@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.expr import rnd, ts_ntz
+from shelfwise.functions.expr import lookup, rnd, ts_ntz
 from shelfwise.functions.policy import (BASELINE_DIVISORS, IMPACT_MEASURES, MISSION_RULES, PRODUCT_GROUPS,
                                         RANGE_ACTION_ORDER, RANGE_RATIONALE, REALLOCATION_BOUNDS,
                                         REALLOCATION_MEASURES, REALLOCATION_NOTES, REALLOCATION_RESPONSE,
@@ -229,13 +229,6 @@ def range_action(strategy: Column) -> Column:
             .otherwise(F.lit("Retain")))
 
 
-def _map(key: Column, mapping: dict) -> Column:
-    expr = None
-    for k, v in mapping.items():
-        expr = F.when(key == k, F.lit(v)) if expr is None else expr.when(key == k, F.lit(v))
-    return expr
-
-
 def range_actions(metrics: DataFrame) -> DataFrame:
     """Action and severity per cluster, strategy and product group."""
     f = strategy_fan(metrics)
@@ -248,8 +241,8 @@ ACTION_COLUMNS = ["cluster", "strategy", "ord", "product_group", "action", "seve
 
 def range_rationale(actions: DataFrame) -> DataFrame:
     return actions.select("cluster", "strategy", "product_group", "action",
-                          _map(F.col("action"), {k: v[0] for k, v in RANGE_RATIONALE.items()}).alias("reason"),
-                          _map(F.col("action"), {k: v[1] for k, v in RANGE_RATIONALE.items()}).alias("risk"))
+                          lookup("action", {k: v[0] for k, v in RANGE_RATIONALE.items()}).alias("reason"),
+                          lookup("action", {k: v[1] for k, v in RANGE_RATIONALE.items()}).alias("risk"))
 
 
 def range_worklist(actions: DataFrame, strategy: str = "balanced", action: str | None = None,
@@ -264,7 +257,7 @@ def range_worklist(actions: DataFrame, strategy: str = "balanced", action: str |
 
 
 def range_priorities(actions: DataFrame, k: int = 4) -> DataFrame:
-    prio = _map(F.col("action"), {a: i for i, a in enumerate(RANGE_ACTION_ORDER)})
+    prio = lookup("action", {a: i for i, a in enumerate(RANGE_ACTION_ORDER)})
     w = Window.partitionBy("cluster", "strategy").orderBy(prio, F.col("ord"))
     r = actions.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return r.select("cluster", "strategy", F.col("rank").cast("int").alias("rank"), "product_group", "action")
@@ -375,4 +368,4 @@ def reallocation_impact(strategies: DataFrame, space_moved: float = 8, skus_cut:
     change = reallocation_response(F.col("strategy"), F.col("measure"), space_moved, skus_cut)
     return long.select("strategy", "measure", change.alias("change"), F.abs(change).alias("abs_change"),
                        ((change >= 0) | F.col("measure").isin("slow", "cover")).alias("favourable"),
-                       _map(F.col("strategy"), REALLOCATION_NOTES).alias("note"))
+                       lookup("strategy", REALLOCATION_NOTES).alias("note"))

@@ -16,7 +16,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.expr import date_lit, micros_between, rnd, std_code, ts_ntz
+from shelfwise.functions.expr import date_lit, lookup, micros_between, rnd, std_code, ts_ntz
 from shelfwise.functions.policy import (AGE_BANDS, AUTO_RESOLVABLE, EXCEPTION_TYPES, TRAIL_TITLES,
                                         VALIDATION_STEP)
 from shelfwise.operators.common import global_position, severity_label, sort_keys
@@ -27,13 +27,6 @@ DEFAULT_CAUSE = {t: c for t, c, _ in EXCEPTION_TYPES}
 DEFAULT_ACTION = {t: a for t, _, a in EXCEPTION_TYPES}
 
 
-def _lookup(key: Column, mapping: dict) -> Column:
-    expr = None
-    for k, v in mapping.items():
-        expr = F.when(key == k, F.lit(v)) if expr is None else expr.when(key == k, F.lit(v))
-    return expr
-
-
 # ---------------------------------------------------------------- classification
 
 def classify_exceptions(matched: DataFrame, tolerance: int = 0, min_allocated: int = 0) -> DataFrame:
@@ -55,8 +48,8 @@ def classify_exceptions(matched: DataFrame, tolerance: int = 0, min_allocated: i
            .otherwise(F.lit("Count variance")))
     out = matched.withColumn("variance", variance).withColumn("status", status).withColumn("exc_type", exc)
     out = out.where(F.col("exc_type").isNotNull())
-    return (out.withColumn("root_cause", _lookup(F.col("exc_type"), DEFAULT_CAUSE))
-            .withColumn("action", _lookup(F.col("exc_type"), DEFAULT_ACTION)))
+    return (out.withColumn("root_cause", lookup("exc_type", DEFAULT_CAUSE))
+            .withColumn("action", lookup("exc_type", DEFAULT_ACTION)))
 
 
 def reconciliation_exceptions(matched: DataFrame) -> DataFrame:
@@ -222,7 +215,10 @@ def reconciliation_impact(scope: DataFrame) -> DataFrame:
 
 
 def _fixed_rows(scope: DataFrame, ord_name: str, label: str, values: list[str], conds: list[Column],
-                value_name: str, measure: Column | None, kind: str) -> DataFrame:
+                value_name: str, measure: Column | None) -> DataFrame:
+    """One row per entry of a fixed list with its count (or ``measure`` sum),
+    zero when absent: a single global aggregate of conditional sums, so an
+    empty scope still yields every row."""
     def agg(c):
         if measure is None:
             return F.count(F.when(c, 1)).cast("bigint")
@@ -236,18 +232,18 @@ def _fixed_rows(scope: DataFrame, ord_name: str, label: str, values: list[str],
 
 def exceptions_by_type(scope: DataFrame) -> DataFrame:
     return _fixed_rows(scope, "type_ord", "exc_type", TYPE_NAMES,
-                       [F.col("exc_type") == t for t in TYPE_NAMES], "exceptions", None, "count")
+                       [F.col("exc_type") == t for t in TYPE_NAMES], "exceptions", None)
 
 
 def exposure_by_type(scope: DataFrame) -> DataFrame:
     return _fixed_rows(scope, "type_ord", "exc_type", TYPE_NAMES,
-                       [F.col("exc_type") == t for t in TYPE_NAMES], "exposure", F.col("value"), "sum")
+                       [F.col("exc_type") == t for t in TYPE_NAMES], "exposure", F.col("value"))
 
 
 def exception_ageing(scope: DataFrame) -> DataFrame:
     names = [n for n, _, _ in AGE_BANDS]
     return _fixed_rows(scope, "band_ord", "band", names, [age_band_filter(n) for n in names],
-                       "exceptions", None, "count")
+                       "exceptions", None)
 
 
 def system_balances(scope: DataFrame) -> DataFrame:
@@ -300,7 +296,7 @@ def exception_queue(scope: DataFrame, action: str | None = None, sort: str = "sk
 
 
 def investigation_trail(scope: DataFrame) -> DataFrame:
-    cause = F.coalesce(F.col("root_cause"), _lookup(F.col("exc_type"), DEFAULT_CAUSE))
+    cause = F.coalesce(F.col("root_cause"), lookup("exc_type", DEFAULT_CAUSE))
     evidence = F.format_string("ERP %d, WMS %d, allocated %d", F.col("erp"), F.col("wms"), F.col("oms"))
     details = [F.col("exc_type"), evidence, cause, F.lit(VALIDATION_STEP), F.coalesce(F.col("action"), F.lit(""))]
     return scope.select("exception_id", F.inline(F.array(*[

@@ -71,14 +71,17 @@ def sku_demand_profile(valid: DataFrame, products_current: DataFrame, aligned_be
                     F.coalesce("error", F.lit(0.0)).alias("error"))
 
 
+def _as_column(v) -> Column:
+    return v if isinstance(v, Column) else F.lit(v)
+
+
 def plan_columns(factor, error_add, horizon, z, lead) -> dict[str, Column]:
     """The replenishment rules as column expressions over stock, daily and error.
 
     Arguments are literals or columns. Rounding is half-up (rnd); the
     formulas keep the business order of operations.
     """
-    lit = lambda v: v if isinstance(v, Column) else F.lit(v)
-    factor, error_add, horizon, z, lead = map(lit, (factor, error_add, horizon, z, lead))
+    factor, error_add, horizon, z, lead = map(_as_column, (factor, error_add, horizon, z, lead))
     stock, daily, error = F.col("stock"), F.col("daily"), F.col("error")
     adj = daily * factor
     forecast = rnd(adj * horizon)

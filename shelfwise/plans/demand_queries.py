@@ -4,7 +4,6 @@ the feeds) and returns a DataFrame plan."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.operators import demand, replenishment
 from shelfwise.operators.masters import current_products
