@@ -24,6 +24,14 @@ DEFAULT_UNTIL = "2025-12-31 23:59:59.999999"
 ALERT_COLUMNS = ["exception_id", "sku", "warehouse", "exc_type", "opened_on", "breach_day", "value"]
 
 
+def clock_at(seen, until: str):
+    """The alert clock: the greatest event time seen, capped at ``until``.
+    Built from text so no time zone enters the round trip."""
+    if seen is None:
+        return ts_ntz(until)
+    return F.least(ts_ntz(seen.isoformat(sep=" ")), ts_ntz(until))
+
+
 def alerts_at(state: DataFrame, clock, sla_days: int = SLA_DAYS) -> DataFrame:
     """Open exceptions whose SLA breach day has been reached by ``clock``."""
     reg = register_view(state).join(state.select("exception_id", F.col("_cur.value").alias("_cur_value")),
@@ -57,11 +65,9 @@ def start_sla_alert_stream(spark: SparkSession, source: str, work: str, checkpoi
         clock.write.mode("overwrite").parquet(batch_path(f"{work}/clock", batch_id))
         state = spark.read.parquet(batch_path(f"{work}/state", batch_id))
         t = spark.read.parquet(batch_path(f"{work}/clock", batch_id)).collect()[0]["t"]
-        now = F.least(F.lit(t).cast("timestamp_ntz"), ts_ntz(until)) if t is not None else ts_ntz(until)
-        current = alerts_at(state, now)
+        current = alerts_at(state, clock_at(t, until))
         if prev_state is not None:
-            pt = prev_clock.collect()[0]["t"]
-            before = alerts_at(prev_state, F.least(F.lit(pt).cast("timestamp_ntz"), ts_ntz(until)))
+            before = alerts_at(prev_state, clock_at(prev_clock.collect()[0]["t"], until))
         else:
             before = current.limit(0)
         raised = current.join(before.select("exception_id"), "exception_id", "left_anti").withColumn(
@@ -85,6 +91,5 @@ def current_alerts(spark: SparkSession, work: str, until: str = DEFAULT_UNTIL) -
              "breach_day date", "value double"]))
     state = spark.read.parquet(batch_path(f"{work}/state", done[-1]))
     t = spark.read.parquet(batch_path(f"{work}/clock", done[-1])).collect()[0]["t"]
-    now = F.least(F.lit(t).cast("timestamp_ntz"), ts_ntz(until)) if t is not None else ts_ntz(until)
-    return alerts_at(state, now).select(*ALERT_COLUMNS)
+    return alerts_at(state, clock_at(t, until)).select(*ALERT_COLUMNS)
 
