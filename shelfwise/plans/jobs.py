@@ -2,9 +2,7 @@
 
 Every job takes an output folder and overwrites its own tables there, so a
 rerun on the same input writes the same tables. Tables partitioned by date
-are range-partitioned on (date, id) before the write: each task writes a
-contiguous slice of days, a busy day is split across tasks, and no task
-holds a whole day's data or writes thousands of tiny files.
+are rebalanced on the date before the write (see ``write_table``).
 """
 
 from __future__ import annotations
@@ -21,11 +19,17 @@ from shelfwise.plans.context import Retail
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                order: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Overwrite ``path`` with ``df``; with ``partition_by``, one folder per value.
+
+    Partitioned writes go through a REBALANCE on the partition columns:
+    adaptive execution sizes the writer tasks from the data, splitting a
+    large day across several tasks and packing small days together, so no
+    task holds a whole hot day and no day is scattered into tiny files.
+    """
     w = df
     if partition_by:
-        w = w.repartitionByRange(*[F.col(c) for c in (partition_by + (order or []))])
+        w = w.hint("rebalance", *partition_by)
     writer = w.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -42,9 +46,9 @@ def run_sales_ingest(spark: SparkSession, root: str, out: str) -> dict[str, str]
     try:
         clean = (checked.where(F.col("reject_reason").isNull()).select(*SALES_COLUMNS)
                  .withColumn("sale_date", F.to_date("sold_at")))
-        write_table(clean, f"{out}/clean_sales", ["sale_date"], ["line_id"])
+        write_table(clean, f"{out}/clean_sales", ["sale_date"])
         bad = checked.where(F.col("reject_reason").isNotNull()).select(*SALES_COLUMNS, "reject_reason")
-        write_table(bad, f"{out}/quarantine", ["reject_reason"], ["line_id"])
+        write_table(bad, f"{out}/quarantine", ["reject_reason"])
     finally:
         checked.unpersist()
     return {"clean_sales": f"{out}/clean_sales", "quarantine": f"{out}/quarantine"}
