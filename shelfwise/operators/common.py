@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.policy import SEVERITY_RULES
+from shelfwise.session import shared_root
 
 
 def attach_policy(df: DataFrame, policy: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
@@ -56,13 +57,22 @@ def global_position(df: DataFrame, order: list[Column], name: str = "pos") -> Da
     the keys to balance the ranges); ``monotonically_increasing_id`` then
     carries each row's index within its sorted partition, and the position
     adds the row counts of the preceding partitions. Only the count table,
-    one row per partition, is gathered and broadcast. ``order`` must be a
-    total order (end it with a unique key) for positions to be repeatable.
+    one row per partition, is gathered and broadcast.
+
+    The numbered rows are checkpointed to the shared checkpoint folder, so
+    the counts and the rows come from one evaluation of the sort (two
+    evaluations could sample different range bounds), and a lost executor
+    re-reads them instead of re-sorting. ``order`` must be a total order
+    (end it with a unique key) for positions to be repeatable.
     """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
     ranked = (df.orderBy(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_pid").cast("bigint"), 33)))
+                          - F.shiftleft(F.col("_pid").cast("bigint"), 33))
+              .checkpoint(eager=True))
     counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a small table, ordered in one task.
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
