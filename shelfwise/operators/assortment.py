@@ -90,7 +90,11 @@ def range_facts(valid: DataFrame, products_current: DataFrame, stores: DataFrame
 
 
 def range_metrics(facts: DataFrame) -> DataFrame:
-    """Shares within the cluster, productivity per metre and weeks of cover."""
+    """Shares within the cluster, productivity per metre and weeks of cover.
+
+    Also carries the year's net ``units`` and the shelf ``stock`` behind the
+    cover, which the cluster totals reuse.
+    """
     w = Window.partitionBy("cluster")  # one row per product group in a cluster
     z = F.lit(0).cast(MONEY28)
     f = facts.select("cluster", "product_group",
@@ -112,7 +116,7 @@ def range_metrics(facts: DataFrame) -> DataFrame:
         F.when(metres != 0, F.col("sales").cast("double") / metres).alias("sales_per_metre"),
         F.when(metres != 0, F.col("gp").cast("double") / metres).alias("gp_per_metre"),
         F.when(F.col("units") > 0, F.col("stock") / weekly).alias("cover_weeks"),
-        F.col("units").cast("bigint").alias("_units"), F.col("stock").cast("bigint").alias("_stock"))
+        F.col("units").cast("bigint").alias("units"), F.col("stock").cast("bigint").alias("stock"))
 
 
 METRIC_COLUMNS = ["cluster", "ord", "product_group", "sales", "gp", "shelf_metres", "sales_share", "profit_share",
@@ -167,7 +171,7 @@ def cluster_rollup(metrics: DataFrame, flags: DataFrame, valid: DataFrame, produ
     """Cluster totals: sales, gp, metres, cover, flagged SKUs sold and slow stock at cost."""
     totals = metrics.groupBy("cluster").agg(
         F.sum("sales").cast(MONEY28).alias("sales"), F.sum("gp").cast(MONEY28).alias("gp"),
-        F.sum("shelf_metres").alias("shelf_metres"), F.sum("_units").alias("_u"), F.sum("_stock").alias("_s"))
+        F.sum("shelf_metres").alias("shelf_metres"), F.sum("units").alias("_u"), F.sum("stock").alias("_s"))
     clusters = store_clusters(stores)
     flagged = flags.where("flagged").select("sku")
     sold = (year_lines(valid, year).join(clusters, "store_code").select("cluster", "sku").distinct()
