@@ -6,9 +6,9 @@ The weekly table and a ledger of applied line ids are both partitioned by
 week. A batch's lines are checked against the ledger partitions of the
 weeks it touches (the join on the partition column prunes the rest), the
 new lines are aggregated and added to the touched weeks' rows, and only
-those week partitions are overwritten. A line id already applied is never
-added twice, so any split of the load history into batches gives the same
-table.
+those week partitions are overwritten, from a per-batch stage that makes a
+retried batch apply exactly once. A line id already applied is never added
+twice, so any split of the load history into batches gives the same table.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.expr import week_start
-from shelfwise.session import ensure_checkpoint_dir
 
 MONEY28 = "decimal(28,2)"
 WEEKLY_SCHEMA = T.StructType([
@@ -41,11 +40,30 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def merge_weekly_batch(spark: SparkSession, lines: DataFrame, table: str, ledger: str, batch_id: int) -> None:
-    """Apply one batch of valid lines to the weekly table at ``table``."""
-    ensure_checkpoint_dir(spark)
+    """Apply one batch of valid lines to the weekly table at ``table``.
+
+    The batch's merged weeks and its new line ids are first written to a
+    stage folder for the batch (complete, or absent); the ledger and the
+    touched week partitions are then overwritten from the stage. Rerunning a
+    batch after a failure at any point reuses a complete stage, so the batch
+    is applied exactly once.
+    """
+    stage = f"{table}_stage/batch_id={batch_id:012d}"
+    if not _exists(spark, f"{stage}/ids/_SUCCESS"):
+        _stage_batch(spark, lines, table, ledger, stage)
+    merged = spark.read.schema(WEEKLY_SCHEMA).parquet(f"{stage}/weekly")
+    new_ids = spark.read.schema(LEDGER_SCHEMA).parquet(f"{stage}/ids")
+    (new_ids.withColumn("batch_id", F.lit(batch_id)).repartition("week_start")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("week_start", "batch_id").parquet(ledger))
+    (merged.select(*[f.name for f in WEEKLY_SCHEMA.fields]).repartition("week_start")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week_start").parquet(table))
+
+
+def _stage_batch(spark: SparkSession, lines: DataFrame, table: str, ledger: str, stage: str) -> None:
     batch = (lines.select("line_id", "sku", "units", "revenue", "loaded_at",
                           week_start("sold_at").alias("week_start"))
-             .dropDuplicates(["line_id"]))
+             .distinct())
     applied = _read(spark, ledger, LEDGER_SCHEMA).select("line_id", "week_start")
     new = batch.join(applied, ["week_start", "line_id"], "left_anti")
     delta = new.groupBy("sku", "week_start").agg(
@@ -58,14 +76,9 @@ def merge_weekly_batch(spark: SparkSession, lines: DataFrame, table: str, ledger
               .groupBy("sku", "week_start")
               .agg(F.sum("units").cast("bigint").alias("units"), F.sum("revenue").cast(MONEY28).alias("revenue"),
                    F.sum("lines").cast("bigint").alias("lines"), F.max("last_loaded").alias("last_loaded")))
-    # Materialise before overwriting the partitions it was read from.
-    merged = merged.checkpoint()
-    new_ids = new.select("line_id", "week_start").checkpoint()
-    (merged.select(*[f.name for f in WEEKLY_SCHEMA.fields]).repartition("week_start")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week_start").parquet(table))
-    (new_ids.withColumn("batch_id", F.lit(batch_id)).repartition("week_start")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("week_start", "batch_id").parquet(ledger))
+    merged.write.mode("overwrite").parquet(f"{stage}/weekly")
+    # The ids go last: their _SUCCESS marks the stage complete.
+    new.select("line_id", "week_start").write.mode("overwrite").parquet(f"{stage}/ids")
 
 
 def weekly_table(spark: SparkSession, table: str) -> DataFrame:

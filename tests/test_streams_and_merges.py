@@ -116,3 +116,17 @@ def test_sla_alerts_any_batches_and_restart(spark, sf0001):
     assert_same(sla_alerts.current_alerts(spark, f"{work}/out"), cols, rows, ["exception_id"])
     events = spark.read.parquet(f"{work}/out/events")
     assert events.where("event = 'raised'").count() >= len(rows)
+
+
+def test_weekly_merge_retried_batch_applies_once(spark, sf0001):
+    valid = Retail(spark, sf0001).valid_sales
+    hist = demand.demand_history(valid).where("lines > 0")
+    work = tempfile.mkdtemp(prefix="weekly-retry-")
+    table, ledger = f"{work}/t", f"{work}/l"
+    weekly_merge.merge_weekly_batch(spark, valid.where("year(loaded_at) = 2024"), table, ledger, 0)
+    rest = valid.where("year(loaded_at) > 2024")
+    # The same batch run twice, as after a failure once its stage was complete.
+    weekly_merge.merge_weekly_batch(spark, rest, table, ledger, 1)
+    weekly_merge.merge_weekly_batch(spark, rest, table, ledger, 1)
+    got = weekly_merge.weekly_table(spark, table).drop("last_loaded")
+    assert got.exceptAll(hist).count() == 0 and hist.exceptAll(got).count() == 0
