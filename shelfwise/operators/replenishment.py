@@ -306,3 +306,17 @@ def plan_by_dc(valid: DataFrame, stores: DataFrame, products_current: DataFrame,
     return inv.select("sku", "dc", "stock", "daily", "error",
                       *[exprs[n].alias(n) for n in ("forecast", "safety", "reorder_point", "order_qty",
                                                     "cover_days", "risk", "action")])
+
+
+def plan_with_own_lead_times(inventory: DataFrame, products_current: DataFrame, default_lead: int = 7,
+                             scenario: str = "base", horizon: int = 30, service: int = 95) -> DataFrame:
+    """The plan with each SKU's own supplier lead time (``lead_days`` of the
+    current product; ``default_lead`` when unknown) instead of one lead time
+    for the whole catalogue."""
+    lead = F.coalesce(F.col("lead_days"), F.lit(default_lead))
+    inv = inventory.join(products_current.select("sku", "lead_days"), "sku", "left").withColumn("lead", lead)
+    exprs = plan_columns(SCENARIO_FACTOR[scenario], SCENARIO_ERROR_ADD[scenario], horizon, SERVICE_Z[service],
+                         F.col("lead"))
+    return inv.select("sku", "category", F.col("lead").cast("int").alias("lead_days"), "stock", "daily", "error",
+                      *[exprs[n].alias(n) for n in ("forecast", "lead_demand", "safety", "reorder_point", "order_qty",
+                                                    "cover_days", "risk", "action")])

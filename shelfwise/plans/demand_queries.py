@@ -142,3 +142,9 @@ def replenishment_by_dc(spark: SparkSession, root: str) -> DataFrame:
 def replenishment_report_export(spark: SparkSession, root: str) -> DataFrame:
     r = Retail(spark, root)
     return replenishment.report_text(default_plan(r), r.products_current)
+
+
+def replenishment_plan_own_lead(spark: SparkSession, root: str) -> DataFrame:
+    """The default plan with each SKU's own supplier lead time."""
+    r = Retail(spark, root)
+    return replenishment.plan_with_own_lead_times(inventory(r), r.products_current)
