@@ -34,3 +34,19 @@ def crc_fold(id_column: Column, folds: int) -> Column:
     """The fold 0..folds-1 of a document: CRC-32 of its decimal id, modulo ``folds``.
     Documents without an id count as id 0."""
     return F.pmod(F.crc32(F.coalesce(id_column, F.lit(0)).cast("string").cast("binary")), F.lit(folds))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, max_rows: int, id_col: str = "doc_id",
+                    text_col: str = "text") -> DataFrame:
+    """(id, text, label) of about ``max_rows`` labelled documents, all if there are fewer.
+
+    Labels are drawn by a hash of the id, so every run picks the same ones.
+    The draw comes before the join and is capped at twice ``max_rows``, so the
+    broadcast side is small whatever the corpus and no text is shuffled.
+    Labels that are null or lack an id are left out.
+    """
+    marked = (labels.select(F.col(id_col).cast("bigint").alias("id"), F.col(label_col).cast("int").alias("label"))
+              .where("id IS NOT NULL AND label IS NOT NULL").distinct())
+    n = max(1, marked.count())
+    drawn = marked.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < int(min(1, max_rows / n) * (1 << 40)))
+    return id_and_text(docs, id_col, text_col).join(F.broadcast(drawn.limit(2 * max_rows)), "id")

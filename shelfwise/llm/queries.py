@@ -1,17 +1,67 @@
 """The corpus operators applied to whole tables of a corpus folder.
 
 Each function takes ``(spark, root)``, where root holds one Parquet table per
-name (documents, embeddings, labels), and returns a DataFrame.
+name (documents, embeddings, labels), and returns a DataFrame. Tokenizer files
+are read from the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfwise.llm import quality, simhash, token_counts, toxicity
+from shelfwise.llm.bpe import Codec
+from shelfwise.llm.common import crc_fold, read_corpus
+from shelfwise.session import work_dir
+
+#: Labels of every fifth document are kept back to measure the classifiers.
+LABEL_FOLDS = 5
+TOKEN_LIMIT = 4096
+
 
-from shelfwise.llm import simhash
-from shelfwise.llm.common import read_corpus
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def training_labels(spark: SparkSession, root: str) -> DataFrame:
+    return read_corpus(spark, root, "labels").where(crc_fold(F.col("doc_id"), LABEL_FOLDS) != 0)
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are near copies of each other, by SimHash of three-word shingles within two bits?"""
     return simhash.near_duplicates(read_corpus(spark, root, "documents"), shingle=3, max_bits=2)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely is each document of good quality? Learnt from four fifths of the labels."""
+    docs = read_corpus(spark, root, "documents")
+    model = quality.fit(docs, training_labels(spark, root), "quality")
+    return quality.score_documents(docs, model).select(
+        "doc_id", (crc_fold(F.col("doc_id"), LABEL_FOLDS) == 0).alias("held_out"), "score", "predicted")
+
+
+def toxicity_grades(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic is each document, from 0 to 3? Learnt from four fifths of the labels."""
+    docs = read_corpus(spark, root, "documents")
+    model = toxicity.fit(docs, training_labels(spark, root), "toxic")
+    return toxicity.grade_documents(docs, model)
+
+
+def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text decoded from them."""
+    docs = read_corpus(spark, root, "documents")
+    codec = Codec(tokenizer_file("byte_bpe_50k.json")).fit(docs)
+    encoded = docs.select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many tokens has each document, and is that over the limit of one training sequence?"""
+    return token_counts.token_counts(read_corpus(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"),
+                                     work_dir(spark, "token_counts"), limit=TOKEN_LIMIT)
