@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.common import cut
 from shelfwise.llm.lexicon import Lexicon, compile_lexicon
 from shelfwise.session import work_dir
 
@@ -29,6 +31,8 @@ _RUN = re.compile(r"\s\s")
 _BARE = "\x01"
 #: Words that a worker remembers between texts before it starts afresh.
 REMEMBERED = 400_000
+#: Bytes from which on a unit is merged by itself.
+LONG_UNIT = 64
 
 
 def words_of(text: str) -> list[str]:
@@ -59,20 +63,80 @@ class ByteBpe:
     lexicon: Lexicon | None = None
     known: dict[str, bytes] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        pairs = np.array([(a << 32 | b, place) for (a, b), place in self.ranks.items()], np.int64).reshape(-1, 2)
+        self.pair_keys, self.pair_places = pairs[np.argsort(pairs[:, 0])].T.copy()
+
     def merge(self, unit: bytes) -> list[int]:
-        """Apply merges to one unit, the earliest-learnt first and leftmost among equals."""
+        """Apply merges to one unit, the earliest-learnt first and leftmost among equals.
+
+        Pairs wait in a heap, so a unit of any length takes little more than linear time.
+        """
         ids = [self.byte_ids[b] for b in unit]
-        rank, never = self.ranks.get, len(self.merged)
-        places = [rank(p, never) for p in zip(ids, ids[1:], strict=False)]
-        while places and (best := min(places)) < never:
-            at = places.index(best)
-            ids[at:at + 2] = [self.merged[best]]
-            del places[at]
-            if at:
-                places[at - 1] = rank((ids[at - 1], ids[at]), never)
-            if at < len(places):
-                places[at] = rank((ids[at], ids[at + 1]), never)
-        return ids
+        rank = self.ranks.get
+        heap = [(r, i, p) for i, p in enumerate(zip(ids, ids[1:], strict=False)) if (r := rank(p)) is not None]
+        heapify(heap)
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        while heap:
+            r, i, pair = heappop(heap)
+            j = after[i]
+            if j >= len(ids) or (ids[i], ids[j]) != pair:
+                continue
+            ids[i], ids[j], after[i] = self.merged[r], -1, after[j]
+            if after[i] < len(ids):
+                before[after[i]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < len(ids):
+                    pair = (ids[left], ids[right])
+                    if (r := rank(pair)) is not None:
+                        heappush(heap, (r, left, pair))
+        return [i for i in ids if i >= 0]
+
+    def merge_many(self, units: list[bytes]) -> list[bytes]:
+        """``merge`` of many short units at once, as little-endian 32-bit ids: each
+        round applies every unit's next merge."""
+        never = len(self.merged)
+        lengths = np.fromiter(map(len, units), np.int64, len(units))
+        ids = np.array(self.byte_ids, np.int64)[np.frombuffer(b"".join(units), np.uint8)]
+        owner = np.repeat(np.arange(len(units)), lengths)
+        merged = np.array(self.merged, np.int64)
+
+        def places(at: np.ndarray) -> np.ndarray:
+            """The place of the pair that starts at each index; none across units."""
+            right = np.minimum(at + 1, len(ids) - 1)
+            key = ids[at] << 32 | ids[right]
+            found = np.minimum(np.searchsorted(self.pair_keys, key), never - 1)
+            fits = (self.pair_keys[found] == key) & (owner[at] == owner[right]) & (right > at)
+            return np.where(fits, self.pair_places[found], never)
+
+        done_ids, done_owner = [], []
+        place = places(np.arange(len(ids)))
+        while len(ids):
+            start = np.flatnonzero(np.diff(owner, prepend=-1))
+            size = np.diff(start, append=len(ids))
+            best = np.minimum.reduceat(place, start)
+            ended = np.repeat(best == never, size)
+            if ended.any():
+                done_ids.append(ids[ended])
+                done_owner.append(owner[ended])
+                ids, owner, place, best = ids[~ended], owner[~ended], place[~ended], best[best < never]
+                continue
+            hits = np.flatnonzero(place == np.repeat(best, size))
+            hits = hits[np.diff(owner[hits], prepend=-1) > 0]
+            ids[hits] = merged[place[hits]]
+            stay = np.ones(len(ids), bool)
+            stay[hits + 1] = False
+            hits -= np.arange(len(hits))
+            ids, owner, place = ids[stay], owner[stay], place[stay]
+            place[hits] = places(hits)
+            left = hits[hits > 0] - 1
+            place[left] = places(left)
+        if not done_ids:
+            return [b""] * len(units)
+        found, owner = np.concatenate(done_ids), np.concatenate(done_owner)
+        data = found[np.argsort(owner, kind="stable")].astype("<i4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(owner, minlength=len(units)))).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
     def encode_plain(self, text: str) -> list[int]:
         """Ids of any text, by the pattern and the merges alone."""
@@ -97,22 +161,29 @@ class ByteBpe:
         those it lacks go through the merges.
         """
         plain = [_RUN.search(t) is not None or _BARE in t or any(a in t for a in self.added) for t in texts]
-        cut = [[] if p else words_of(t) for p, t in zip(plain, texts, strict=True)]
+        parts = [[] if p else words_of(t) for p, t in zip(plain, texts, strict=True)]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         known = self.known
-        new = [w for w in set().union(*cut) if w not in known]
+        new = [w for w in set().union(*parts) if w not in known]
         if self.lexicon is not None and new:
             offsets, ids = self.lexicon.offsets, self.lexicon.ids
             for word, rank in zip(new, self.lexicon.ranks([w.encode("utf-8", "surrogatepass") for w in new]).tolist(),
                                   strict=True):
                 if rank >= 0:
                     known[word] = ids[offsets[rank]:offsets[rank + 1]].tobytes()
-        for word in new:
-            if word not in known:
-                known[word] = np.array(self.encode_plain(spelled(word)), "<i4").tobytes()
+        self._learn([w for w in new if w not in known])
         return [np.array(self.encode_plain(t), "<i4").tobytes() if p else b"".join(map(known.__getitem__, words))
-                for p, t, words in zip(plain, texts, cut, strict=True)]
+                for p, t, words in zip(plain, texts, parts, strict=True)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        units_of = [[u.encode("utf-8", "surrogatepass") for u in UNITS.findall(spelled(w))] for w in words]
+        short = list({u for units in units_of for u in units if len(u) <= LONG_UNIT})
+        ids = dict(zip(short, self.merge_many(short), strict=True))
+        for word, units in zip(words, units_of, strict=True):
+            self.known[word] = b"".join([ids[u] if u in ids else np.array(self.merge(u), "<i4").tobytes()
+                                         for u in units])
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids; bytes that are no UTF-8 become replacement characters."""
@@ -158,14 +229,23 @@ def _worker_tokenizer(document: str, lexicon_folder: str | None) -> ByteBpe:
 
 
 def frequent_words(docs: DataFrame, text_col: str, size: int) -> DataFrame:
-    """(word, n): the ``size`` most frequent words of all texts, ties in byte order.
+    """(word, n): the most frequent words of all texts that occur twice or more, at most ``size``.
 
     Counted over the whole corpus with map-side partial counts, so a word that
-    is in every text is no hot key.
+    is in every text is no hot key. The least count that keeps the list within
+    ``size`` comes from a histogram of counts in steps of a few percent, so
+    neither a sort of all words nor more than the list itself is needed.
     """
     words = F.split(F.replace(F.col(text_col), F.lit("\n"), F.lit(" \n")), " ")
-    return (docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.desc("n"), "word").limit(size))
+    counts = cut(docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+                 .where("n > 1").withColumn("step", F.floor(16 * F.log2("n"))))
+    least = total = 0
+    for row in sorted(counts.groupBy("step").count().collect(), reverse=True):
+        total += row["count"]
+        if total > size:
+            least = row.step + 1
+            break
+    return counts.where(F.col("step") >= least).select("word", "n")
 
 
 class Codec:

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import quality, simhash, token_counts, toxicity
+from shelfwise.llm import fingerprints, packing, quality, simhash, token_counts, toxicity, vector_search
 from shelfwise.llm.bpe import Codec
 from shelfwise.llm.common import crc_fold, read_corpus
 from shelfwise.session import work_dir
@@ -35,6 +35,19 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(read_corpus(spark, root, "documents"), shingle=3, max_bits=2)
 
 
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where does each document stand if all are packed into as few training sequences as possible?"""
+    pieces = packing.token_pieces(read_corpus(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"),
+                                  capacity=TOKEN_LIMIT, end_id=1)
+    return packing.pack(pieces, TOKEN_LIMIT).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors with the highest inner product, for every vector whose id is divisible by 20."""
+    return vector_search.search(read_corpus(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely is each document of good quality? Learnt from four fifths of the labels."""
     docs = read_corpus(spark, root, "documents")
@@ -50,6 +63,11 @@ def toxicity_grades(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.grade_documents(docs, model)
 
 
+def fingerprints_after_edit(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document before and after half of it is replaced, and how alike they are."""
+    return fingerprints.edited_fingerprints(read_corpus(spark, root, "documents"))
+
+
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     docs = read_corpus(spark, root, "documents")
