@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.common import cut, id_and_text
 
 #: Words that a worker remembers between texts before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 Runs = list[tuple[int, list[tuple[int, int]]]]
 
 
