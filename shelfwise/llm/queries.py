@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import fingerprints, packing, quality, simhash, token_counts, toxicity, vector_search
+from shelfwise.llm import (
+    fingerprints,
+    language_model,
+    packing,
+    quality,
+    repeats,
+    simhash,
+    token_counts,
+    toxicity,
+    vector_search,
+)
 from shelfwise.llm.bpe import Codec
 from shelfwise.llm.common import crc_fold, read_corpus
 from shelfwise.session import work_dir
@@ -20,6 +30,10 @@ from shelfwise.session import work_dir
 #: Labels of every fifth document are kept back to measure the classifiers.
 LABEL_FOLDS = 5
 TOKEN_LIMIT = 4096
+#: A string of so many bytes that stands twice is a repeat.
+REPEAT_BYTES = 200
+#: The language model learns from all documents but those of one fold in seven.
+MODEL_FOLDS, MODEL_HELD_OUT = 7, 2
 
 
 def tokenizer_file(name: str) -> str:
@@ -83,3 +97,22 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many tokens has each document, and is that over the limit of one training sequence?"""
     return token_counts.token_counts(read_corpus(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"),
                                      work_dir(spark, "token_counts"), limit=TOKEN_LIMIT)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document stands elsewhere too, in strings of 200 bytes or more?"""
+    docs = read_corpus(spark, root, "documents")
+    found = docs.select("doc_id", repeats.index_repeats(docs, length=REPEAT_BYTES).remove(F.col("text")).alias("r"))
+    return found.select(
+        "doc_id", "r.n_bytes", (F.col("r.n_bytes") - F.octet_length("r.kept")).alias("n_removed"),
+        F.size("r.spans").cast("bigint").alias("n_spans"), F.sha2("r.kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely is each document under a model of the corpus, and under word counts alone?"""
+    docs = read_corpus(spark, root, "documents")
+    fold = crc_fold(F.col("doc_id"), MODEL_FOLDS)
+    model = language_model.fit(docs.where(fold != MODEL_HELD_OUT))
+    scored = docs.select("doc_id", (fold == MODEL_HELD_OUT).alias("held_out"), model.score_column(F.col("text")).alias("s"))
+    return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known",
+                         F.lit(model.totals["word"][1]).cast("bigint").alias("train_tokens"), "s.base_score", "s.score")

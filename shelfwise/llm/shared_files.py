@@ -29,7 +29,7 @@ def save_array(folder: str, name: str, values: np.ndarray) -> None:
     store.move(part, f"{base}/{name}")
 
 
-@lru_cache(maxsize=256)
+@lru_cache(maxsize=4096)
 def map_array(folder: str, name: str, dtype: str) -> np.ndarray:
     """The values of a saved array, read from disk as they are touched.
 

@@ -8,10 +8,10 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import cut, id_and_text
+from shelfwise.llm.common import cut, free_name, id_and_text
 from shelfwise.llm.components import connected_components
 
 HASH_SEED = 42
@@ -102,3 +102,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = rooted.join(smallest, "root").select("fp", "component_id")
     return prints.join(groups, "fp").select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, shingle: int = 3,
+             max_bits: int = 2) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+
+    Repeated ids keep one row. A document without an id stays only where its
+    group has no member with one.
+    """
+    key = free_name(docs, "key")
+    # Stands in for a missing id; above all ids in use, and equal for equal texts only.
+    stand_in = F.shiftrightunsigned(F.xxhash64(text_col), 2).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.withColumn(key, F.coalesce(F.col(id_col).cast("bigint"), stand_in))
+    first = (near_duplicates(keyed, key, text_col, shingle=shingle, max_bits=max_bits)
+             .where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct())
+    rank = free_name(docs, "rank")
+    return (keyed.join(first, key, "left_semi")
+            .withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(text_col)))
+            .where(F.col(rank) == 1).select(*docs.columns))
