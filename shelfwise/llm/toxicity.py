@@ -107,9 +107,8 @@ def _cumulative_link(x: list[np.ndarray], grades: np.ndarray, size: int, penalty
 
 def fit_rows(rows: list[np.ndarray], toxic: np.ndarray, *, least: int = 4, penalty: float = 1e-4,
              steps: int = 600) -> ToxicityModel:
-    """Fit on feature indexes per text and 0/1 labels."""
+    """Fit on feature indexes per text, each once, and 0/1 labels."""
     toxic = toxic.astype(bool)
-    rows = [np.unique(r) for r in rows]
     if not toxic.any() or toxic.all():
         share = (toxic.sum() + 1) / (len(rows) + 2)
         return ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32),
@@ -127,7 +126,7 @@ def fit_rows(rows: list[np.ndarray], toxic: np.ndarray, *, least: int = 4, penal
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str, *, id_col: str = "doc_id", text_col: str = "text",
-        max_rows: int = 20000) -> ToxicityModel:
+        max_rows: int = 12000) -> ToxicityModel:
     """Fit the model on the texts of ``docs`` that ``labels`` marks 0 (clean) or 1 (toxic).
 
     Labels say whether, not how much: a toxic text's grade, 1 to 3, follows

@@ -28,12 +28,10 @@ def test_quality_on_held_out_labels(spark, sf001):
 def test_toxicity_on_held_out_labels(spark, sf001):
     docs, learn, held = tables(spark, sf001)
     model = toxicity.fit(docs, learn, "toxic")
-    rows = toxicity.grade_documents(docs.join(held, "doc_id"), model).join(held, "doc_id").collect()
-    toxic, clean = ([r for r in rows if r["toxic"] is not None and r.asDict()["toxic_probability"] is not None
-                     and r[-1] == t] for t in (1, 0))
-    caught = sum(r.toxic_probability >= 0.5 for r in toxic) / len(toxic)
-    blamed = sum(r.toxic_probability >= 0.5 for r in clean) / len(clean)
-    assert caught > 0.85 and blamed < 0.01
+    graded = toxicity.grade_documents(docs.join(held, "doc_id"), model).withColumnRenamed("toxic", "found")
+    rows = graded.join(held, "doc_id").collect()
+    toxic, clean = ([r for r in rows if r.toxic == t] for t in (1, 0))
+    assert sum(r.found for r in toxic) > 0.85 * len(toxic) and sum(r.found for r in clean) < 0.01 * len(clean)
     assert (model.thresholds[1:] > model.thresholds[:-1]).all()
     assert all(0 <= r.severity <= 3 for r in rows)
 
