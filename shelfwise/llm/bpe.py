@@ -30,7 +30,9 @@ _RUN = re.compile(r"\s\s")
 #: Marks a word that is taken as it stands; others stand for a space and the word.
 _BARE = "\x01"
 #: Words that a worker remembers between texts before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
+#: Units merged at once.
+MERGED = 10_000
 #: Bytes from which on a unit is merged by itself.
 LONG_UNIT = 64
 
@@ -180,7 +182,10 @@ class ByteBpe:
         """Remember the ids of new words."""
         units_of = [[u.encode("utf-8", "surrogatepass") for u in UNITS.findall(spelled(w))] for w in words]
         short = list({u for units in units_of for u in units if len(u) <= LONG_UNIT})
-        ids = dict(zip(short, self.merge_many(short), strict=True))
+        ids: dict[bytes, bytes] = {}
+        for at in range(0, len(short), MERGED):
+            some = short[at:at + MERGED]
+            ids.update(zip(some, self.merge_many(some), strict=True))
         for word, units in zip(words, units_of, strict=True):
             self.known[word] = b"".join([ids[u] if u in ids else np.array(self.merge(u), "<i4").tobytes()
                                          for u in units])
