@@ -198,7 +198,6 @@ def store_mission_mix(valid: DataFrame, products_current: DataFrame, stores: Dat
     missions = F.broadcast(stores.select("store_code", mission.alias("mission")))
     groups = products_current.select("sku", "product_group").where(F.col("product_group").isNotNull())
     per = (year_lines(valid, year).join(groups, "sku").join(missions, "store_code")
-           .where(F.col("mission").isNotNull())
            .groupBy("mission", "product_group").agg(F.sum("revenue").cast(MONEY28).alias("revenue")))
     mission_w = Window.partitionBy("mission")  # one row per group in a mission
     group_w = Window.partitionBy("product_group")  # one row per mission for a group
@@ -207,6 +206,8 @@ def store_mission_mix(valid: DataFrame, products_current: DataFrame, stores: Dat
            .withColumn("_grp", F.sum(rev).over(group_w)))
     estate_total = F.sum(rev).over(Window.partitionBy())  # missions x groups: a fixed small table
     out = out.withColumn("estate_mix", F.lit(100.0) * F.col("_grp") / estate_total)
+    # Stores without a mission are part of the estate, but get no rows.
+    out = out.where(F.col("mission").isNotNull())
     return out.select("mission", "product_group", "revenue", "mix", "estate_mix",
                       F.when(F.col("estate_mix") != 0, F.lit(100.0) * F.col("mix") / F.col("estate_mix")).alias("mix_index"))
 

@@ -158,7 +158,8 @@ def holdout_forecasts(series: DataFrame, keys: list[str], holdout_start: str = H
     in_trend = train & (F.col("week_start") >= tr_from)
     yv = F.when(in_trend, F.col("units").cast("double"))
     xv = F.when(in_trend, _week_no(F.col("week_start")))
-    stats = s.groupBy(*keys).agg(
+    # Keys come from the whole series: one that starts after the holdout gets its rows too.
+    stats = series.groupBy(*keys).agg(
         F.max(F.when(train, F.struct("week_start", "units"))).alias("_last"),
         F.avg(F.when(train & (F.col("week_start") >= ma_from), F.col("units"))).alias("_ma"),
         F.regr_slope(yv, xv).alias("_slope"), F.regr_intercept(yv, xv).alias("_icpt"),
@@ -359,12 +360,11 @@ def daily_demand_quantiles(valid: DataFrame, year: int = 2025,
     return agg.select("sku", "mean_daily", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
 
 
-def basket_reach(valid: DataFrame, rsd: float = 0.02) -> DataFrame:
+def basket_reach(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct baskets and SKUs per store and week (HyperLogLog++).
 
-    rsd 0.02 gives 4096 registers per sketch: below a few thousand distinct
-    values the sketch counts linearly with an error of about one, and above
-    that the relative error is under 2%, well inside a 5% tolerance.
+    ``rsd`` is the standard error of a count, so at 0.01 an error of 5% is five
+    standard errors away, whatever the number of stores and weeks.
     """
     return (valid.withColumn("week_start", week_start("sold_at"))
             .groupBy("store_code", "week_start")

@@ -41,7 +41,8 @@ def demand_window_stats(valid: DataFrame, by: list[str], as_of: str = DEFAULT_AS
     end, start = _as_of_text(as_of)
     lines = valid.where((F.col("sold_at") >= ts_ntz(start)) & (F.col("sold_at") < ts_ntz(end)))
     bucket_us = (WINDOW_DAYS // BUCKETS) * 86400 * 1_000_000
-    b = F.floor(micros_between("sold_at", ts_ntz(end)) / F.lit(bucket_us))
+    # A sale on a bucket's first instant belongs to it, and the window's end to none.
+    b = F.floor((micros_between("sold_at", ts_ntz(end)) - 1) / F.lit(bucket_us))
     lines = lines.withColumn("_b", b)
     agg = lines.groupBy(*by).agg(
         F.sum("units").alias("_total"),
@@ -129,10 +130,9 @@ def kpi_aggregates() -> list[Column]:
 
 
 def replenishment_kpis(plan: DataFrame) -> DataFrame:
-    """Totals per category and for all SKUs (category ``all``), in one rollup."""
-    rolled = plan.rollup("category").agg(*kpi_aggregates(), F.grouping_id().alias("_g"))
-    return rolled.select(F.when(F.col("_g") == 1, F.lit("all")).otherwise(F.col("category")).alias("category"),
-                         "total_safety", "total_order", "excess_units", "high_risk", "mean_cover", "skus")
+    """Totals per category and for all SKUs (category ``all``, also of an empty plan)."""
+    total = plan.agg(*kpi_aggregates()).withColumn("category", F.lit("all"))
+    return plan.groupBy("category").agg(*kpi_aggregates()).unionByName(total)
 
 
 def stock_targets(plan: DataFrame) -> DataFrame:
@@ -142,12 +142,11 @@ def stock_targets(plan: DataFrame) -> DataFrame:
 
 
 def risk_distribution(plan: DataFrame) -> DataFrame:
-    """SKU count per risk level per category and overall, zeros included."""
-    counts = plan.rollup("category").agg(
-        F.grouping_id().alias("_g"),
-        *[F.count(F.when(F.col("risk") == r, 1)).alias(f"_r{i}") for i, r in enumerate(RISKS)])
-    cat = F.when(F.col("_g") == 1, F.lit("all")).otherwise(F.col("category"))
-    return counts.select(cat.alias("category"), F.inline(F.array(*[
+    """SKU count per risk level per category and overall, zeros and an empty plan included."""
+    per_risk = [F.count(F.when(F.col("risk") == r, 1)).alias(f"_r{i}") for i, r in enumerate(RISKS)]
+    total = plan.agg(*per_risk).withColumn("category", F.lit("all"))
+    counts = plan.groupBy("category").agg(*per_risk).unionByName(total)
+    return counts.select("category", F.inline(F.array(*[
         F.struct(F.lit(r).alias("risk"), F.col(f"_r{i}").cast("bigint").alias("skus"))
         for i, r in enumerate(RISKS)])))
 

@@ -10,7 +10,7 @@ WITH lines AS (
   SELECT v.*, s.dc_code AS dc FROM valid v JOIN (SELECT upper(trim(store_code)) AS store_code, dc_code FROM stores) s USING (store_code)
   WHERE v.sold_at >= TIMESTAMP '2025-10-09' AND v.sold_at < TIMESTAMP '2026-01-01'
 ), buckets AS (
-  SELECT sku, dc, CAST(floor(date_diff('microsecond', sold_at, TIMESTAMP '2026-01-01') / 604800000000) AS BIGINT) AS b, sum(units) AS t
+  SELECT sku, dc, CAST(floor((date_diff('microsecond', sold_at, TIMESTAMP '2026-01-01') - 1) / 604800000000) AS BIGINT) AS b, sum(units) AS t
   FROM dcl GROUP BY 1, 2, 3
 ), tot AS (SELECT sku, dc, CAST(sum(t) AS DOUBLE) AS total FROM buckets GROUP BY 1, 2),
 err AS (

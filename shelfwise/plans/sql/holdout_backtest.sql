@@ -31,7 +31,7 @@ stats AS (
          regr_intercept(CAST(units AS DOUBLE), date_diff('day', DATE '2024-01-01', week_start) / 7.0e0)
            FILTER (WHERE week_start < DATE '2025-09-29' AND week_start >= DATE '2024-09-30') AS icpt,
          count(*) FILTER (WHERE week_start < DATE '2025-09-29' AND week_start >= DATE '2024-09-30') AS n
-  FROM s GROUP BY sku
+  FROM hist GROUP BY sku
 ), weeks AS (
   SELECT CAST(unnest(generate_series(DATE '2025-09-29', DATE '2025-12-22', INTERVAL 7 DAY)) AS DATE) AS week_start
 ), h AS (

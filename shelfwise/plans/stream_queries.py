@@ -39,9 +39,14 @@ def stock_level_stream(spark: SparkSession, root: str) -> DataFrame:
     return stock_levels.current_levels(spark, f"{work}/out")
 
 
+#: The alerts are stated as of the end of the business calendar.
+ALERTS_UNTIL = "2025-12-31 23:59:59.999999"
+
+
 def exception_sla_alerts(spark: SparkSession, root: str) -> DataFrame:
     work = work_dir(spark, "sla_alerts")
     source, base = _table_stream(root, "exception_updates")
-    q = sla_alerts.start_sla_alert_stream(spark, source, f"{work}/out", f"{work}/checkpoint", base_path=base)
+    q = sla_alerts.start_sla_alert_stream(spark, source, f"{work}/out", f"{work}/checkpoint", until=ALERTS_UNTIL,
+                                          base_path=base)
     q.awaitTermination()
-    return sla_alerts.current_alerts(spark, f"{work}/out")
+    return sla_alerts.current_alerts(spark, f"{work}/out", ALERTS_UNTIL)

@@ -20,16 +20,17 @@ from shelfwise.sources.schemas import SCHEMAS
 from shelfwise.streaming.common import batch_path, committed_batches, read_stream
 
 SLA_DAYS = 7
-DEFAULT_UNTIL = "2025-12-31 23:59:59.999999"
 ALERT_COLUMNS = ["exception_id", "sku", "warehouse", "exc_type", "opened_on", "breach_day", "value"]
 
 
-def clock_at(seen, until: str):
-    """The alert clock: the greatest event time seen, capped at ``until``.
-    Built from text so no time zone enters the round trip."""
+def clock_at(seen, until: str | None):
+    """The alert clock: the greatest event time seen, capped at ``until`` if that is given.
+    Null, so without alerts, before the first event. Built from text so no time zone
+    enters the round trip."""
     if seen is None:
-        return ts_ntz(until)
-    return F.least(ts_ntz(seen.isoformat(sep=" ")), ts_ntz(until))
+        return F.lit(None).cast("timestamp_ntz")
+    now = ts_ntz(seen.isoformat(sep=" "))
+    return now if until is None else F.least(now, ts_ntz(until))
 
 
 def alerts_at(state: DataFrame, clock, sla_days: int = SLA_DAYS) -> DataFrame:
@@ -43,7 +44,7 @@ def alerts_at(state: DataFrame, clock, sla_days: int = SLA_DAYS) -> DataFrame:
 
 
 def start_sla_alert_stream(spark: SparkSession, source: str, work: str, checkpoint: str,
-                           until: str = DEFAULT_UNTIL, max_files: int | None = None,
+                           until: str | None = None, max_files: int | None = None,
                            base_path: str | None = None, available_now: bool = True) -> StreamingQuery:
     """``work`` receives ``state/``, ``clock/`` and ``events/`` per batch."""
     updates = read_stream(spark, source, SCHEMAS["exception_updates"], max_files, base_path)
@@ -82,7 +83,7 @@ def start_sla_alert_stream(spark: SparkSession, source: str, work: str, checkpoi
     return writer.start()
 
 
-def current_alerts(spark: SparkSession, work: str, until: str = DEFAULT_UNTIL) -> DataFrame:
+def current_alerts(spark: SparkSession, work: str, until: str | None = None) -> DataFrame:
     """The alert set after the last committed batch."""
     done = committed_batches(spark, f"{work}/state")
     if not done:

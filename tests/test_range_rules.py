@@ -92,4 +92,4 @@ def test_reallocation_impact(spark):
     got = {(r.strategy, r.measure): r for r in asr.reallocation_impact(s).collect()}
     assert round(got[("balanced", "sales")].change, 2) == 2.34
     assert got[("balanced", "slow")].favourable and got[("balanced", "slow")].abs_change == 13.6
-    assert got[("recovery", "sales")].note.startswith("The inventory-recovery strategy")
+    assert got[("recovery", "sales")].note.startswith("Clears most slow stock")

@@ -104,16 +104,17 @@ def test_sla_alerts_any_batches_and_restart(spark, sf0001):
     from tests.compare import assert_same, duck
 
     work = tempfile.mkdtemp(prefix="sla-")
+    until = "2025-12-31 23:59:59.999999"
     log = read_table(spark, sf0001, "exception_updates")
     # Land the change log newest first, in four files, with a stop after the first two.
     parts = list(reversed(_slices(log, 4, ["updated_at", "exception_id", "seq"])))
     _land(spark, log.schema, parts[:2], f"{work}/landing")
     src = f"{work}/landing/part=*"
-    sla_alerts.start_sla_alert_stream(spark, src, f"{work}/out", f"{work}/ckpt", max_files=1).awaitTermination()
+    sla_alerts.start_sla_alert_stream(spark, src, f"{work}/out", f"{work}/ckpt", until=until, max_files=1).awaitTermination()
     _land(spark, log.schema, parts[2:], f"{work}/landing", first=2)
-    sla_alerts.start_sla_alert_stream(spark, src, f"{work}/out", f"{work}/ckpt", max_files=1).awaitTermination()
+    sla_alerts.start_sla_alert_stream(spark, src, f"{work}/out", f"{work}/ckpt", until=until, max_files=1).awaitTermination()
     cols, rows = duck(sf0001, sql_text("sla_breaches"))
-    assert_same(sla_alerts.current_alerts(spark, f"{work}/out"), cols, rows, ["exception_id"])
+    assert_same(sla_alerts.current_alerts(spark, f"{work}/out", until), cols, rows, ["exception_id"])
     events = spark.read.parquet(f"{work}/out/events")
     assert events.where("event = 'raised'").count() >= len(rows)
 
