@@ -174,11 +174,11 @@ class ByteBpe:
                                   strict=True):
                 if rank >= 0:
                     known[word] = ids[offsets[rank]:offsets[rank + 1]].tobytes()
-        self._learn([w for w in new if w not in known])
+        self.learn([w for w in new if w not in known])
         return [np.array(self.encode_plain(t), "<i4").tobytes() if p else b"".join(map(known.__getitem__, words))
                 for p, t, words in zip(plain, texts, parts, strict=True)]
 
-    def _learn(self, words: list[str]) -> None:
+    def learn(self, words: list[str]) -> None:
         """Remember the ids of new words."""
         units_of = [[u.encode("utf-8", "surrogatepass") for u in UNITS.findall(spelled(w))] for w in words]
         short = list({u for units in units_of for u in units if len(u) <= LONG_UNIT})
@@ -266,10 +266,12 @@ class Codec:
             self._document = source.read()
         self._folder: str | None = None
 
-    def fit(self, docs: DataFrame, text_col: str = "text", lexicon_size: int = 100_000) -> Codec:
+    def fit(self, docs: DataFrame, text_col: str = "text", lexicon_size: int = 250_000) -> Codec:
         bpe = parse_tokenizer(self._document)
-        words = [r.word for r in frequent_words(docs, text_col, lexicon_size).collect() if r.word is not None]
-        entries = [(w.encode(), bpe.encode_plain(spelled(w))) for w in words if _BARE not in w]
+        words = [r.word for r in frequent_words(docs, text_col, lexicon_size).collect()
+                 if _BARE not in r.word and not any(a in r.word for a in bpe.added)]
+        bpe.learn(words)
+        entries = [(w.encode(), np.frombuffer(bpe.known[w], "<i4").tolist()) for w in words]
         self._folder = work_dir(docs.sparkSession, "lexicon")
         compile_lexicon(entries).save(self._folder)
         return self
@@ -298,7 +300,7 @@ class Codec:
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bpe = _worker_tokenizer(document.value, None)
             for rows in batches:
-                yield pa.array([bpe.decode(r.values.to_pylist() if r.is_valid else []) for r in rows], pa.string())
+                yield pa.array([bpe.decode(r.values.to_numpy(zero_copy_only=False).tolist() if r.is_valid else []) for r in rows], pa.string())
         return decoded(ids)
 
     def _document_broadcast(self) -> Broadcast:
