@@ -225,12 +225,16 @@ def parse_tokenizer(document: str) -> ByteBpe:
                    [vocabulary[to_char[b]] for b in range(256)], pieces, added)
 
 
-@lru_cache(maxsize=4)
-def _worker_tokenizer(document: str, lexicon_folder: str | None) -> ByteBpe:
-    """Parsed once per worker process, which then keeps the words it has seen."""
-    bpe = parse_tokenizer(document)
-    bpe.lexicon = Lexicon.mapped(lexicon_folder) if lexicon_folder else None
-    return bpe
+@lru_cache(maxsize=1)
+def _worker_tokenizer(document: str) -> ByteBpe:
+    """Parsed once per worker process, which keeps the words it has seen for later jobs:
+    their ids depend on the vocabulary alone."""
+    return parse_tokenizer(document)
+
+
+@lru_cache(maxsize=1)
+def _worker_lexicon(folder: str | None) -> Lexicon | None:
+    return Lexicon.mapped(folder) if folder else None
 
 
 def frequent_words(docs: DataFrame, text_col: str, size: int) -> DataFrame:
@@ -283,7 +287,8 @@ class Codec:
 
         @F.arrow_udf("array<int>")
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            bpe = _worker_tokenizer(document.value, folder)
+            bpe = _worker_tokenizer(document.value)
+            bpe.lexicon = _worker_lexicon(folder)
             for texts in batches:
                 done: list[bytes] = []
                 for at in range(0, len(texts), 256):
@@ -298,9 +303,10 @@ class Codec:
 
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            bpe = _worker_tokenizer(document.value, None)
+            bpe = _worker_tokenizer(document.value)
             for rows in batches:
-                yield pa.array([bpe.decode(r.values.to_numpy(zero_copy_only=False).tolist() if r.is_valid else []) for r in rows], pa.string())
+                yield pa.array([bpe.decode(r.values.to_numpy(zero_copy_only=False).tolist() if r.is_valid else [])
+                                for r in rows], pa.string())
         return decoded(ids)
 
     def _document_broadcast(self) -> Broadcast:
