@@ -117,6 +117,15 @@ REALLOCATION_BOUNDS = {
     "sales_per_metre": ("max", 10.0), "gp_per_metre": ("max", 12.0), "cover": ("min", -1.8),
 }
 REALLOCATION_MEASURES = ["sales", "gp", "slow", "sales_per_metre", "gp_per_metre", "cover"]
+# Why the replenishment plan proposes each action.
+ACTION_REASONS = {
+    "Reorder": "Stock is below the reorder point.",
+    "Reduce future purchases": "Stock outlasts the planning horizon by half or more, or nothing sells.",
+    "Review forecast": "Recent demand varied by over a fifth, so the forecast is unsure.",
+    "Monitor": "Stock is sufficient now but lasts less than two lead times.",
+    "Hold": "Stock covers the expected demand.",
+}
+
 # Headline measures of the reallocation impact view, in display order.
 IMPACT_MEASURES = ["sales", "gp", "sales_per_metre", "slow"]
 # One interpretation note per strategy for the reallocation impact view.

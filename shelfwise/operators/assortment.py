@@ -11,6 +11,8 @@ product group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -333,13 +335,14 @@ def baseline_impact(rollup: DataFrame, kpis: DataFrame, divisors: dict | None =
                                                 (F.col("proposed") / F.col("baseline") - 1) * 100))
 
 
-def reallocation_response(strategy: Column, measure: Column, space_moved: float, skus_cut: float) -> Column:
+def reallocation_response(strategy: Column, measure: Column, space_moved: float | Column,
+                          skus_cut: float | Column) -> Column:
     """Percent change of a cluster measure for a space move, bounded on one side."""
     expr = None
     for m in REALLOCATION_MEASURES:
         kind, bound = REALLOCATION_BOUNDS[m]
         for s, (a, b, c) in REALLOCATION_RESPONSE[m].items():
-            raw = F.lit(a) + F.lit(float(space_moved)) * b + F.lit(float(skus_cut)) * c
+            raw = F.lit(a) + F.lit(space_moved).cast("double") * b + F.lit(skus_cut).cast("double") * c
             val = F.least(raw, F.lit(bound)) if kind == "max" else F.greatest(raw, F.lit(bound))
             cond = (measure == m) & (strategy == s)
             expr = F.when(cond, val) if expr is None else expr.when(cond, val)
@@ -361,6 +364,29 @@ def reallocation_outcomes(rollup: DataFrame, space_moved: float = 8, skus_cut: f
                        (F.col("current") * (F.lit(1.0) + change / 100)).alias("proposed"))
 
 
+def cluster_reallocation_impact(rollup: DataFrame, space_moved: float = 8, skus_cut: float = 8) -> DataFrame:
+    """What a space move does to each cluster's headline measures, as an amount and in percent,
+    with the strategy's note."""
+    out = reallocation_outcomes(rollup, space_moved, skus_cut).where(F.col("measure").isin(*IMPACT_MEASURES))
+    return out.select("cluster", "strategy", "measure", "current", "proposed",
+                      (F.col("proposed") - F.col("current")).alias("difference"), "change",
+                      lookup("strategy", REALLOCATION_NOTES).alias("note"))
+
+
+def reallocation_grid(rollup: DataFrame, space_moved: Sequence[int] = range(0, 21, 4),
+                      skus_cut: Sequence[int] = range(0, 21, 4)) -> DataFrame:
+    """Sales and gross profit per cluster and strategy for every pair of lever values."""
+    levers = F.array(*[F.struct(F.lit(m).alias("space_moved"), F.lit(c).alias("skus_cut"), F.lit(s).alias("strategy"))
+                       for m in space_moved for c in skus_cut for s in STRATEGY_NAMES])
+    fanned = rollup.select("cluster", "sales", "gp", F.inline(levers))
+
+    def proposed(measure):
+        change = reallocation_response(F.col("strategy"), F.lit(measure), F.col("space_moved"), F.col("skus_cut"))
+        return (F.col(measure).cast("double") * (F.lit(1.0) + change / 100)).alias(measure)
+
+    return fanned.select("cluster", "strategy", "space_moved", "skus_cut", proposed("sales"), proposed("gp"))
+
+
 def reallocation_impact(strategies: DataFrame, space_moved: float = 8, skus_cut: float = 8) -> DataFrame:
     """Headline changes of a space move per strategy: signed change, its size
     for charts, whether it reads as favourable, and the strategy's note.

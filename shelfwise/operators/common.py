@@ -9,16 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.policy import SEVERITY_RULES
-from shelfwise.session import shared_root
-
-
-def attach_policy(df: DataFrame, policy: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
-    """Look up policy constants (scenario, service level, strategy, ...) by key.
-
-    Policy tables are fixed lists of a few rows, so they are broadcast and
-    the lookup never shuffles ``df``.
-    """
-    return df.join(F.broadcast(policy), key, how)
+from shelfwise.session import ensure_checkpoint_dir
 
 
 def severity_label(domain: str) -> Column:
@@ -49,6 +40,12 @@ def sort_keys(sort: str, ascending: bool, tiebreak: Sequence[str]) -> list[Colum
     return [key, *[F.col(c).asc() for c in tiebreak]]
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, for plans that read it more than once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def global_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """1-based position of every row in a total order, computed distributed.
 
@@ -65,14 +62,10 @@ def global_position(df: DataFrame, order: list[Column], name: str = "pos") -> Da
     re-reads them instead of re-sorting. ``order`` must be a total order
     (end it with a unique key) for positions to be repeatable.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    ranked = (df.orderBy(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-              .checkpoint(eager=True))
+    ranked = checkpointed(
+        df.orderBy(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33)))
     counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a small table, ordered in one task.
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))

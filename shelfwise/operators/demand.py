@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.expr import date_lit, rnd, safe_div, ts_ntz, week_start
 from shelfwise.functions.policy import SCENARIOS
+from shelfwise.operators.common import checkpointed
 
 HISTORY_END_WEEK = "2025-12-29"
 SERIES_END_WEEK = "2025-12-22"
@@ -29,45 +30,45 @@ def _weeks(first: str, n: int) -> list[str]:
     return [(d0 + timedelta(days=7 * i)).isoformat() for i in range(n)]
 
 
-def weekly_line_totals(valid: DataFrame) -> DataFrame:
-    """Per SKU and Monday week: net units, revenue, lines, and the inputs of
+def weekly_line_totals(valid: DataFrame, with_feature_inputs: bool = False) -> DataFrame:
+    """Per SKU and Monday week: net units, revenue and lines, and if wanted the inputs of
     price and promotion features. One hash aggregate with map-side combine."""
-    pos = F.col("units") > 0
-    return (valid.withColumn("week_start", week_start("sold_at"))
-            .groupBy("sku", "week_start")
-            .agg(F.sum("units").alias("units"),
-                 F.sum("revenue").alias("revenue"),
-                 F.count(F.lit(1)).alias("lines"),
-                 F.sum(F.when(pos, F.col("revenue"))).alias("_pos_revenue"),
+    aggs = [F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")]
+    if with_feature_inputs:
+        pos = F.col("units") > 0
+        aggs += [F.sum(F.when(pos, F.col("revenue"))).alias("_pos_revenue"),
                  F.sum(F.when(pos, F.col("units"))).alias("_pos_units"),
                  F.count(F.when(F.col("promoted"), 1)).alias("_promo_lines"),
-                 F.count(F.col("promoted")).alias("_promo_known"),
-                 F.max("loaded_at").alias("last_loaded")))
-
-
-def week_spine(first_weeks: DataFrame, key: str, end_week: str) -> DataFrame:
-    """One row per key and week from its first week through ``end_week``."""
-    return first_weeks.select(
-        key, F.explode(F.sequence(F.col("first_week"), date_lit(end_week),
-                                  F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+                 F.count(F.col("promoted")).alias("_promo_known")]
+    return valid.withColumn("week_start", week_start("sold_at")).groupBy("sku", "week_start").agg(*aggs)
 
 
 def demand_history(valid: DataFrame, end_week: str = HISTORY_END_WEEK,
                    with_feature_inputs: bool = False) -> DataFrame:
-    """Weekly net units and revenue per SKU, zero-filled from its first week."""
-    weekly = weekly_line_totals(valid)
-    first = weekly.groupBy("sku").agg(F.min("week_start").alias("first_week"))
-    spine = week_spine(first, "sku", end_week)
-    j = spine.join(weekly, ["sku", "week_start"], "left")
+    """Weekly net units and revenue per SKU, zero-filled from its first week.
+
+    Each week with sales also stands for the empty weeks up to the next one, so
+    the gaps are filled in one pass over the weekly table.
+    """
+    end = date_lit(end_week)
+    weekly = weekly_line_totals(valid, with_feature_inputs).where(F.col("week_start") <= end)
+    following = F.lead("week_start").over(Window.partitionBy("sku").orderBy("week_start"))
+    last = F.coalesce(F.date_sub(following, 7), end)
+    filled = weekly.withColumn("_last", last).withColumn(
+        "_week", F.explode(F.sequence("week_start", "_last", F.expr("INTERVAL 7 DAYS"))))
+
+    def sold(c):
+        return F.when(F.col("_week") == F.col("week_start"), F.col(c))
+
     out = [
-        "sku", "week_start",
-        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce("revenue", F.lit(0).cast(MONEY28)).cast(MONEY28).alias("revenue"),
-        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+        "sku", F.col("_week").alias("week_start"),
+        F.coalesce(sold("units"), F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(sold("revenue"), F.lit(0).cast(MONEY28)).cast(MONEY28).alias("revenue"),
+        F.coalesce(sold("lines"), F.lit(0)).cast("bigint").alias("lines"),
     ]
     if with_feature_inputs:
-        out += ["_pos_revenue", "_pos_units", "_promo_lines", "_promo_known"]
-    return j.select(*out)
+        out += [sold(c).alias(c) for c in ("_pos_revenue", "_pos_units", "_promo_lines", "_promo_known")]
+    return filled.select(*out)
 
 
 def promotion_weeks(promotions: DataFrame) -> DataFrame:
@@ -88,7 +89,8 @@ def promotion_weeks(promotions: DataFrame) -> DataFrame:
 def demand_features(valid: DataFrame, promotions: DataFrame, products_current: DataFrame,
                     season_start: str = "2024-01-01", season_end: str = HISTORY_END_WEEK) -> DataFrame:
     """Lagged demand, trailing mean, price, promotion and seasonal features per SKU and week."""
-    hist = demand_history(valid, with_feature_inputs=True)
+    # Read three times below; the weekly table is small beside the lines.
+    hist = checkpointed(demand_history(valid, with_feature_inputs=True))
     w = Window.partitionBy("sku").orderBy("week_start")
     feats = (hist
              .withColumn("lag1", F.lag("units").over(w))
@@ -146,28 +148,25 @@ def holdout_forecasts(series: DataFrame, keys: list[str], holdout_start: str = H
 
     ``series`` holds ``keys``, ``week_start`` and ``units``. One aggregate
     per key collects the training statistics (last value, recent mean,
-    least-squares line); the holdout is a fixed 13-week fan-out per key,
-    zero-filled.
+    least-squares line) and the units of each holdout week, zero-filled.
     """
     hs = date_lit(holdout_start)
-    end = date.fromisoformat(holdout_start) + timedelta(days=7 * (holdout_weeks - 1))
-    s = series.where(F.col("week_start") <= date_lit(end.isoformat()))
     train = F.col("week_start") < hs
     ma_from = date_lit((date.fromisoformat(holdout_start) - timedelta(days=7 * ma_weeks)).isoformat())
     tr_from = date_lit((date.fromisoformat(holdout_start) - timedelta(days=7 * trend_weeks)).isoformat())
     in_trend = train & (F.col("week_start") >= tr_from)
     yv = F.when(in_trend, F.col("units").cast("double"))
     xv = F.when(in_trend, _week_no(F.col("week_start")))
+    weeks = _weeks(holdout_start, holdout_weeks)
     # Keys come from the whole series: one that starts after the holdout gets its rows too.
     stats = series.groupBy(*keys).agg(
         F.max(F.when(train, F.struct("week_start", "units"))).alias("_last"),
         F.avg(F.when(train & (F.col("week_start") >= ma_from), F.col("units"))).alias("_ma"),
         F.regr_slope(yv, xv).alias("_slope"), F.regr_intercept(yv, xv).alias("_icpt"),
-        F.regr_count(yv, xv).alias("_n"))
-    weeks = _weeks(holdout_start, holdout_weeks)
-    hold = stats.select(*keys, "_last", "_ma", "_slope", "_icpt", "_n",
-                        F.explode(F.array(*[date_lit(w) for w in weeks])).alias("week_start"))
-    hold = hold.join(s.select(*keys, "week_start", "units"), [*keys, "week_start"], "left")
+        F.regr_count(yv, xv).alias("_n"),
+        *[F.sum(F.when(F.col("week_start") == date_lit(w), F.col("units"))).alias(f"_{w}") for w in weeks])
+    hold = stats.select(*keys, "_last", "_ma", "_slope", "_icpt", "_n", F.inline(F.array(*[
+        F.struct(date_lit(w).alias("week_start"), F.col(f"_{w}").alias("units")) for w in weeks])))
     a = F.coalesce(F.col("units"), F.lit(0)).cast("double")
     forecasts = {
         "naive": F.col("_last.units").cast("double"),
@@ -201,8 +200,8 @@ def category_series(history: DataFrame, products_current: DataFrame) -> DataFram
     from the weekly SKU table, not from the lines."""
     h = history.join(products_current.select("sku", "category"), "sku", "left")
     per_cat = h.groupBy("category", "week_start").agg(F.sum("units").alias("units"))
-    total = per_cat.groupBy("week_start").agg(F.sum("units").alias("units")).withColumn("category", F.lit("all"))
-    return per_cat.unionByName(total).select("category", "week_start", F.col("units").cast("bigint").alias("units"))
+    both = per_cat.select(F.explode(F.array("category", F.lit("all"))).alias("category"), "week_start", "units")
+    return both.groupBy("category", "week_start").agg(F.sum("units").cast("bigint").alias("units"))
 
 
 def scenario_fan(df: DataFrame, horizons=(30, 60, 90), scenarios=SCENARIOS) -> DataFrame:
@@ -381,7 +380,7 @@ def top_skus_per_store(valid: DataFrame, year: int = 2025, k: int = 10) -> DataF
     Store x SKU totals are aggregated first, so the per-store window sees at
     most one row per SKU the store sold, however many lines a flagship has.
     """
-    per = (valid.where(F.year("sold_at") == year)
+    per = (valid.where((F.col("sold_at") >= ts_ntz(f"{year}-01-01")) & (F.col("sold_at") < ts_ntz(f"{year + 1}-01-01")))
            .groupBy("store_code", "sku")
            .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units")))
     w = Window.partitionBy("store_code").orderBy(F.col("revenue").desc(), F.col("sku").asc())

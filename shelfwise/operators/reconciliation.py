@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.expr import date_lit, lookup, micros_between, rnd, std_code, ts_ntz
 from shelfwise.functions.policy import (AGE_BANDS, AUTO_RESOLVABLE, EXCEPTION_TYPES, TRAIL_TITLES,
                                         VALIDATION_STEP)
-from shelfwise.operators.common import global_position, severity_label, sort_keys
+from shelfwise.operators.common import filter_optional, global_position, severity_label, sort_keys
 from shelfwise.operators.stock_feeds import code_lookup
 
 TYPE_NAMES = [t for t, _, _ in EXCEPTION_TYPES]
@@ -110,12 +110,10 @@ def exception_register(updates: DataFrame) -> DataFrame:
 
 def exception_book(register: DataFrame, exceptions: DataFrame, as_of: str = "2026-01-01",
                    high_value: float = 300.0, medium_age: int = 3) -> DataFrame:
-    """Current exceptions with age, priority, recurrence rank and matched quantities.
+    """Current exceptions with age, priority, recurrence and matched quantities.
 
     Recurrence is counted with an aggregate joined back on SKU (not a
-    window), and the rank within a priority is a distributed global
-    position, so neither a hot SKU nor the three priority values put the
-    book through a single task.
+    window), so a hot SKU does not put its exceptions through a single task.
     """
     value = F.coalesce(F.col("value"), F.lit(0.0))
     age = F.datediff(date_lit(as_of), F.col("opened_on")).cast("int")
@@ -133,9 +131,14 @@ def exception_book(register: DataFrame, exceptions: DataFrame, as_of: str = "202
                  F.coalesce("_wms", F.lit(0)).cast("bigint").alias("wms"),
                  F.coalesce("_oms", F.lit(0)).cast("bigint").alias("oms"),
                  "value", "age", "resolved", "priority", "occurrences", "action", "root_cause")
-    b = b.withColumn("variance", F.col("erp") - F.col("wms"))
+    return b.withColumn("variance", F.col("erp") - F.col("wms"))
+
+
+def ranked_book(book: DataFrame) -> DataFrame:
+    """The book with each exception's rank within its priority: most recurrent SKU first, then
+    value. The rank comes from a distributed global position, as there are only three priorities."""
     prio_ord = F.when(F.col("priority") == "High", 0).when(F.col("priority") == "Medium", 1).otherwise(2)
-    ranked = global_position(b.withColumn("_p", prio_ord),
+    ranked = global_position(book.withColumn("_p", prio_ord),
                              [F.col("_p"), F.col("occurrences").desc(), F.col("value").desc(),
                               F.col("exception_id").asc()], "_gpos")
     first = ranked.groupBy("_p").agg(F.min("_gpos").alias("_first"))
@@ -166,9 +169,7 @@ def exception_scope(book: DataFrame, warehouse: str | None = None, status: str |
                     exc_type: str | None = None, priority: str | None = None,
                     age_band: str | None = None) -> DataFrame:
     """Rows of the book passing every set filter (None = no filter)."""
-    for c, v in (("warehouse", warehouse), ("status", status), ("exc_type", exc_type), ("priority", priority)):
-        if v is not None:
-            book = book.where(F.col(c) == F.lit(v))
+    book = filter_optional(book, warehouse=warehouse, status=status, exc_type=exc_type, priority=priority)
     if age_band is not None:
         book = book.where(age_band_filter(age_band))
     return book

@@ -13,9 +13,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.expr import micros_between, rnd, ts_ntz
+from shelfwise.functions.expr import lookup, micros_between, rnd, ts_ntz
 from shelfwise.operators.common import global_position, severity_label, sort_keys
-from shelfwise.functions.policy import (ACTIONS, HORIZONS, LEAD_TIMES, LEGACY_HORIZON, RISKS,
+from shelfwise.functions.policy import (ACTION_REASONS, ACTIONS, HORIZONS, LEAD_TIMES, LEGACY_HORIZON, RISKS,
                                         SCENARIO_ERROR_ADD, SCENARIO_FACTOR, SCENARIOS, SERVICE_Z)
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
@@ -319,3 +319,9 @@ def plan_with_own_lead_times(inventory: DataFrame, products_current: DataFrame,
     return inv.select("sku", "category", F.col("lead").cast("int").alias("lead_days"), "stock", "daily", "error",
                       *[exprs[n].alias(n) for n in ("forecast", "lead_demand", "safety", "reorder_point", "order_qty",
                                                     "cover_days", "risk", "action")])
+
+
+def action_reasons(plan: DataFrame) -> DataFrame:
+    """The plan's action per SKU, with the figures that led to it and the reason in words."""
+    return plan.select("sku", "category", "action", "stock", "reorder_point", "cover_days", "error_pct",
+                       lookup("action", ACTION_REASONS).alias("reason"))

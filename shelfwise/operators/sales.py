@@ -6,6 +6,8 @@ Every demand and range job reads the clean lines produced here.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,11 +68,20 @@ def checked_lines(pos_lines: DataFrame, products: DataFrame, stores: DataFrame)
     return check_lines(lines, products, stores)
 
 
-def valid_sales(pos_lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """The clean sales table: one row per valid line_id, returns kept."""
-    return (checked_lines(pos_lines, products, stores)
-            .where(F.col("reject_reason").isNull())
-            .select(*SALES_COLUMNS))
+def valid_sales(pos_lines: DataFrame, products: DataFrame, stores: DataFrame,
+                columns: Sequence[str] = SALES_COLUMNS, start: str = BUSINESS_START, end: str = BUSINESS_END) -> DataFrame:
+    """The clean sales table: one row per valid line_id, returns kept.
+
+    Only ``line_id`` and the ``columns`` asked for are read (beside those that
+    decide validity) and compared to remove repeated deliveries. Invalid lines
+    go before that, the checks on units and sale time in the Parquet scan.
+    """
+    sold = F.col("sold_at")
+    lines = (standardise_lines(pos_lines)
+             .where(F.col("units").isNotNull() & (sold >= ts_ntz(start)) & (sold < ts_ntz(end)))
+             .join(known_skus(products), "sku", "left_semi")
+             .join(known_stores(stores), "store_code", "left_semi"))
+    return lines.select(*dict.fromkeys(["line_id", *columns])).distinct()
 
 
 def quarantined_lines(pos_lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:

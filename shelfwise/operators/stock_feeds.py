@@ -102,9 +102,3 @@ def match_systems(aligned: DataFrame, products_current: DataFrame) -> DataFrame:
         F.coalesce("_oms", F.lit(0)).cast("bigint").alias("oms"),
         "has_erp", "has_wms", "has_oms", "wms_status", "erp_status",
         F.coalesce("_cost", F.lit(0.0)).alias("unit_cost"))
-
-
-def sellable_wms_stock(aligned: DataFrame, by: list[str]) -> DataFrame:
-    """Aligned WMS units in Sellable status, summed over ``by`` (e.g. SKU)."""
-    return (aligned.where((F.col("system") == "WMS") & (F.col("status") == "Sellable"))
-            .groupBy(*by).agg(F.sum("units").alias("stock")))

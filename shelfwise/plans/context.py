@@ -23,23 +23,30 @@ def just_before(ts: str) -> str:
 
 
 class Retail:
-    def __init__(self, spark: SparkSession, root: str):
+    """``clean_sales`` names the table that the sales ingest wrote; without it the raw till feed is read."""
+
+    def __init__(self, spark: SparkSession, root: str, clean_sales: str | None = None):
         self.spark = spark
+        self.clean_sales = clean_sales
         self.feeds = Feeds(spark, root)
 
     @cached_property
     def products_current(self) -> DataFrame:
         return masters.current_products(self.feeds.products)
 
-    @cached_property
-    def checked_lines(self) -> DataFrame:
+    def sales(self, *columns: str) -> DataFrame:
+        """Valid till lines with ``line_id`` and the columns named (all, if none), from the
+        clean sales table where there is one."""
+        wanted = columns or sales.SALES_COLUMNS
+        if self.clean_sales:
+            return self.spark.read.parquet(self.clean_sales).select(*dict.fromkeys(["line_id", *wanted]))
         f = self.feeds
-        return sales.checked_lines(f.pos_lines, f.products, f.stores)
+        return sales.valid_sales(f.pos_lines, f.products, f.stores, wanted)
 
     @cached_property
-    def valid_sales(self) -> DataFrame:
+    def quarantined_lines(self) -> DataFrame:
         f = self.feeds
-        return sales.valid_sales(f.pos_lines, f.products, f.stores)
+        return sales.quarantined_lines(f.pos_lines, f.products, f.stores)
 
     @cached_property
     def standardised_records(self) -> DataFrame:
@@ -53,7 +60,7 @@ class Retail:
 
     @cached_property
     def history(self) -> DataFrame:
-        return demand.demand_history(self.valid_sales)
+        return demand.demand_history(self.sales("sku", "sold_at", "units", "revenue"))
 
     @cached_property
     def category_series(self) -> DataFrame:
@@ -61,4 +68,5 @@ class Retail:
 
     @cached_property
     def features(self) -> DataFrame:
-        return demand.demand_features(self.valid_sales, self.feeds.promotions, self.products_current)
+        return demand.demand_features(self.sales("sku", "sold_at", "units", "revenue", "promoted"),
+                                      self.feeds.promotions, self.products_current)

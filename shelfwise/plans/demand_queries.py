@@ -15,12 +15,11 @@ def product_master_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sku_demand_profile(spark: SparkSession, root: str) -> DataFrame:
-    r = Retail(spark, root)
-    return replenishment.sku_demand_profile(r.valid_sales, r.products_current, r.aligned_before())
+    return inventory(Retail(spark, root))
 
 
 def inventory(r: Retail) -> DataFrame:
-    return replenishment.sku_demand_profile(r.valid_sales, r.products_current, r.aligned_before())
+    return replenishment.sku_demand_profile(r.sales("sku", "sold_at", "units"), r.products_current, r.aligned_before())
 
 
 def default_plan(r: Retail) -> DataFrame:
@@ -31,6 +30,10 @@ def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
     return default_plan(Retail(spark, root))
 
 
+def replenishment_reasons(spark: SparkSession, root: str) -> DataFrame:
+    return replenishment.action_reasons(default_plan(Retail(spark, root)))
+
+
 def replenishment_kpis(spark: SparkSession, root: str) -> DataFrame:
     return replenishment.replenishment_kpis(default_plan(Retail(spark, root)))
 
@@ -82,12 +85,12 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_growth(spark: SparkSession, root: str) -> DataFrame:
     r = Retail(spark, root)
-    return demand.sales_growth(r.valid_sales, r.products_current)
+    return demand.sales_growth(r.sales("sku", "sold_at", "revenue"), r.products_current)
 
 
 def category_demand(spark: SparkSession, root: str) -> DataFrame:
     r = Retail(spark, root)
-    return demand.category_demand(r.valid_sales, r.products_current)
+    return demand.category_demand(r.sales("sku", "sold_at", "units"), r.products_current)
 
 
 def scenario_accuracy(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +113,7 @@ def horizon_scaled_kpis(spark: SparkSession, root: str) -> DataFrame:
     r = Retail(spark, root)
     return replenishment.horizon_scaled_kpis(
         demand.scenario_accuracy(r.category_series),
-        demand.category_demand(r.valid_sales, r.products_current),
+        demand.category_demand(r.sales("sku", "sold_at", "units"), r.products_current),
         replenishment.replenishment_kpis(default_plan(r)))
 
 
@@ -119,15 +122,15 @@ def exponential_smoothing_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_demand_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
-    return demand.daily_demand_quantiles(Retail(spark, root).valid_sales)
+    return demand.daily_demand_quantiles(Retail(spark, root).sales("sku", "sold_at", "units"))
 
 
 def basket_reach_approx(spark: SparkSession, root: str) -> DataFrame:
-    return demand.basket_reach(Retail(spark, root).valid_sales)
+    return demand.basket_reach(Retail(spark, root).sales("receipt_id", "store_code", "sku", "sold_at"))
 
 
 def top_skus_per_store(spark: SparkSession, root: str) -> DataFrame:
-    return demand.top_skus_per_store(Retail(spark, root).valid_sales)
+    return demand.top_skus_per_store(Retail(spark, root).sales("store_code", "sku", "sold_at", "units", "revenue"))
 
 
 def promotion_uplift(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +139,8 @@ def promotion_uplift(spark: SparkSession, root: str) -> DataFrame:
 
 def replenishment_by_dc(spark: SparkSession, root: str) -> DataFrame:
     r = Retail(spark, root)
-    return replenishment.plan_by_dc(r.valid_sales, r.feeds.stores, r.products_current, r.aligned_before())
+    return replenishment.plan_by_dc(r.sales("store_code", "sku", "sold_at", "units"), r.feeds.stores, r.products_current,
+                                    r.aligned_before())
 
 
 def replenishment_report_export(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import masters
+from shelfwise.operators.stock_feeds import unmapped_records
 from shelfwise.plans import jobs, weekly_merge
 from shelfwise.plans.context import Retail
 from shelfwise.plans.jobs import RUN_PLAN_COLUMNS
@@ -59,7 +60,7 @@ def store_stock_current(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_demand_upsert(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "weekly_demand")
-    return weekly_merge.replay_loads(spark, Retail(spark, root).valid_sales, f"{out}/weekly", f"{out}/ledger")
+    return weekly_merge.replay_loads(spark, Retail(spark, root).sales("sku", "sold_at", "units", "revenue", "loaded_at"), f"{out}/weekly", f"{out}/ledger")
 
 
 def demand_forecast_model(spark: SparkSession, root: str) -> DataFrame:
@@ -69,13 +70,11 @@ def demand_forecast_model(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Till lines rejected by the ingest, once per line_id, with the first failed check."""
-    paths = jobs.run_sales_ingest(spark, root, work_dir(spark, "sales_quarantine"))
-    return spark.read.parquet(paths["quarantine"]).select(
+    return Retail(spark, root).quarantined_lines.select(
         "line_id", "store_code", "sku", "sold_at", "units", "revenue", "loaded_at", "reject_reason")
 
 
 def unmapped_stock_records(spark: SparkSession, root: str) -> DataFrame:
     """Stock records whose system, warehouse or status code has no shared code: the review list."""
-    paths = jobs.run_reconciliation(spark, root, work_dir(spark, "unmapped_records"))
-    return spark.read.parquet(paths["unmapped_records"]).select(
+    return unmapped_records(Retail(spark, root).standardised_records).select(
         "record_id", "system", "sku", "warehouse_code", "status_code", "ts", "units", "received_at")

@@ -30,7 +30,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w = df
     if partition_by:
         w = w.hint("rebalance", *partition_by)
-    writer = w.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    writer = (w.write.mode("overwrite").option("partitionOverwriteMode", "static")
+              .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -39,18 +40,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def run_sales_ingest(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Clean sales table (partitioned by sale date) and quarantine (by reason).
 
-    The checked lines are cached once and split into the two outputs.
+    Both are replaced whole, so nothing of an earlier run stays behind.
     """
     r = Retail(spark, root)
-    checked = r.checked_lines.persist()
-    try:
-        clean = (checked.where(F.col("reject_reason").isNull()).select(*SALES_COLUMNS)
-                 .withColumn("sale_date", F.to_date("sold_at")))
-        write_table(clean, f"{out}/clean_sales", ["sale_date"])
-        bad = checked.where(F.col("reject_reason").isNotNull()).select(*SALES_COLUMNS, "reject_reason")
-        write_table(bad, f"{out}/quarantine", ["reject_reason"])
-    finally:
-        checked.unpersist()
+    write_table(r.sales().withColumn("sale_date", F.to_date("sold_at")), f"{out}/clean_sales", ["sale_date"])
+    write_table(r.quarantined_lines, f"{out}/quarantine", ["reject_reason"])
     return {"clean_sales": f"{out}/clean_sales", "quarantine": f"{out}/quarantine"}
 
 
@@ -58,10 +52,10 @@ def read_clean_sales(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*SALES_COLUMNS)
 
 
-def run_replenishment(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+def run_replenishment(spark: SparkSession, root: str, out: str, clean_sales: str | None = None) -> dict[str, str]:
     """SKU inventory, plan at the default controls and KPI summary."""
-    r = Retail(spark, root)
-    inv = replenishment.sku_demand_profile(r.valid_sales, r.products_current, r.aligned_before())
+    r = Retail(spark, root, clean_sales)
+    inv = replenishment.sku_demand_profile(r.sales("sku", "sold_at", "units"), r.products_current, r.aligned_before())
     write_table(inv, f"{out}/sku_inventory")
     inv = spark.read.parquet(f"{out}/sku_inventory")
     plan = replenishment.replenishment_plan(inv)
@@ -111,16 +105,17 @@ def run_clearance(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     return {"clearance_inputs": f"{out}/clearance_inputs", "best_routes": f"{out}/best_routes"}
 
 
-def run_range_review(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+def run_range_review(spark: SparkSession, root: str, out: str, clean_sales: str | None = None) -> dict[str, str]:
     """range_groups (metrics), cluster_totals and the actions with proposed shares."""
-    r = Retail(spark, root)
+    r = Retail(spark, root, clean_sales)
     f = r.feeds
-    facts = assortment.range_facts(r.valid_sales, r.products_current, f.stores, current_shelf_space(f.shelf_space),
+    sales = r.sales("store_code", "sku", "sold_at", "units", "revenue", "cost")
+    facts = assortment.range_facts(sales, r.products_current, f.stores, current_shelf_space(f.shelf_space),
                                    f.store_stock)
     write_table(assortment.range_metrics(facts), f"{out}/range_groups")
     metrics = spark.read.parquet(f"{out}/range_groups")
-    flags = assortment.sku_review_flags(r.valid_sales, r.products_current, f.store_stock)
-    write_table(assortment.cluster_rollup(metrics, flags, r.valid_sales, r.products_current, f.stores,
+    flags = assortment.sku_review_flags(sales, r.products_current, f.store_stock)
+    write_table(assortment.cluster_rollup(metrics, flags, sales, r.products_current, f.stores,
                                           f.store_stock), f"{out}/cluster_totals")
     alloc = assortment.space_allocation(assortment.range_actions(metrics))
     write_table(alloc.select("cluster", "strategy", "product_group", "sales_share", "profit_share", "space_share",

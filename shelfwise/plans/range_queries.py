@@ -16,17 +16,18 @@ class RangeInputs:
     def __init__(self, spark: SparkSession, root: str):
         self.r = Retail(spark, root)
         f = self.r.feeds
-        self.facts = a.range_facts(self.r.valid_sales, self.r.products_current, f.stores,
+        self.sales = self.r.sales("store_code", "sku", "sold_at", "units", "revenue", "cost")
+        self.facts = a.range_facts(self.sales, self.r.products_current, f.stores,
                                    current_shelf_space(f.shelf_space), f.store_stock)
         self.metrics = a.range_metrics(self.facts)
         self.actions = a.range_actions(self.metrics)
 
     def flags(self) -> DataFrame:
-        return a.sku_review_flags(self.r.valid_sales, self.r.products_current, self.r.feeds.store_stock)
+        return a.sku_review_flags(self.sales, self.r.products_current, self.r.feeds.store_stock)
 
     def rollup(self) -> DataFrame:
         f = self.r.feeds
-        return a.cluster_rollup(self.metrics, self.flags(), self.r.valid_sales, self.r.products_current,
+        return a.cluster_rollup(self.metrics, self.flags(), self.sales, self.r.products_current,
                                 f.stores, f.store_stock)
 
 
@@ -44,7 +45,7 @@ def cluster_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def store_mission_mix(spark: SparkSession, root: str) -> DataFrame:
     r = Retail(spark, root)
-    return a.store_mission_mix(r.valid_sales, r.products_current, r.feeds.stores)
+    return a.store_mission_mix(r.sales("store_code", "sku", "sold_at", "revenue"), r.products_current, r.feeds.stores)
 
 
 def range_actions(spark: SparkSession, root: str) -> DataFrame:
@@ -97,3 +98,11 @@ def range_review_run(spark: SparkSession, root: str) -> DataFrame:
 
 def current_shelf_space_query(spark: SparkSession, root: str) -> DataFrame:
     return current_shelf_space(Retail(spark, root).feeds.shelf_space)
+
+
+def cluster_reallocation_impact(spark: SparkSession, root: str) -> DataFrame:
+    return a.cluster_reallocation_impact(RangeInputs(spark, root).rollup())
+
+
+def reallocation_grid(spark: SparkSession, root: str) -> DataFrame:
+    return a.reallocation_grid(RangeInputs(spark, root).rollup())

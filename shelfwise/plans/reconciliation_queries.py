@@ -47,7 +47,7 @@ def exception_register_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prioritise_exceptions(spark: SparkSession, root: str) -> DataFrame:
-    return _book(Retail(spark, root)).select(*rec.BOOK_COLUMNS)
+    return rec.ranked_book(_book(Retail(spark, root))).select(*rec.BOOK_COLUMNS)
 
 
 def exception_scope(spark: SparkSession, root: str) -> DataFrame:

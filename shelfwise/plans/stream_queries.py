@@ -20,14 +20,24 @@ def _table_stream(root: str, name: str) -> tuple[str, None]:
     return f"{root.rstrip('/')}/{name}.parque[t]", None
 
 
-def sales_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+def _ingested(spark: SparkSession, root: str) -> str:
+    """Run the till-line stream over everything there is; returns its output folder."""
     work = work_dir(spark, "sales_stream")
     source, base = _table_stream(root, "pos_lines")
     q = sales_stream.start_sales_stream(spark, source, read_table(spark, root, "products"),
                                         read_table(spark, root, "stores"), f"{work}/out", f"{work}/checkpoint",
                                         base_path=base)
     q.awaitTermination()
-    return sales_stream.stream_lines(spark, f"{work}/out")
+    return f"{work}/out"
+
+
+def sales_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return sales_stream.stream_lines(spark, _ingested(spark, root))
+
+
+def late_lines_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Till lines that came over a week after their sale, per sale day: which days are understated?"""
+    return sales_stream.stream_late_counts(spark, _ingested(spark, root))
 
 
 def stock_level_stream(spark: SparkSession, root: str) -> DataFrame:

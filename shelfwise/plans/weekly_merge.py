@@ -4,7 +4,7 @@ batch touches.
 
 The weekly table and a ledger of applied line ids are both partitioned by
 week. A batch's lines are checked against the ledger partitions of the
-weeks it touches (the join on the partition column prunes the rest), the
+weeks it touches, the
 new lines are aggregated and added to the touched weeks' rows, and only
 those week partitions are overwritten, from a per-batch stage that makes a
 retried batch apply exactly once. A line id already applied is never added
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.expr import week_start
+from shelfwise.sources.stored import exists, read_stored, replace_partitions
 
 MONEY28 = "decimal(28,2)"
 WEEKLY_SCHEMA = T.StructType([
@@ -27,18 +28,6 @@ WEEKLY_SCHEMA = T.StructType([
 LEDGER_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("week_start", T.DateType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def merge_weekly_batch(spark: SparkSession, lines: DataFrame, table: str, ledger: str, batch_id: int) -> None:
     """Apply one batch of valid lines to the weekly table at ``table``.
 
@@ -49,29 +38,27 @@ def merge_weekly_batch(spark: SparkSession, lines: DataFrame, table: str, ledger
     is applied exactly once.
     """
     stage = f"{table}_stage/batch_id={batch_id:012d}"
-    if not _exists(spark, f"{stage}/ids/_SUCCESS"):
+    if not exists(spark, f"{stage}/ids/_SUCCESS"):
         _stage_batch(spark, lines, table, ledger, stage)
     merged = spark.read.schema(WEEKLY_SCHEMA).parquet(f"{stage}/weekly")
     new_ids = spark.read.schema(LEDGER_SCHEMA).parquet(f"{stage}/ids")
-    (new_ids.withColumn("batch_id", F.lit(batch_id)).repartition("week_start")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("week_start", "batch_id").parquet(ledger))
-    (merged.select(*[f.name for f in WEEKLY_SCHEMA.fields]).repartition("week_start")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week_start").parquet(table))
+    replace_partitions(new_ids.withColumn("batch_id", F.lit(batch_id)), ledger, ["week_start", "batch_id"])
+    replace_partitions(merged, table, ["week_start"])
 
 
 def _stage_batch(spark: SparkSession, lines: DataFrame, table: str, ledger: str, stage: str) -> None:
     batch = (lines.select("line_id", "sku", "units", "revenue", "loaded_at",
                           week_start("sold_at").alias("week_start"))
              .distinct())
-    applied = _read(spark, ledger, LEDGER_SCHEMA).select("line_id", "week_start")
+    # A list of weeks is short at any size; as a filter it limits what is read to their partitions.
+    weeks = [r.week_start for r in lines.select(week_start("sold_at").alias("week_start")).distinct().collect()]
+    touched = F.col("week_start").isin(weeks)
+    applied = read_stored(spark, ledger, LEDGER_SCHEMA).where(touched).select("line_id", "week_start")
     new = batch.join(applied, ["week_start", "line_id"], "left_anti")
     delta = new.groupBy("sku", "week_start").agg(
         F.sum("units").alias("units"), F.sum("revenue").cast(MONEY28).alias("revenue"),
         F.count(F.lit(1)).alias("lines"), F.max("loaded_at").alias("last_loaded"))
-    current = _read(spark, table, WEEKLY_SCHEMA)
-    touched = delta.select("week_start").distinct()
-    current = current.join(touched, "week_start", "left_semi")
+    current = read_stored(spark, table, WEEKLY_SCHEMA).where(touched)
     merged = (current.unionByName(delta.select(*[f.name for f in WEEKLY_SCHEMA.fields]))
               .groupBy("sku", "week_start")
               .agg(F.sum("units").cast("bigint").alias("units"), F.sum("revenue").cast(MONEY28).alias("revenue"),
@@ -82,7 +69,7 @@ def _stage_batch(spark: SparkSession, lines: DataFrame, table: str, ledger: str,
 
 
 def weekly_table(spark: SparkSession, table: str) -> DataFrame:
-    t = _read(spark, table, WEEKLY_SCHEMA)
+    t = read_stored(spark, table, WEEKLY_SCHEMA)
     return t.select("sku", "week_start", "units", "revenue", "lines", "last_loaded")
 
 

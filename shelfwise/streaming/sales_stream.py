@@ -1,67 +1,55 @@
 """Till lines as a stream: validate like the batch ingest, drop lines loaded
 more than a week after the sale (counting them per sale day), apply each
-line_id once across batches, and append the clean lines."""
+line_id once across batches, and append the clean lines.
+
+A line's repeated deliveries share its sale time, so a batch is compared with
+what earlier batches wrote for the same weeks. No watermark is involved:
+files may arrive in any order and any number of days late."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.functions.expr import micros_between
-from shelfwise.operators.sales import SALES_COLUMNS, check_lines, standardise_lines
+from shelfwise.functions.expr import micros_between, week_start
+from shelfwise.operators.sales import valid_sales
 from shelfwise.sources.schemas import SCHEMAS
-from shelfwise.streaming.common import batch_path, read_batches, read_stream
+from shelfwise.sources.stored import read_stored, replace_partitions
+from shelfwise.streaming.common import MAX_FILES, read_stream, start, touched_weeks
 
 STREAM_COLUMNS = ["line_id", "store_code", "sku", "sold_at", "units", "revenue", "loaded_at"]
-LATE_SCHEMA = T.StructType([T.StructField("sale_day", T.DateType()), T.StructField("late_lines", T.LongType())])
+LINES_SCHEMA = ("line_id bigint, store_code string, sku string, sold_at timestamp_ntz, units bigint, "
+                "revenue decimal(18,2), loaded_at timestamp_ntz, late boolean, sale_week date, batch_id bigint")
 MAX_LATENESS_DAYS = 7
 
 
-def accepted_lines_schema() -> T.StructType:
-    fields = {f.name: f for f in SCHEMAS["pos_lines"].fields}
-    return T.StructType([fields[c] for c in STREAM_COLUMNS])
-
-
 def start_sales_stream(spark: SparkSession, source: str, products: DataFrame, stores: DataFrame,
-                       sink: str, checkpoint: str, max_files: int | None = None, base_path: str | None = None,
-                       dedup_horizon: str = "7 days", available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream. ``sink`` receives ``lines/`` and ``late/`` outputs.
-
-    Deduplication keeps each line_id in state until the loaded_at
-    watermark passes it by ``dedup_horizon``; exact repeated deliveries
-    share loaded_at, so the state stays bounded without missing a copy.
-    """
-    raw = read_stream(spark, source, SCHEMAS["pos_lines"], max_files, base_path)
-    lines = standardise_lines(raw.select(*SALES_COLUMNS))
-    lines = (lines.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
-             .withWatermark("_event_time", dedup_horizon)
-             .dropDuplicatesWithinWatermark(["line_id"]))
-    checked = check_lines(lines, products, stores).where(F.col("reject_reason").isNull())
-    late = micros_between("sold_at", "loaded_at") > F.lit(MAX_LATENESS_DAYS * 86_400_000_000)
-    marked = checked.withColumn("_late", late)
+                       sink: str, checkpoint: str, max_files: int = MAX_FILES, base_path: str | None = None,
+                       available_now: bool = True) -> StreamingQuery:
+    """Start the ingest stream, which keeps the table ``sink``/lines."""
+    late = F.coalesce(micros_between("sold_at", "loaded_at") > F.lit(MAX_LATENESS_DAYS * 86_400_000_000), F.lit(False))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        (batch.where(~F.col("_late")).select(*STREAM_COLUMNS)
-         .write.mode("overwrite").parquet(batch_path(f"{sink}/lines", batch_id)))
-        (batch.where(F.col("_late")).groupBy(F.to_date("sold_at").alias("sale_day"))
-         .agg(F.count(F.lit(1)).alias("late_lines"))
-         .write.mode("overwrite").parquet(batch_path(f"{sink}/late", batch_id)))
-        batch.unpersist()
+        weeks = touched_weeks(batch, "sold_at")
+        # A batch that runs again after a failure must not meet its own lines.
+        written = (read_stored(spark, f"{sink}/lines", LINES_SCHEMA)
+                   .where(F.col("sale_week").isin(weeks) & (F.col("batch_id") < batch_id)).select("line_id"))
+        new = valid_sales(batch, products, stores, STREAM_COLUMNS).join(written, "line_id", "left_anti")
+        replace_partitions(new.select(*STREAM_COLUMNS, late.alias("late"), week_start("sold_at").alias("sale_week"),
+                                      F.lit(batch_id).cast("bigint").alias("batch_id")),
+                           f"{sink}/lines", ["sale_week", "batch_id"])
 
-    writer = marked.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start(read_stream(spark, source, SCHEMAS["pos_lines"], max_files, base_path), write_batch, checkpoint,
+                 available_now)
 
 
 def stream_lines(spark: SparkSession, sink: str) -> DataFrame:
     """The clean table written by the stream so far."""
-    return read_batches(spark, f"{sink}/lines", accepted_lines_schema()).drop("batch_id")
+    return read_stored(spark, f"{sink}/lines", LINES_SCHEMA).where(~F.col("late")).select(*STREAM_COLUMNS)
 
 
 def stream_late_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Lines dropped as too late, per sale day, summed over batches."""
-    late = read_batches(spark, f"{sink}/late", LATE_SCHEMA)
-    return late.groupBy("sale_day").agg(F.sum("late_lines").cast("bigint").alias("late_lines"))
+    """Lines dropped as too late, per sale day."""
+    return (read_stored(spark, f"{sink}/lines", LINES_SCHEMA).where("late")
+            .groupBy(F.to_date("sold_at").alias("sale_day")).agg(F.count(F.lit(1)).alias("late_lines")))

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.functions.expr import ts_ntz
 from shelfwise.operators.reconciliation import merge_register_state, register_state, register_view
 from shelfwise.sources.schemas import SCHEMAS
-from shelfwise.streaming.common import batch_path, committed_batches, read_stream
+from shelfwise.streaming.common import MAX_FILES, batch_path, committed_batches, read_stream, start
 
 SLA_DAYS = 7
 ALERT_COLUMNS = ["exception_id", "sku", "warehouse", "exc_type", "opened_on", "breach_day", "value"]
@@ -44,7 +44,7 @@ def alerts_at(state: DataFrame, clock, sla_days: int = SLA_DAYS) -> DataFrame:
 
 
 def start_sla_alert_stream(spark: SparkSession, source: str, work: str, checkpoint: str,
-                           until: str | None = None, max_files: int | None = None,
+                           until: str | None = None, max_files: int = MAX_FILES,
                            base_path: str | None = None, available_now: bool = True) -> StreamingQuery:
     """``work`` receives ``state/``, ``clock/`` and ``events/`` per batch."""
     updates = read_stream(spark, source, SCHEMAS["exception_updates"], max_files, base_path)
@@ -78,9 +78,7 @@ def start_sla_alert_stream(spark: SparkSession, source: str, work: str, checkpoi
         (raised.unionByName(cleared).withColumn("batch", F.lit(batch_id))
          .write.mode("overwrite").parquet(batch_path(f"{work}/events", batch_id)))
 
-    writer = updates.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start(updates, write_batch, checkpoint, available_now)
 
 
 def current_alerts(spark: SparkSession, work: str, until: str | None = None) -> DataFrame:

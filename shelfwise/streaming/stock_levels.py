@@ -2,118 +2,81 @@
 read as a stream.
 
 A count sets the level; receipts and transfers in add; dispatches and
-transfers out subtract; adjustments add their signed units. The state per
-(SKU, warehouse) is the latest count and the movements after it, so the
-level is exact whatever order the journal arrives in: a movement older than
-the state's count is already reflected in that count, and a later count
-supersedes the movements before it. State stays bounded by the movements
-between two counts.
-"""
+transfers out subtract; adjustments add their signed units. The stream keeps
+the journal by week and, for each SKU, warehouse and week, one row with
+the week's last count and the net units after it. A batch restates only the
+weeks that it has movements for, from all their movements, so the level is
+exact whatever order the journal arrives in and however late."""
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelfwise.functions.expr import std_code
+from shelfwise.functions.expr import std_code, week_start
 from shelfwise.operators.stock_feeds import code_lookup
 from shelfwise.sources.schemas import SCHEMAS
-from shelfwise.streaming.common import batch_path, read_batches, read_stream
-
-# The state function runs in Python workers; ship it by value so executors
-# need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
+from shelfwise.sources.stored import read_stored, replace_partitions
+from shelfwise.streaming.common import MAX_FILES, read_stream, start, touched_weeks
 
-def epoch():
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-SIGN = {"receipt": 1, "transfer_in": 1, "dispatch": -1, "transfer_out": -1, "adjustment": 1}
-
-OUT_SCHEMA = "sku string, warehouse string, level long, last_us long, movements long"
-STATE_SCHEMA = ("has_count boolean, count_us long, count_id long, count_units long, pending string, "
-                "applied long, last_us long")
-LEVEL_SCHEMA = T.StructType([T.StructField("sku", T.StringType()), T.StructField("warehouse", T.StringType()),
-                             T.StructField("level", T.LongType()), T.StructField("last_us", T.LongType()),
-                             T.StructField("movements", T.LongType())])
+WEEK_KEY = ["sku", "warehouse", "week"]
+MOVES_SCHEMA = ("sku string, warehouse string, movement_id bigint, kind string, units bigint, ts timestamp_ntz, "
+                "week date, batch_id bigint")
+WEEKS_SCHEMA = ("sku string, warehouse string, counted bigint, net bigint, last_ts timestamp_ntz, movements bigint, "
+               "week date")
 
 
 def prepare_movements(movements: DataFrame, code_map: DataFrame) -> DataFrame:
-    """Standardised, mapped movements with null units skipped; time in microseconds."""
+    """Standardised, mapped movements; those without units or time are skipped."""
     wh = code_lookup(code_map, "warehouse", "WMS").select(F.col("source_code").alias("_src"),
                                                           F.col("code").alias("warehouse"))
-    m = (movements.where(F.col("units").isNotNull())
+    m = (movements.where(F.col("units").isNotNull() & F.col("ts").isNotNull())
          .withColumn("sku", std_code("sku")).withColumn("_src", F.trim("warehouse")).drop("warehouse")
          .join(wh, "_src"))
-    return m.select("sku", "warehouse", "movement_id", "kind", "units", "ts",
-                    F.timestamp_diff("MICROSECOND", epoch(), F.col("ts")).alias("ts_us"))
+    return m.select("sku", "warehouse", "movement_id", "kind", "units", "ts", week_start("ts").alias("week"))
 
 
-def apply_movements(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one key's new movements into its state and emit the new level."""
-    if state.exists:
-        has_count, count_us, count_id, count_units, pending_json, applied, last_us = state.get
-        pending = [tuple(x) for x in json.loads(pending_json)]
-    else:
-        has_count, count_us, count_id, count_units, pending, applied, last_us = False, 0, 0, 0, [], 0, None
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts_us", "movement_id"])
-    seen = {p[1] for p in pending}
-    if has_count:
-        seen.add(count_id)
-    for ts_us, mid, kind, units in zip(rows["ts_us"], rows["movement_id"], rows["kind"], rows["units"]):
-        ts_us, mid, units = int(ts_us), int(mid), int(units)
-        if mid in seen:
-            continue
-        seen.add(mid)
-        applied += 1
-        last_us = ts_us if last_us is None else max(last_us, ts_us)
-        after_count = (not has_count) or (ts_us, mid) > (count_us, count_id)
-        if kind == "count":
-            if after_count:
-                has_count, count_us, count_id, count_units = True, ts_us, mid, units
-                pending = [p for p in pending if (p[0], p[1]) > (ts_us, mid)]
-        elif kind in SIGN and after_count:
-            pending.append((ts_us, mid, SIGN[kind] * units))
-    level = (count_units if has_count else 0) + sum(p[2] for p in pending)
-    state.update((has_count, count_us, count_id, count_units, json.dumps(pending), applied, last_us))
-    yield pd.DataFrame({"sku": [key[0]], "warehouse": [key[1]], "level": [level], "last_us": [last_us],
-                        "movements": [applied]})
+def week_levels(moves: DataFrame) -> DataFrame:
+    """Per SKU, warehouse and week: the units of the week's last count (null without one), the
+    net units moved after it, the last movement's time and the number of movements."""
+    weeks = moves.groupBy(*WEEK_KEY).agg(
+        F.max(F.when(F.col("kind") == "count", F.struct("ts", "movement_id", "units"))).alias("_count"),
+        F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("movements"))
+    signed = (F.when(F.col("kind").isin("receipt", "transfer_in", "adjustment"), F.col("units"))
+              .when(F.col("kind").isin("dispatch", "transfer_out"), -F.col("units")))
+    after = F.col("_count").isNull() | (F.struct("ts", "movement_id") > F.struct("_count.ts", "_count.movement_id"))
+    net = (moves.join(weeks.select(*WEEK_KEY, "_count"), WEEK_KEY).where(after)
+           .groupBy(*WEEK_KEY).agg(F.sum(signed).alias("net")))
+    return weeks.join(net, WEEK_KEY, "left").select(
+        "sku", "warehouse", F.col("_count.units").alias("counted"), F.coalesce("net", F.lit(0)).alias("net"),
+        "last_ts", "movements", "week")
 
 
 def start_stock_level_stream(spark: SparkSession, source: str, code_map: DataFrame, sink: str,
-                             checkpoint: str, max_files: int | None = None, base_path: str | None = None,
-                             dedup_horizon: str = "30 days", available_now: bool = True) -> StreamingQuery:
-    raw = read_stream(spark, source, SCHEMAS["stock_movements"], max_files, base_path)
-    moves = (raw.withColumn("_event_time", F.col("ts").cast("timestamp"))
-             .withWatermark("_event_time", dedup_horizon).dropDuplicatesWithinWatermark(["movement_id"]))
-    prepared = prepare_movements(moves, code_map)
-    levels = prepared.groupBy("sku", "warehouse").applyInPandasWithState(
-        apply_movements, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
+                             checkpoint: str, max_files: int = MAX_FILES, base_path: str | None = None,
+                             available_now: bool = True) -> StreamingQuery:
+    """Start the stream, which keeps the tables ``sink``/moves and ``sink``/weeks."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(sink, batch_id))
+        weeks = touched_weeks(batch, "ts")
+        replace_partitions(prepare_movements(batch, code_map).withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+                           f"{sink}/moves", ["week", "batch_id"])
+        # Repeated deliveries are exact copies, in one batch or in several.
+        moves = (read_stored(spark, f"{sink}/moves", MOVES_SCHEMA).where(F.col("week").isin(weeks))
+                 .drop("batch_id").distinct())
+        replace_partitions(week_levels(moves), f"{sink}/weeks", ["week"])
 
-    writer = (levels.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start(read_stream(spark, source, SCHEMAS["stock_movements"], max_files, base_path), write_batch, checkpoint,
+                 available_now)
 
 
 def current_levels(spark: SparkSession, sink: str) -> DataFrame:
-    """Latest level per key over all committed batches."""
-    out = read_batches(spark, sink, LEVEL_SCHEMA)
-    latest = out.groupBy("sku", "warehouse").agg(
-        F.max(F.struct("batch_id", "level", "last_us", "movements")).alias("v"))
-    return latest.select("sku", "warehouse", F.col("v.level").alias("level"),
-                         F.timestamp_add("MICROSECOND", F.col("v.last_us"), epoch()).alias("last_ts"),
-                         F.col("v.movements").alias("movements"))
+    """The level of each SKU and warehouse: its last count and all net units since."""
+    weeks = read_stored(spark, f"{sink}/weeks", WEEKS_SCHEMA)
+    key = Window.partitionBy("sku", "warehouse")  # one row per week
+    weeks = weeks.withColumn("_since", F.max(F.when(F.col("counted").isNotNull(), F.col("week"))).over(key))
+    counted = F.when(F.col("week") == F.col("_since"), F.col("counted"))
+    net = F.when(F.col("_since").isNull() | (F.col("week") >= F.col("_since")), F.col("net"))
+    return weeks.groupBy("sku", "warehouse").agg(
+        (F.coalesce(F.sum(counted), F.lit(0)) + F.sum(net)).alias("level"),
+        F.max("last_ts").alias("last_ts"), F.sum("movements").alias("movements"))

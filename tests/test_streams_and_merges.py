@@ -42,7 +42,8 @@ def test_stock_levels_match_brute_force_across_restart(spark, sf0001):
     code_map = read_table(spark, sf0001, "code_map")
     feed = moves.drop("note")
     parts = _slices(feed, 4, ["ts", "movement_id"])
-    # The first run sees half of the journal; the second resumes from the checkpoint.
+    parts.reverse()
+    # Newest first: the first run sees the later half of the journal, the second resumes from the checkpoint.
     _land(spark, feed.schema, parts[:2], f"{work}/landing")
     for landed in (2, len(parts)):
         if landed > 2:
@@ -62,19 +63,20 @@ def test_sales_stream_restart_gives_same_table(spark, sf0001):
     products, stores = read_table(spark, sf0001, "products"), read_table(spark, sf0001, "stores")
     parts = _slices(lines, 6, ["loaded_at", "line_id"])
     src = f"{work}/landing/part=*"
-    # Stop after half of the feed, land the rest, restart from the checkpoint,
+    parts.reverse()
+    # Newest deliveries first. Stop after half of the feed, land the rest, restart from the checkpoint,
     # then restart once more with nothing new: no line is lost or written twice.
     _land(spark, lines.schema, parts[:3], f"{work}/landing")
     for step in range(3):
         if step == 1:
             _land(spark, lines.schema, parts[3:], f"{work}/landing", first=3)
         q = sales_stream.start_sales_stream(spark, src, products, stores, f"{work}/out", f"{work}/ckpt",
-                                            max_files=2)
+                                            max_files=1)
         q.awaitTermination()
     got = sales_stream.stream_lines(spark, f"{work}/out")
     assert got.count() == got.select("line_id").distinct().count()
     late = F.timestamp_diff("MICROSECOND", F.col("sold_at"), F.col("loaded_at")) > 7 * 86_400_000_000
-    valid = Retail(spark, sf0001).valid_sales
+    valid = Retail(spark, sf0001).sales()
     expected = valid.where(~late).select(*sales_stream.STREAM_COLUMNS)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     dropped = sales_stream.stream_late_counts(spark, f"{work}/out").agg(F.sum("late_lines")).collect()[0][0] or 0
@@ -82,7 +84,7 @@ def test_sales_stream_restart_gives_same_table(spark, sf0001):
 
 
 def test_weekly_merge_any_split(spark, sf0001):
-    valid = Retail(spark, sf0001).valid_sales
+    valid = Retail(spark, sf0001).sales()
     hist = demand.demand_history(valid).where("lines > 0")
     for grain in ("year", "quarter"):
         work = tempfile.mkdtemp(prefix=f"weekly-{grain}-")
@@ -95,9 +97,6 @@ def test_weekly_merge_any_split(spark, sf0001):
     assert again.drop("last_loaded").exceptAll(hist).count() == 0
 
 
-
-
-
 def test_sla_alerts_any_batches_and_restart(spark, sf0001):
     from shelfwise.plans.oracles import sql_text
     from shelfwise.streaming import sla_alerts
@@ -120,7 +119,7 @@ def test_sla_alerts_any_batches_and_restart(spark, sf0001):
 
 
 def test_weekly_merge_retried_batch_applies_once(spark, sf0001):
-    valid = Retail(spark, sf0001).valid_sales
+    valid = Retail(spark, sf0001).sales()
     hist = demand.demand_history(valid).where("lines > 0")
     work = tempfile.mkdtemp(prefix="weekly-retry-")
     table, ledger = f"{work}/t", f"{work}/l"
