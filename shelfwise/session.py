@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 # Settings that matter at scale: adaptive execution re-plans joins and
 # partition counts from runtime sizes, splits skewed shuffle partitions and
 # turns a join into a broadcast only when the measured side is small.
-# Stream state (line ids inside the de-duplication horizon, per-key stock
-# levels) lives in RocksDB, off the JVM heap and spilling to local disk.
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -19,8 +17,6 @@ SCALE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
