@@ -119,11 +119,11 @@ REALLOCATION_BOUNDS = {
 REALLOCATION_MEASURES = ["sales", "gp", "slow", "sales_per_metre", "gp_per_metre", "cover"]
 # Why the replenishment plan proposes each action.
 ACTION_REASONS = {
-    "Reorder": "Stock is below the reorder point.",
-    "Reduce future purchases": "Stock outlasts the planning horizon by half or more, or nothing sells.",
-    "Review forecast": "Recent demand varied by over a fifth, so the forecast is unsure.",
-    "Monitor": "Stock is sufficient now but lasts less than two lead times.",
-    "Hold": "Stock covers the expected demand.",
+    "Reorder": "Stock on hand has fallen under the reorder point.",
+    "Reduce future purchases": "Stock will last well beyond the planning horizon.",
+    "Review forecast": "The forecast error is too large to plan on.",
+    "Monitor": "Stock is sufficient but lasts less than twice the lead time.",
+    "Hold": "Stock on hand meets the demand expected.",
 }
 
 # Headline measures of the reallocation impact view, in display order.

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.expr import lookup, rnd, ts_ntz
+from shelfwise.functions.expr import date_lit, lookup, rnd, ts_ntz
 from shelfwise.functions.policy import (BASELINE_DIVISORS, IMPACT_MEASURES, MISSION_RULES, PRODUCT_GROUPS,
                                         RANGE_ACTION_ORDER, RANGE_RATIONALE, REALLOCATION_BOUNDS,
                                         REALLOCATION_MEASURES, REALLOCATION_NOTES, REALLOCATION_RESPONSE,
@@ -349,12 +349,16 @@ def reallocation_response(strategy: Column, measure: Column, space_moved: float
     return expr
 
 
-def reallocation_outcomes(rollup: DataFrame, space_moved: float = 8, skus_cut: float = 8) -> DataFrame:
+def _current_measures() -> dict[str, Column]:
     metres = F.col("shelf_metres")
-    current = {"sales": F.col("sales").cast("double"), "gp": F.col("gp").cast("double"), "slow": F.col("slow"),
-               "sales_per_metre": F.when(metres != 0, F.col("sales").cast("double") / metres),
-               "gp_per_metre": F.when(metres != 0, F.col("gp").cast("double") / metres),
-               "cover": F.col("cover_weeks")}
+    return {"sales": F.col("sales").cast("double"), "gp": F.col("gp").cast("double"), "slow": F.col("slow"),
+            "sales_per_metre": F.when(metres != 0, F.col("sales").cast("double") / metres),
+            "gp_per_metre": F.when(metres != 0, F.col("gp").cast("double") / metres),
+            "cover": F.col("cover_weeks")}
+
+
+def reallocation_outcomes(rollup: DataFrame, space_moved: float = 8, skus_cut: float = 8) -> DataFrame:
+    current = _current_measures()
     per = rollup.select("cluster", F.inline(F.array(*[
         F.struct(F.lit(m).alias("measure"), current[m].alias("current")) for m in REALLOCATION_MEASURES])))
     long = per.select("cluster", "measure", "current",
@@ -387,6 +391,43 @@ def reallocation_grid(rollup: DataFrame, space_moved: Sequence[int] = range(0, 2
     return fanned.select("cluster", "strategy", "space_moved", "skus_cut", proposed("sales"), proposed("gp"))
 
 
+def reallocation_sweep(rollup: DataFrame, most_moved: int = 20, most_cut: int = 20) -> DataFrame:
+    """All measures per cluster and strategy for every whole setting of both levers, from 0 up."""
+    fanned = (rollup.select("cluster", *[c.alias(m) for m, c in _current_measures().items()],
+                            F.explode(F.array(*[F.lit(s) for s in STRATEGY_NAMES])).alias("strategy"))
+              .withColumn("space_moved", F.explode(F.sequence(F.lit(0), F.lit(most_moved))))
+              .withColumn("skus_cut", F.explode(F.sequence(F.lit(0), F.lit(most_cut)))))
+
+    def proposed(measure):
+        change = reallocation_response(F.col("strategy"), F.lit(measure), F.col("space_moved"), F.col("skus_cut"))
+        return (F.col(measure) * (F.lit(1.0) + change / 100)).alias(measure)
+
+    return fanned.select("cluster", "strategy", "space_moved", "skus_cut",
+                         *[proposed(m) for m in ("sales", "gp", "slow", "sales_per_metre", "gp_per_metre", "cover")])
+
+
+def supplied_baseline_impact(rollup: DataFrame, kpis: DataFrame, baselines: DataFrame,
+                             on_date: str = "2025-12-31") -> DataFrame:
+    """Change of each cluster's proposed KPIs against the baselines supplied for it.
+
+    The version in force on ``on_date`` holds, also where its amount is null:
+    then there is no baseline and no change.
+    """
+    version = F.struct("valid_from", F.col("baseline").isNotNull().alias("known"), "baseline")
+    in_force = (baselines.where(F.col("valid_from") <= date_lit(on_date))
+                .groupBy(F.lower(F.trim("cluster")).alias("_key"))
+                .agg(*[F.max(F.when(F.col("measure") == m, version)).alias(f"b_{m}") for m in ("sales", "gp", "slow")]))
+    rows = (kpis.join(rollup.select("cluster", "shelf_metres"), "cluster")
+            .withColumn("_key", F.lower(F.trim("cluster"))).join(in_force, "_key", "left"))
+    baseline = {m: F.col(f"b_{m}.baseline") for m in ("sales", "gp", "slow")}
+    baseline["sales_per_metre"] = F.when(F.col("shelf_metres") != 0, baseline["sales"] / F.col("shelf_metres"))
+    long = rows.select("cluster", "strategy", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), baseline[m].alias("baseline"), F.col(m).alias("proposed"))
+        for m in IMPACT_MEASURES])))
+    return long.withColumn("change_pct", F.when(F.col("baseline") != 0,
+                                                (F.col("proposed") / F.col("baseline") - 1) * 100))
+
+
 def reallocation_impact(strategies: DataFrame, space_moved: float = 8, skus_cut: float = 8) -> DataFrame:
     """Headline changes of a space move per strategy: signed change, its size
     for charts, whether it reads as favourable, and the strategy's note.

@@ -195,6 +195,28 @@ def forecast_backtest(history: DataFrame) -> DataFrame:
     return backtest(history, ["sku"])
 
 
+FORECAST_METHODS = ("naive", "moving_average", "linear_trend")
+
+
+def best_methods(scores: DataFrame, default: str = "moving_average") -> DataFrame:
+    """Per SKU the method with the smallest holdout error, equal to six decimals, and that error.
+    The first of ``FORECAST_METHODS`` wins ties; ``default`` stands where no method has an error."""
+    order = F.array_position(F.array(*[F.lit(m) for m in FORECAST_METHODS]), F.col("method"))
+    best = scores.groupBy("sku").agg(F.min(F.when(F.col("mape").isNotNull(), F.struct(
+        F.round("mape", 6).alias("error"), order.alias("order"), "method", "mape"))).alias("b"))
+    return best.select("sku", F.coalesce("b.method", F.lit(default)).alias("method"), F.col("b.mape").alias("mape"))
+
+
+def weekly_forecasts(history: DataFrame, chosen: DataFrame, first_week: str = HISTORY_END_WEEK,
+                     weeks: int = 13) -> DataFrame:
+    """Forecasts by each SKU's chosen method for the weeks from ``first_week``, learnt from all weeks before it."""
+    ahead = holdout_forecasts(history, ["sku"], holdout_start=first_week, holdout_weeks=weeks,
+                              methods=FORECAST_METHODS)
+    forecast = F.when(F.col("f").isNotNull(), F.greatest(F.col("f"), F.lit(0.0)))
+    return ahead.join(chosen, ["sku", "method"]).select("sku", "week_start", "method", "mape",
+                                                        forecast.alias("forecast"))
+
+
 def category_series(history: DataFrame, products_current: DataFrame) -> DataFrame:
     """Weekly units per category and for ``all``; the totals are aggregated
     from the weekly SKU table, not from the lines."""

@@ -3,8 +3,8 @@
     python -m shelfwise.plans.cli <job> --feeds <feeds root> --out <output folder>
 
 Jobs: sales_ingest, replenishment, replenishment_report, reconciliation,
-exception_register, clearance, range_review, demand_model. Each overwrites
-its own tables under ``--out``, so a rerun after a failure is safe.
+exception_register, clearance, range_review, demand_model, net_purchases,
+weekly_forecasts, slow_stock_clearance, store_allocation. Each overwrites its own tables under ``--out``, so a rerun after a failure is safe.
 """
 
 from __future__ import annotations
@@ -24,6 +24,10 @@ JOBS = {
     "clearance": jobs.run_clearance,
     "range_review": jobs.run_range_review,
     "demand_model": jobs.run_demand_model,
+    "net_purchases": jobs.run_net_purchases,
+    "weekly_forecasts": jobs.run_weekly_forecasts,
+    "slow_stock_clearance": jobs.run_slow_stock_clearance,
+    "store_allocation": jobs.run_store_allocation,
 }
 
 

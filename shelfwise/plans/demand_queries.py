@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import demand, replenishment
+from shelfwise.functions.expr import lookup
+from shelfwise.functions.policy import ACTION_REASONS
+from shelfwise.operators import baskets, demand, purchasing, replenishment
 from shelfwise.operators.masters import current_products
 from shelfwise.plans.context import Retail
 
@@ -152,3 +154,27 @@ def replenishment_plan_own_lead(spark: SparkSession, root: str) -> DataFrame:
     """The default plan with each SKU's own supplier lead time."""
     r = Retail(spark, root)
     return replenishment.plan_with_own_lead_times(inventory(r), r.products_current)
+
+
+def replenishment_reason(spark: SparkSession, root: str) -> DataFrame:
+    """The reason for the recommended action on every row of the plan."""
+    return default_plan(Retail(spark, root)).select("sku", "risk", "action",
+                                                    lookup("action", ACTION_REASONS).alias("reason"))
+
+
+def delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """How reliably ordered goods arrive, per SKU."""
+    r = Retail(spark, root)
+    return purchasing.delivery_performance(purchasing.order_status(r.feeds.purchase_orders, r.feeds.stock_movements),
+                                           r.products_current)
+
+
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Which products are bought together?"""
+    return baskets.product_affinity(Retail(spark, root).sales("receipt_id", "sku", "units"))
+
+
+def price_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly does demand react to price, per category?"""
+    r = Retail(spark, root)
+    return baskets.price_elasticity(r.sales("sku", "sold_at", "units", "revenue"), r.products_current)

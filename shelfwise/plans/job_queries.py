@@ -78,3 +78,29 @@ def unmapped_stock_records(spark: SparkSession, root: str) -> DataFrame:
     """Stock records whose system, warehouse or status code has no shared code: the review list."""
     return unmapped_records(Retail(spark, root).standardised_records).select(
         "record_id", "system", "sku", "warehouse_code", "status_code", "ts", "units", "received_at")
+
+
+def open_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase orders still to be delivered, with the units outstanding and the days overdue."""
+    return spark.read.parquet(jobs.run_open_orders(spark, root, work_dir(spark, "open_orders"))["open_orders"])
+
+
+def net_purchase_run(spark: SparkSession, root: str) -> DataFrame:
+    """What is left to buy once stock already on order is taken off the plan."""
+    return spark.read.parquet(jobs.run_net_purchases(spark, root, work_dir(spark, "net_purchases"))["purchase_plan"])
+
+
+def weekly_forecast_run(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts for the next 13 weeks by each SKU's best method."""
+    return spark.read.parquet(jobs.run_weekly_forecasts(spark, root, work_dir(spark, "weekly_forecasts"))["forecasts"])
+
+
+def slow_stock_clearance_run(spark: SparkSession, root: str) -> DataFrame:
+    """The best exit route for all slow-moving store stock."""
+    paths = jobs.run_slow_stock_clearance(spark, root, work_dir(spark, "slow_stock"))
+    return spark.read.parquet(paths["best_routes"]).drop("score")
+
+
+def store_allocation_run(spark: SparkSession, root: str) -> DataFrame:
+    """Each distribution centre's stock shared among its stores."""
+    return spark.read.parquet(jobs.run_store_allocation(spark, root, work_dir(spark, "store_allocation")))

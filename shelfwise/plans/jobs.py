@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import clearance, reconciliation, replenishment, stock_feeds
-from shelfwise.operators import assortment
-from shelfwise.operators.masters import current_shelf_space
+from shelfwise.operators import allocation, assortment, demand, purchasing
+from shelfwise.operators.masters import current_shelf_space, store_stock_current
 from shelfwise.operators.sales import SALES_COLUMNS
 from shelfwise.plans.context import Retail
 
@@ -127,7 +127,7 @@ def run_range_review(spark: SparkSession, root: str, out: str, clean_sales: str
 def run_demand_model(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Train the weekly model, write it, its holdout predictions and an error
     report against the moving-average baseline."""
-    from shelfwise.operators import demand, demand_model
+    from shelfwise.operators import demand_model
 
     r = Retail(spark, root)
     feats = r.features
@@ -140,3 +140,52 @@ def run_demand_model(spark: SparkSession, root: str, out: str) -> dict[str, str]
     ma = demand.holdout_forecasts(r.history, ["sku"], methods=("moving_average",))
     write_table(demand_model.holdout_report(pred, ma), f"{out}/holdout_report")
     return {k: f"{out}/{k}" for k in ("model", "predictions", "holdout_report")}
+
+
+def run_open_orders(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Purchase orders still to be delivered, and for review those that never had units."""
+    f = Retail(spark, root).feeds
+    status = purchasing.order_status(f.purchase_orders, f.stock_movements)
+    write_table(purchasing.open_orders(status, f.code_map), f"{out}/open_orders")
+    write_table(purchasing.orders_without_units(status), f"{out}/orders_without_units")
+    return {k: f"{out}/{k}" for k in ("open_orders", "orders_without_units")}
+
+
+def run_net_purchases(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """The replenishment plan, the orders still to come and what is left to buy."""
+    paths = run_replenishment(spark, root, out) | run_open_orders(spark, root, out)
+    plan, coming = (spark.read.parquet(paths[k]) for k in ("replenishment_plan", "open_orders"))
+    write_table(purchasing.net_purchases(plan, coming), f"{out}/purchase_plan")
+    return paths | {"purchase_plan": f"{out}/purchase_plan"}
+
+
+def run_weekly_forecasts(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Each SKU's best method on the holdout, and its forecasts for the next 13 weeks."""
+    write_table(Retail(spark, root).history, f"{out}/history")
+    history = spark.read.parquet(f"{out}/history")
+    write_table(demand.best_methods(demand.forecast_backtest(history)), f"{out}/methods")
+    write_table(demand.weekly_forecasts(history, spark.read.parquet(f"{out}/methods")), f"{out}/forecasts")
+    return {k: f"{out}/{k}" for k in ("history", "methods", "forecasts")}
+
+
+def run_slow_stock_clearance(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """All exit routes of every slow SKU, and the best one with its economics."""
+    r = Retail(spark, root)
+    flags = assortment.sku_review_flags(r.sales("sku", "sold_at", "units", "revenue", "cost"), r.products_current,
+                                        r.feeds.store_stock)
+    write_table(clearance.slow_stock_inputs(flags, r.products_current), f"{out}/inputs")
+    inputs = spark.read.parquet(f"{out}/inputs")
+    write_table(clearance.route_comparison(inputs).withColumnRenamed("request_id", "sku"), f"{out}/routes")
+    write_table(clearance.best_routes(inputs, ["sku", F.col("stock").cast("bigint").alias("stock"), "stock_value"]),
+                f"{out}/best_routes")
+    return {k: f"{out}/{k}" for k in ("inputs", "routes", "best_routes")}
+
+
+def run_store_allocation(spark: SparkSession, root: str, out: str) -> str:
+    """How much of each distribution centre's stock every store gets for the coming week."""
+    r = Retail(spark, root)
+    f = r.feeds
+    write_table(allocation.store_allocation(r.sales("store_code", "sku", "sold_at", "units"), f.stores,
+                                            store_stock_current(f.store_stock), r.aligned_before()),
+                f"{out}/store_allocation")
+    return f"{out}/store_allocation"

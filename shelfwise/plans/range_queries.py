@@ -106,3 +106,22 @@ def cluster_reallocation_impact(spark: SparkSession, root: str) -> DataFrame:
 
 def reallocation_grid(spark: SparkSession, root: str) -> DataFrame:
     return a.reallocation_grid(RangeInputs(spark, root).rollup())
+
+
+def reallocation_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What a space move is worth in each cluster: signed change, its size, the amount and a note."""
+    impact = a.cluster_reallocation_impact(RangeInputs(spark, root).rollup())
+    return impact.select("cluster", "strategy", "measure", F.col("change").alias("change_pct"),
+                         F.abs("change").alias("size_pct"), F.col("difference").alias("amount"), "note")
+
+
+def reallocation_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Every measure for every setting of the two levers, to find one that meets a target."""
+    return a.reallocation_sweep(RangeInputs(spark, root).rollup())
+
+
+def cluster_baselines_by_cluster(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed cluster KPIs against the baselines that the business supplies."""
+    inputs = RangeInputs(spark, root)
+    roll = inputs.rollup()
+    return a.supplied_baseline_impact(roll, a.cluster_kpis(roll), inputs.r.feeds.cluster_baselines)

@@ -34,6 +34,9 @@ SCHEMAS = {
                                ("ts", TS), ("units", L), ("status", S), ("received_at", TS)),
     "stock_movements": _schema(("movement_id", L), ("sku", S), ("warehouse", S), ("ts", TS),
                                ("kind", S), ("units", L), ("ref", S), ("note", S)),
+    "purchase_orders": _schema(("order_id", L), ("version", L), ("updated_at", TS), ("ref", S), ("sku", S),
+                               ("warehouse", S), ("ordered_on", DT), ("due_on", DT), ("units", L), ("state", S)),
+    "cluster_baselines": _schema(("cluster", S), ("measure", S), ("baseline", D), ("valid_from", DT)),
     "code_map": _schema(("system", S), ("field", S), ("source_code", S), ("code", S)),
     "exception_updates": _schema(("exception_id", L), ("seq", L), ("updated_at", TS), ("sku", S),
                                  ("warehouse", S), ("exc_type", S), ("state", S),

@@ -61,6 +61,14 @@ class Feeds:
     def stock_movements(self) -> DataFrame:
         return self.table("stock_movements")
 
+    @cached_property
+    def purchase_orders(self) -> DataFrame:
+        return self.table("purchase_orders")
+
+    @cached_property
+    def cluster_baselines(self) -> DataFrame:
+        return self.table("cluster_baselines")
+
     @cached_property
     def code_map(self) -> DataFrame:
         return self.table("code_map")

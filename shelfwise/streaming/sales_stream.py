@@ -50,6 +50,10 @@ def stream_lines(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_late_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Lines dropped as too late, per sale day."""
-    return (read_stored(spark, f"{sink}/lines", LINES_SCHEMA).where("late")
-            .groupBy(F.to_date("sold_at").alias("sale_day")).agg(F.count(F.lit(1)).alias("late_lines")))
+    """Lines dropped as too late per sale day, what they amount to, and all lines of that day."""
+    late = F.col("late")
+    days = read_stored(spark, f"{sink}/lines", LINES_SCHEMA).groupBy(F.to_date("sold_at").alias("sale_day")).agg(
+        F.count(F.when(late, 1)).alias("late_lines"), F.sum(F.when(late, F.col("units"))).alias("late_units"),
+        F.sum(F.when(late, F.col("revenue"))).cast("decimal(28,2)").alias("late_revenue"),
+        F.count(F.lit(1)).alias("lines"))
+    return days.where("late_lines > 0")

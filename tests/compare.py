@@ -8,7 +8,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["pos_lines", "products", "stores", "shelf_space", "store_stock", "promotions", "stock_snapshots",
-          "stock_movements", "code_map", "exception_updates", "clearance_requests"]
+          "stock_movements", "code_map", "exception_updates", "clearance_requests", "purchase_orders",
+          "cluster_baselines"]
 
 
 def duck(root: str, sql: str):
