@@ -2,7 +2,7 @@
 
     python -m shelfwise.plans.cli <job> --feeds <feeds root> --out <output folder>
 
-Jobs: sales_ingest, replenishment, replenishment_report, reconciliation,
+Jobs: sales_ingest, product_master, replenishment, replenishment_report, reconciliation,
 exception_register, clearance, range_review, demand_model, net_purchases,
 weekly_forecasts, slow_stock_clearance, store_allocation. Each overwrites its own tables under ``--out``, so a rerun after a failure is safe.
 """
@@ -17,6 +17,7 @@ from shelfwise.session import build_session
 
 JOBS = {
     "sales_ingest": jobs.run_sales_ingest,
+    "product_master": jobs.run_product_master,
     "replenishment": jobs.run_replenishment,
     "replenishment_report": jobs.export_replenishment_report,
     "reconciliation": jobs.run_reconciliation,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import masters
+from shelfwise.operators.assortment import METRIC_COLUMNS
 from shelfwise.operators.stock_feeds import unmapped_records
 from shelfwise.plans import jobs, weekly_merge
 from shelfwise.plans.context import Retail
@@ -104,3 +105,26 @@ def slow_stock_clearance_run(spark: SparkSession, root: str) -> DataFrame:
 def store_allocation_run(spark: SparkSession, root: str) -> DataFrame:
     """Each distribution centre's stock shared among its stores."""
     return spark.read.parquet(jobs.run_store_allocation(spark, root, work_dir(spark, "store_allocation")))
+
+
+def product_master_current(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(jobs.run_product_master(spark, root, work_dir(spark, "product_master")))
+
+
+def sku_demand_profile(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(jobs.run_sku_inventory(spark, root, work_dir(spark, "sku_inventory")))
+
+
+def standardise_records(spark: SparkSession, root: str) -> DataFrame:
+    paths = jobs.run_standardisation(spark, root, work_dir(spark, "standardisation"))
+    return spark.read.parquet(paths["standardised_records"])
+
+
+def range_metrics(spark: SparkSession, root: str) -> DataFrame:
+    groups = spark.read.parquet(jobs.run_range_groups(spark, root, work_dir(spark, "range_groups")))
+    return groups.select(*METRIC_COLUMNS)
+
+
+def cluster_rollup(spark: SparkSession, root: str) -> DataFrame:
+    paths = jobs.run_cluster_totals(spark, root, work_dir(spark, "cluster_totals"))
+    return spark.read.parquet(paths["cluster_totals"])

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import clearance, reconciliation, replenishment, stock_feeds
 from shelfwise.operators import allocation, assortment, demand, purchasing
-from shelfwise.operators.masters import current_shelf_space, store_stock_current
+from shelfwise.operators.masters import current_shelf_space, merge_products, store_stock_current
 from shelfwise.operators.sales import SALES_COLUMNS
 from shelfwise.plans.context import Retail
+from shelfwise.sources.schemas import SCHEMAS
+from shelfwise.sources.stored import merge_into
 
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -52,12 +54,24 @@ def read_clean_sales(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*SALES_COLUMNS)
 
 
-def run_replenishment(spark: SparkSession, root: str, out: str, clean_sales: str | None = None) -> dict[str, str]:
-    """SKU inventory, plan at the default controls and KPI summary."""
+def run_product_master(spark: SparkSession, root: str, out: str) -> str:
+    """Merge the feed's product versions into the current product table, the newest winning."""
+    products = Retail(spark, root).feeds.products
+    merge_into(spark, f"{out}/current_products", SCHEMAS["products"], lambda current: merge_products(current, products))
+    return f"{out}/current_products"
+
+
+def run_sku_inventory(spark: SparkSession, root: str, out: str, clean_sales: str | None = None) -> str:
+    """Mean daily demand, demand error and warehouse stock per SKU, the input of the plan."""
     r = Retail(spark, root, clean_sales)
     inv = replenishment.sku_demand_profile(r.sales("sku", "sold_at", "units"), r.products_current, r.aligned_before())
     write_table(inv, f"{out}/sku_inventory")
-    inv = spark.read.parquet(f"{out}/sku_inventory")
+    return f"{out}/sku_inventory"
+
+
+def run_replenishment(spark: SparkSession, root: str, out: str, clean_sales: str | None = None) -> dict[str, str]:
+    """SKU inventory, plan at the default controls and KPI summary."""
+    inv = spark.read.parquet(run_sku_inventory(spark, root, out, clean_sales))
     plan = replenishment.replenishment_plan(inv)
     write_table(plan, f"{out}/replenishment_plan")
     plan = spark.read.parquet(f"{out}/replenishment_plan")
@@ -78,6 +92,14 @@ def export_replenishment_report(spark: SparkSession, root: str, out: str) -> str
     return f"{out}/report"
 
 
+def run_standardisation(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Stock records under the shared codes, and for review those without one."""
+    write_table(Retail(spark, root).standardised_records, f"{out}/standardised_records")
+    records = spark.read.parquet(f"{out}/standardised_records")
+    write_table(stock_feeds.unmapped_records(records), f"{out}/unmapped_records")
+    return {k: f"{out}/{k}" for k in ("standardised_records", "unmapped_records")}
+
+
 def run_reconciliation(spark: SparkSession, root: str, out: str,
                        cutoff: str = stock_feeds.DEFAULT_CUTOFF) -> dict[str, str]:
     """Unmapped-record review, matched positions and the exception table."""
@@ -92,8 +114,11 @@ def run_reconciliation(spark: SparkSession, root: str, out: str,
 
 
 def run_exception_register(spark: SparkSession, root: str, out: str) -> str:
-    r = Retail(spark, root)
-    write_table(reconciliation.exception_register(r.feeds.exception_updates), f"{out}/exception_register")
+    """Merge the feed's updates into the register's state, and write the register from it."""
+    updates = reconciliation.register_state(Retail(spark, root).feeds.exception_updates)
+    merge_into(spark, f"{out}/register_state", updates.schema,
+               lambda state: reconciliation.merge_register_state(state, updates))
+    write_table(reconciliation.register_view(spark.read.parquet(f"{out}/register_state")), f"{out}/exception_register")
     return f"{out}/exception_register"
 
 
@@ -105,18 +130,31 @@ def run_clearance(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     return {"clearance_inputs": f"{out}/clearance_inputs", "best_routes": f"{out}/best_routes"}
 
 
-def run_range_review(spark: SparkSession, root: str, out: str, clean_sales: str | None = None) -> dict[str, str]:
-    """range_groups (metrics), cluster_totals and the actions with proposed shares."""
+def run_range_groups(spark: SparkSession, root: str, out: str, clean_sales: str | None = None) -> str:
+    """Shares, productivity and cover per store cluster and product group."""
     r = Retail(spark, root, clean_sales)
     f = r.feeds
-    sales = r.sales("store_code", "sku", "sold_at", "units", "revenue", "cost")
-    facts = assortment.range_facts(sales, r.products_current, f.stores, current_shelf_space(f.shelf_space),
-                                   f.store_stock)
+    facts = assortment.range_facts(r.sales("store_code", "sku", "sold_at", "units", "revenue", "cost"),
+                                   r.products_current, f.stores, current_shelf_space(f.shelf_space), f.store_stock)
     write_table(assortment.range_metrics(facts), f"{out}/range_groups")
-    metrics = spark.read.parquet(f"{out}/range_groups")
+    return f"{out}/range_groups"
+
+
+def run_cluster_totals(spark: SparkSession, root: str, out: str, clean_sales: str | None = None) -> dict[str, str]:
+    """range_groups, and the totals of each cluster with its flagged SKUs and slow stock."""
+    metrics = spark.read.parquet(run_range_groups(spark, root, out, clean_sales))
+    r = Retail(spark, root, clean_sales)
+    f = r.feeds
+    sales = r.sales("store_code", "sku", "sold_at", "units", "revenue", "cost")
     flags = assortment.sku_review_flags(sales, r.products_current, f.store_stock)
     write_table(assortment.cluster_rollup(metrics, flags, sales, r.products_current, f.stores,
                                           f.store_stock), f"{out}/cluster_totals")
+    return {k: f"{out}/{k}" for k in ("range_groups", "cluster_totals")}
+
+
+def run_range_review(spark: SparkSession, root: str, out: str, clean_sales: str | None = None) -> dict[str, str]:
+    """range_groups (metrics), cluster_totals and the actions with proposed shares."""
+    metrics = spark.read.parquet(run_cluster_totals(spark, root, out, clean_sales)["range_groups"])
     alloc = assortment.space_allocation(assortment.range_actions(metrics))
     write_table(alloc.select("cluster", "strategy", "product_group", "sales_share", "profit_share", "space_share",
                              "cover_weeks", "action", F.col("share").alias("proposed_share"), "proposed", "gap"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,3 +29,17 @@ def replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
     """
     (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
+
+
+def merge_into(spark: SparkSession, path: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the table at ``path`` by ``merge(table)``; before the first merge it is empty.
+
+    The merged table is written whole beside the old one before that is
+    overwritten. If the overwrite fails half-way, the next call restores it
+    first, so ``merge`` must give the same table when its rows come again.
+    """
+    merged = f"{path}_merged"
+    if exists(spark, f"{merged}/_SUCCESS") and not exists(spark, f"{path}/_SUCCESS"):
+        spark.read.schema(schema).parquet(merged).write.mode("overwrite").parquet(path)
+    merge(read_stored(spark, path, schema)).write.mode("overwrite").parquet(merged)
+    spark.read.schema(schema).parquet(merged).write.mode("overwrite").parquet(path)
