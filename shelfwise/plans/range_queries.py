@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import assortment as a
+from shelfwise.operators import store_groups
 from shelfwise.operators.masters import current_shelf_space
 from shelfwise.plans.context import Retail
 
@@ -125,3 +126,17 @@ def cluster_baselines_by_cluster(spark: SparkSession, root: str) -> DataFrame:
     inputs = RangeInputs(spark, root)
     roll = inputs.rollup()
     return a.supplied_baseline_impact(roll, a.cluster_kpis(roll), inputs.r.feeds.cluster_baselines)
+
+
+def space_change_effect(spark: SparkSession, root: str) -> DataFrame:
+    """What did past changes of shelf space do to a product group's sales?"""
+    r = Retail(spark, root)
+    return store_groups.space_change_effect(r.sales("store_code", "sku", "sold_at", "revenue"), r.products_current,
+                                            r.feeds.stores, r.feeds.shelf_space)
+
+
+def store_behaviour_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Stores grouped by what their customers buy instead of by format."""
+    r = Retail(spark, root)
+    return store_groups.store_behaviour_clusters(
+        store_groups.store_profiles(r.sales("store_code", "sku", "sold_at", "revenue"), r.products_current))

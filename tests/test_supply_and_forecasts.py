@@ -2,8 +2,10 @@
 
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from shelfwise.functions.policy import MISSION_RULES
 from shelfwise.plans import demand_queries as dq
 from shelfwise.plans import job_queries as jq
 from shelfwise.plans import range_queries as sq
@@ -95,3 +97,23 @@ def test_supplied_baselines(spark, sf0001):
     assert got["sales"] == (100.0, pytest.approx(10.0)) and got["sales_per_metre"] == (10.0, pytest.approx(10.0))
     assert got["gp"] == (None, None) and got["slow"] == (None, None)
     assert sq.cluster_baselines_by_cluster(spark, sf0001).count() == 4 * sq.cluster_kpis(spark, sf0001).count()
+
+
+def test_stores_lie_nearest_to_their_own_cluster(spark, sf001):
+    from shelfwise.operators.store_groups import store_profiles
+    from shelfwise.plans.context import Retail
+
+    r = Retail(spark, sf001)
+    profiles = {s.store_code: np.array(s.profile) for s in store_profiles(r.sales(), r.products_current).collect()}
+    rows = sq.store_behaviour_clusters(spark, sf001).collect()
+    assert sorted(s.store_code for s in rows) == sorted(profiles) and {s.cluster for s in rows} == {0, 1, 2}
+    means = [np.mean([profiles[s.store_code] for s in rows if s.cluster == c], axis=0) for c in range(3)]
+    for s in rows:
+        distances = [np.linalg.norm(profiles[s.store_code] - m) for m in means]
+        assert s.distance == pytest.approx(distances[s.cluster]) and s.distance <= min(distances) + 1e-6
+    missions = {s.store_code: MISSION_RULES.get(s.store_format) for s in r.feeds.stores.collect()}
+    by_mission = 0.0
+    for m in set(missions.values()):
+        members = np.array([p for s, p in profiles.items() if missions[s] == m])
+        by_mission += ((members - members.mean(axis=0)) ** 2).sum() if len(members) else 0.0
+    assert sum(s.distance ** 2 for s in rows) <= by_mission
