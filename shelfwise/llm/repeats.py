@@ -50,6 +50,8 @@ def cut_phrases(data: np.ndarray, length: int) -> Phrases:
     start = np.flatnonzero(np.concatenate([[True], trigger[1:] != trigger[:-1]])) if len(trigger) else np.zeros(0, int)
     end = np.append(start[1:], len(trigger)).astype(np.int64)[:len(start)]
     inner = np.logical_or.reduceat(least & _ONE != 0, start) if len(start) else np.zeros(0, bool)
+    # One place is in at most ``span`` windows, so a longer phrase has its trigger at several, even if no window holds two.
+    inner |= end - start > span
     return Phrases(slices, start, end, trigger[start], slices.of(start, end + length - 1), inner)
 
 

@@ -33,6 +33,8 @@ def test_equals_brute_force(spark, length):
         a, b = sorted(rng.sample(range(len(passage)), 2))
         texts.append(prose(rng.randint(0, 40)) + passage[a:b] + prose(rng.randint(0, 40)))
     texts += texts[10:20] + [texts[11][:-1] + "!", passage, passage + passage]
+    for period in (128, 16):  # as many bytes as a window has trigger places, for either length
+        texts += ["".join(rng.choices("fghijklm", k=period)) * 5, prose(9) + "".join(rng.choices("nopqrstu", k=period)) * 3]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, key string").repartition(4)
     index = index_repeats(docs, length=length)
     got = {r.doc_id: r.r for r in docs.select("doc_id", index.remove(F.col("text")).alias("r")).collect()}
