@@ -1,8 +1,8 @@
-"""An interpolated, modified Kneser-Ney bigram model of a corpus, and texts scored by it."""
+"""An interpolated, modified Kneser-Ney model of a corpus, and texts scored by it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import cut, id_and_text
+from shelfwise.llm.common import id_and_text
 from shelfwise.llm.hash_tables import FILE_ROWS, HashTable
 from shelfwise.llm.hashing import Slices, mix
 from shelfwise.llm.shared_files import save_array
@@ -21,10 +21,10 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(9, 14)]] = True
 #: Hashes of the end of a text, which is a token, and of the beginning, which only precedes one.
 END, BEGIN = (mix(np.array([n], np.uint64)) for n in (1, 2))
-_HALF = np.uint64(32)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Tokens counted together in a task, and tokens scored together.
-TALLY, SCORED = 4_000_000, 400_000
-_TALLIES = "kind string, part int, keys binary, counts binary, facts array<bigint>"
+TALLY, SCORED = 2_000_000, 400_000
+_TALLIES = "kind string, part int, keys binary, sums binary"
 
 
 def tokens(text: str) -> np.ndarray:
@@ -34,10 +34,35 @@ def tokens(text: str) -> np.ndarray:
     return np.concatenate([Slices(data).of(edges[::2], edges[1::2]), END])
 
 
-def pairs(words: np.ndarray) -> np.ndarray:
-    """Each token with the one before it: 32 bits of the hash of either, the earlier one on top."""
-    before = np.concatenate([BEGIN, words[:-1]])
-    return before >> _HALF << _HALF | words >> _HALF
+@dataclass(frozen=True)
+class Grams:
+    """Every token of some texts with up to ``order`` - 1 tokens before it, as 64-bit hashes.
+
+    ``keys[k]`` has the hash of the k tokens that end at each place and ``before[k]``
+    that of all but the last. The beginning of a text counts as a token here, and
+    nothing stands before it, so the first tokens of a text lack the longer ones.
+    """
+
+    place: np.ndarray  # where each token stands in its text
+    keys: dict[int, np.ndarray]
+    before: dict[int, np.ndarray]
+
+    @classmethod
+    def of(cls, texts: list[np.ndarray], order: int) -> Grams:
+        words = np.concatenate(texts)
+        sizes = np.array([len(t) for t in texts])
+        place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        keys, before = {1: words}, {}
+        for k in range(2, order + 1):
+            before[k] = np.concatenate([BEGIN, keys[k - 1][:-1]])
+            if k == 2:
+                before[k][place == 0] = BEGIN[0]
+            keys[k] = mix(before[k] * _ODD + words)
+        return cls(place, keys, before)
+
+    def whole(self, k: int) -> np.ndarray:
+        """Where ``k`` tokens end that all belong to one text."""
+        return self.place >= k - 2
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -50,26 +75,27 @@ def _unpack(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
 
 
-def _added_up(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order and the sum of each one's counts."""
+def _added_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and the sums of each one's values, which are rows of an array."""
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    counts = np.ones(len(keys), np.int64) if counts is None else counts[order]
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+    return keys[first], np.stack([np.add.reduceat(v[order], first) if len(first) else v for v in values])
 
 
-def _tallies(kind: str, keys: np.ndarray, counts: np.ndarray, bits: int) -> Iterator[tuple]:
+def _tallies(kind: str, keys: np.ndarray, sums: np.ndarray, bits: int) -> Iterator[tuple]:
     """Rows of ``_TALLIES``, one for each part of the key space."""
     part = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
     edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
     for a, b in zip(edges, edges[1:], strict=False):
-        yield kind, int(part[a]), _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(counts[a:b]), None
+        yield kind, int(part[a]), _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(sums[:, a:b].reshape(-1))
 
 
 def _merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    return _added_up(np.concatenate([np.cumsum(_unpack(k, "uint64"), dtype=np.uint64) for k in rows["keys"]]),
-                     np.concatenate([_unpack(c, "int64") for c in rows["counts"]]))
+    keys = [np.cumsum(_unpack(k, "uint64"), dtype=np.uint64) for k in rows["keys"]]
+    sums = [_unpack(s, "float64").reshape(-1, len(k)) for k, s in zip(keys, rows["sums"], strict=True)]
+    keys, sums = _added_up(np.concatenate(keys), np.concatenate(sums, axis=1))
+    return keys, np.rint(sums).astype(np.int64)
 
 
 def _count_of_counts(counts: np.ndarray) -> list[int]:
@@ -85,42 +111,71 @@ def _discounts(facts: np.ndarray) -> np.ndarray:
     return np.array([0.0, *(np.clip(f, 0.1, 0.95 * c) for c, f in zip((1, 2, 3), fall, strict=True))])
 
 
+#: Counts from here on have a table of their own, so that the many small ones take a byte each.
+MANY = 255
+_COLUMNS = {"count": {"n": "uint8"}, "many": {"n": "int64"}, "lead": {"n": "int64"},
+            "context": {"once": "int32", "twice": "int32", "more": "int32", "total": "int64"}}
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Counts in mapped tables, with the few numbers that hold for the whole corpus."""
+    """Counts in mapped tables, with the few numbers that hold for the whole corpus.
+
+    Tables are named by what they hold and for how many tokens in a row:
+    count-k and many-k, how often they occur; lead-k, how many different tokens precede them
+    (how often they occur, if they begin a text); context-k, by all but the last of
+    them: last tokens that count once, twice, more often, and the sum of their counts.
+    Of leads and contexts only sums above 1 are stored, since what occurs has 1 at least.
+    """
 
-    words: HashTable      # how often a word occurs
-    pairs: HashTable      # how often a word follows another
-    contexts: HashTable   # per word: followers counted once, twice, more often, and all
-    follows: HashTable    # how many different words precede a word
+    order: int
+    folder: str
+    bits: int
     totals: dict[str, list[int]]
 
+    def _find(self, kind: str, k: int, keys: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        return HashTable(f"{self.folder}/{kind}-{k}", self.bits, _COLUMNS[kind]).find(keys)
+
+    def counts(self, grams: Grams, k: int) -> np.ndarray:
+        counts = self._find("count", k, grams.keys[k])[1]["n"].astype(np.int64)
+        many = np.flatnonzero(counts == MANY)
+        counts[many] = self._find("many", k, grams.keys[k][many])[1]["n"]
+        return counts
+
+    def weights(self, grams: Grams, k: int, counts: np.ndarray) -> np.ndarray:
+        """What the estimate counts: occurrences of the longest, different tokens before all others."""
+        if k == self.order:
+            return counts
+        return np.maximum(self._find("lead", k, grams.keys[k])[1]["n"], counts > 0)
+
     def score(self, texts: list[str]) -> pd.DataFrame:
         """n_tokens, n_known, base_score and score of each text."""
         rows = [tokens(t) for t in texts]
         sizes = np.array([len(r) for r in rows])
         starts = np.cumsum(sizes) - sizes
-        word, pair = np.concatenate(rows), np.concatenate([pairs(r) for r in rows])
-        totals, number = self.totals, self.totals["word"][0]
-        found, values = self.words.find(word)
-        count = values["n"].astype(float)
-        base = np.log10(count + 1) - np.log10(totals["word"][1] + number + 1)
+        grams, totals = Grams.of(rows, self.order), self.totals
+        number, n_words = totals["count-1"][:2]
+        counts = self.counts(grams, 1)
+        found = counts > 0
+        base = np.log10(counts + 1.0) - np.log10(n_words + number + 1)
 
         # A word in a new context is as likely as it is to follow new words at all;
         # what discounts free there goes evenly to all words, unknown ones too.
-        off = _discounts(np.array(totals["follow"]))
-        kinds, all_pairs = totals["follow"][0], max(totals["follow"][1], 1)
-        once, twice = totals["follow"][2:4]
+        kinds, every, once, twice = totals["lead-1"][:4]
+        off = _discounts(np.array(totals["lead-1"]))
         freed = off[1] * once + off[2] * twice + off[3] * (kinds - once - twice)
-        lead = self.follows.find(word >> _HALF << _HALF)[1]["n"].astype(np.int64)
-        chance = (lead - off[np.minimum(lead, 3)]) / all_pairs + (freed / all_pairs if kinds else 1) / (number + 1)
-
-        off = _discounts(np.array(totals["pair"]))
-        seen = self.pairs.find(pair)[1]["n"].astype(np.int64)
-        known, context = self.contexts.find(pair >> _HALF << _HALF)
-        total = np.maximum(context["total"], 1)
-        freed = (off[1] * context["once"] + off[2] * context["twice"] + off[3] * context["more"]) / total
-        chance = np.where(known, (seen - off[np.minimum(seen, 3)]) / total + freed * chance, chance)
+        lead, every = self.weights(grams, 1, counts), max(every, 1)
+        chance = (lead - off[np.minimum(lead, 3)]) / every + (freed / every if kinds else 1) / (number + 1)
+
+        for k in range(2, self.order + 1):
+            stored, context = self._find("context", k, grams.before[k])
+            known = grams.whole(k) & (stored | np.concatenate([[False], counts[:-1] > 0]) & (grams.place > 0))
+            counts = self.counts(grams, k)
+            seen = self.weights(grams, k, counts)
+            off = _discounts(np.array(totals[f"{'count' if k == self.order else 'lead'}-{k}"]))
+            total = np.maximum(context["total"], 1)
+            freed = np.where(stored, off[1] * context["once"] + off[2] * context["twice"] + off[3] * context["more"], off[1])
+            chance = np.where(known, (seen - off[np.minimum(seen, 3)] + freed * chance) / total, chance)
         return pd.DataFrame({
             "n_tokens": sizes, "n_known": np.add.reduceat(found.astype(np.int64), starts),
             "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(np.log10(chance), starts)})
@@ -138,67 +193,86 @@ class LanguageModel:
         return scored(F.coalesce(text, F.lit("")))
 
 
-def fit(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> LanguageModel:
-    """Count the words and word pairs of all texts and save them as sorted hash arrays.
+def fit(docs: DataFrame, *, order: int = 3, id_col: str = "doc_id", text_col: str = "text") -> LanguageModel:
+    """Count all runs of up to ``order`` tokens, at least 2, and save them as sorted hash arrays.
+
+    The texts are read three times: for how often each run occurs, for how many
+    tokens precede it, and for what follows each context. In the later readings
+    every occurrence of a run that occurs n times adds 1/n, so each run adds one.
 
-    Tasks add up their counts before anything moves and send each part of the
+    Tasks add up their sums before anything moves and send each part of the
     hash space as one packed row; whoever merges a part saves its arrays to the
-    shared folder, from where workers map them. A part holds distinct words or
-    pairs only, so one that fills a third of the corpus weighs as much as any
-    other. No texts give a model to which every word is equally unlikely.
+    shared folder, from where workers map them. Runs are parted by the hash of
+    all their tokens, so the followers of a frequent word are spread over all parts.
+    No texts give a model to which every word is equally unlikely.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     texts = id_and_text(docs, id_col, text_col).select("text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(0, min(20, int(np.ceil(np.log2(max(1, size) / 12 / FILE_ROWS)))))  # about one new pair in 12 bytes
-    folder = work_dir(docs.sparkSession, "language_model")
-    tables = {"word": {"n": "int64"}, "pair": {"n": "int32"}, "follow": {"n": "int64"},
-              "context": {"once": "int32", "twice": "int32", "more": "int32", "total": "int64"}}
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush() -> pa.RecordBatch:
-            rows = [r for kind, of in (("word", lambda w: w), ("pair", pairs))
-                    for r in _tallies(kind, *_added_up(np.concatenate([of(w) for w in waiting])), bits)]
-            return pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
-
-        schema = pa.schema([("kind", pa.string()), ("part", pa.int32()), ("keys", pa.binary()),
-                            ("counts", pa.binary()), ("facts", pa.list_(pa.int64()))])
-        waiting, n = [], 0
-        for batch in batches:
-            for text in batch["text"]:
-                waiting.append(tokens(text.as_py()))
-                n += len(waiting[-1])
-                if n > TALLY:
-                    yield flush()
-                    waiting, n = [], 0
-        if waiting:
-            yield flush()
-
-    def save(kind: str, part: int, keys: np.ndarray, **values: np.ndarray) -> None:
-        for name, column in values.items():
-            save_array(f"{folder}/{kind}", f"{part}-{name}", column.astype(tables[kind][name]))
-        save_array(f"{folder}/{kind}", f"{part}-key", keys)
+    bits = max(0, min(20, int(np.ceil(np.log2(max(1, size) / 6 / FILE_ROWS)))))  # about one new run in 6 bytes
+    model = LanguageModel(order, work_dir(docs.sparkSession, "language_model"), bits, {})
+
+    def occurrences(grams: Grams) -> Iterator[tuple]:
+        for k in range(1, order + 1):
+            keys = grams.keys[k][grams.whole(k)]
+            yield f"count-{k}", keys, np.ones((1, len(keys)))
+
+    def leads(grams: Grams) -> Iterator[tuple]:
+        for k in range(1, order):
+            share = np.where(grams.whole(k + 1), 1 / np.maximum(model.counts(grams, k + 1), 1), 1)
+            yield f"lead-{k}", grams.keys[k][grams.whole(k)], share[None, grams.whole(k)]
+
+    def contexts(grams: Grams) -> Iterator[tuple]:
+        for k in range(2, order + 1):
+            counts, whole = model.counts(grams, k), grams.whole(k)
+            n = model.weights(grams, k, counts)[whole]
+            yield f"context-{k}", grams.before[k][whole], np.stack([n == 1, n == 2, n > 2, n]) / counts[whole]
+
+    def save(kind: str, k: str, part: int, keys: np.ndarray, sums: np.ndarray) -> None:
+        for (column, dtype), values in zip(_COLUMNS[kind].items(), sums, strict=True):
+            save_array(f"{model.folder}/{kind}-{k}", f"{part}-{column}", values.astype(dtype))
+        save_array(f"{model.folder}/{kind}-{k}", f"{part}-key", keys)
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        kind, part = rows["kind"].iloc[0], int(rows["part"].iloc[0])
-        keys, counts = _merged(rows)
-        save(kind, part, keys, n=counts)
-        result = [(kind, part, None, None, _count_of_counts(counts))]
-        if kind == "pair":
-            before = keys >> _HALF << _HALF
-            first = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
-            add = lambda x: np.add.reduceat(x.astype(np.int64), first)
-            save("context", part, before[first], once=add(counts == 1), twice=add(counts == 2), more=add(counts > 2),
-                 total=add(counts))
-            result += _tallies("follow", *_added_up(keys << _HALF), bits)
-        return pd.DataFrame(result, columns=["kind", "part", "keys", "counts", "facts"])
-
-    merged = cut(texts.mapInArrow(tally, _TALLIES).groupBy("kind", "part").applyInPandas(merge, _TALLIES))
-    last = merged.where("kind = 'follow'").groupBy("kind", "part").applyInPandas(merge, _TALLIES).select("kind", "facts")
-    facts = merged.where("facts IS NOT NULL").select("kind", "facts").unionByName(last)
-    sums = (facts.select("kind", F.posexplode("facts").alias("place", "n")).groupBy("kind", "place")
-            .agg(F.sum("n").alias("n")).collect())
-    totals = {kind: [0] * 6 for kind in ("word", "pair", "follow")}
-    for r in sums:
-        totals[r.kind][r.place] = r.n
-    table = {kind: HashTable(f"{folder}/{kind}", bits, values) for kind, values in tables.items()}
-    return LanguageModel(table["word"], table["pair"], table["context"], table["follow"], totals)
+        name, part = rows["kind"].iloc[0], int(rows["part"].iloc[0])
+        kind, k = name.split("-")
+        keys, sums = _merged(rows)
+        facts = _count_of_counts(sums[-1])
+        if kind == "count":
+            many = sums[0] >= MANY
+            save("many", k, part, keys[many], sums[:, many])
+            sums = np.minimum(sums, MANY)
+        else:
+            stored = (sums[-1] > 1) | (keys == BEGIN[0])
+            keys, sums = keys[stored], sums[:, stored]
+        save(kind, k, part, keys, sums)
+        return pd.DataFrame({"kind": [name], "facts": [facts]})
+
+    for step in (occurrences, leads, contexts):
+        def tally(batches: Iterator[pa.RecordBatch], step: Callable = step) -> Iterator[pa.RecordBatch]:
+            def flush() -> Iterator[pa.RecordBatch]:
+                for kind, keys, values in step(Grams.of(waiting, order)):
+                    rows = list(_tallies(kind, *_added_up(keys, values), bits))
+                    yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
+
+            schema = pa.schema([("kind", pa.string()), ("part", pa.int32()), ("keys", pa.binary()), ("sums", pa.binary())])
+            waiting, n = [], 0
+            for batch in batches:
+                for text in batch["text"]:
+                    waiting.append(tokens(text.as_py()))
+                    n += len(waiting[-1])
+                    if n > TALLY:
+                        yield from flush()
+                        waiting, n = [], 0
+            if waiting:
+                yield from flush()
+
+        merged = (texts.mapInArrow(tally, _TALLIES).groupBy("kind", "part")
+                  .applyInPandas(merge, "kind string, facts array<bigint>"))
+        for r in (merged.select("kind", F.posexplode("facts").alias("place", "n")).groupBy("kind", "place")
+                  .agg(F.sum("n").alias("n")).collect()):
+            model.totals.setdefault(r.kind, [0] * 6)[r.place] = r.n
+    for kind in ("count-1", *(f"lead-{k}" for k in range(1, order)), f"count-{order}"):
+        model.totals.setdefault(kind, [0] * 6)
+    return model

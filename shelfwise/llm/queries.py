@@ -115,4 +115,4 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     model = language_model.fit(docs.where(fold != MODEL_HELD_OUT))
     scored = docs.select("doc_id", (fold == MODEL_HELD_OUT).alias("held_out"), model.score_column(F.col("text")).alias("s"))
     return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known",
-                         F.lit(model.totals["word"][1]).cast("bigint").alias("train_tokens"), "s.base_score", "s.score")
+                         F.lit(model.totals["count-1"][1]).cast("bigint").alias("train_tokens"), "s.base_score", "s.score")
