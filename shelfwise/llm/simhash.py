@@ -79,6 +79,13 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
             .select(F.col("fp").alias("a"), F.col("anchor").alias("b")).distinct())
 
 
+def _rooted(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """(fp, first, root) of each distinct fingerprint: an aggregate of its rows, and what all linked ones share."""
+    roots = connected_components(close_fingerprints(prints, max_bits), "a", "b")
+    return (prints.groupBy("fp").agg(first.alias("first")).join(roots.withColumnRenamed("node", "fp"), "fp", "left")
+            .select("fp", "first", F.coalesce("component", "fp").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
                     shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id), one row per row of ``docs``.
@@ -94,11 +101,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     of the corpus costs one row here.
     """
     prints = cut(id_and_text(docs, id_col, text_col).select("id", fingerprint(F.col("text"), shingle).alias("fp")))
-    roots = connected_components(close_fingerprints(prints, max_bits), "a", "b")
-    first = prints.groupBy("fp").agg(F.min("id").alias("first_id"))
-    rooted = (first.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
-              .select("fp", "first_id", F.coalesce("component", "fp").alias("root")))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rooted = _rooted(prints, F.min("id"), max_bits)
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = rooted.join(smallest, "root").select("fp", "component_id")
     return prints.join(groups, "fp").select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
@@ -108,16 +112,18 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
              max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    Repeated ids keep one row. A document without an id stays only where its
+    Unlike texts with the same id each stand for their own group. A document without an id stays only where its
     group has no member with one.
     """
-    key = free_name(docs, "key")
+    key, digest, rank = (free_name(docs, name) for name in ("key", "digest", "rank"))
     # Stands in for a missing id; above all ids in use, and equal for equal texts only.
     stand_in = F.shiftrightunsigned(F.xxhash64(text_col), 2).bitwiseOR(F.lit(1 << 62))
-    keyed = docs.withColumn(key, F.coalesce(F.col(id_col).cast("bigint"), stand_in))
-    first = (near_duplicates(keyed, key, text_col, shingle=shingle, max_bits=max_bits)
-             .where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct())
-    rank = free_name(docs, "rank")
-    return (keyed.join(first, key, "left_semi")
-            .withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(text_col)))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    keyed = (docs.withColumn(key, F.coalesce(F.col(id_col).cast("bigint"), stand_in))
+             .withColumn(digest, F.xxhash64(text)))
+    prints = cut(keyed.select(F.col(key).alias("id"), F.col(digest).alias("digest"), fingerprint(text, shingle).alias("fp")))
+    first = (_rooted(prints, F.min(F.struct("id", "digest")), max_bits).groupBy("root").agg(F.min("first").alias("first"))
+             .select(F.col("first.id").alias(key), F.col("first.digest").alias(digest)))
+    return (keyed.join(first, [key, digest], "left_semi")
+            .withColumn(rank, F.row_number().over(Window.partitionBy(key, digest).orderBy(text_col)))
             .where(F.col(rank) == 1).select(*docs.columns))

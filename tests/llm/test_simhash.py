@@ -3,7 +3,7 @@ import random
 import xxhash
 from pyspark.sql import functions as F
 
-from shelfwise.llm.simhash import close_fingerprints, near_duplicates
+from shelfwise.llm.simhash import close_fingerprints, keep_one, near_duplicates
 from shelfwise.llm.components import connected_components
 
 
@@ -55,6 +55,13 @@ def test_rows_without_id_and_empty_table(spark):
     assert near_duplicates(df.where("false")).count() == 0
 
 
+def test_keeps_one_of_each_group_if_ids_clash(spark):
+    a, b, c = "sun moon river stone leaf", "other words stand in this text", "a third text without any id"
+    rows = [(1, a, 0), (1, b, 0), (2, b, 0), (3, a, 0), (1, b, 0), (None, a, 0), (None, c, 0), (None, c, 0)]
+    kept = keep_one(spark.createDataFrame(rows, "doc_id long, text string, digest int")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, b, 0), (1, a, 0), (None, c, 0)]
+
+
 def test_links_connect_every_pair_within_the_distance(spark):
     rng = random.Random(5)
     base = [rng.getrandbits(64) for _ in range(4)]
