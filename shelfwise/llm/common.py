@@ -58,3 +58,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, max_rows
     n = max(1, marked.count())
     drawn = marked.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < int(min(1, max_rows / n) * (1 << 40)))
     return id_and_text(docs, id_col, text_col).join(F.broadcast(drawn.limit(2 * max_rows)), "id")
+
+
+def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str, *, hot: int = 1000) -> DataFrame:
+    """``rows`` with the columns of ``table``, which has each key once and in ``count`` how many rows have it.
+
+    Keys of more than one row in ``hot`` are fewer than ``hot``, whatever the
+    input. They are broadcast, so that their rows stay where they are; only the others
+    are brought together by key. ``rows`` are computed twice.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    is_hot = F.col(count) * hot > total
+    common = F.broadcast(table.where(is_hot))
+    return rows.join(common, key).unionByName(
+        rows.join(F.broadcast(table.where(is_hot).select(key)), key, "left_anti").join(table.where(~is_hot), key))

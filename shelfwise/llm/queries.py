@@ -17,11 +17,13 @@ from shelfwise.llm import (
     language_model,
     packing,
     quality,
+    quality_rules,
     repeats,
     simhash,
     token_counts,
     toxicity,
     vector_search,
+    whitening,
 )
 from shelfwise.llm.bpe import Codec
 from shelfwise.llm.common import crc_fold, read_corpus
@@ -116,3 +118,14 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = docs.select("doc_id", (fold == MODEL_HELD_OUT).alias("held_out"), model.score_column(F.col("text")).alias("s"))
     return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known",
                          F.lit(model.totals["count-1"][1]).cast("bigint").alias("train_tokens"), "s.base_score", "s.score")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Where does each embedding lie on the 32 directions in which embeddings vary most?"""
+    return whitening.whiten(read_corpus(spark, root, "embeddings"))
+
+
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents pass the quality rules, and on what counts?"""
+    docs = read_corpus(spark, root, "documents")
+    return quality_rules.judge_documents(docs, quality_rules.fit(docs, training_labels(spark, root), "quality"))
