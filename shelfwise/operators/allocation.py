@@ -41,3 +41,34 @@ def store_allocation(valid: DataFrame, stores: DataFrame, store_stock: DataFrame
     allocated = F.col("_share") + (F.col("_turn") <= F.col("_left")).cast("bigint")
     return rows.select("store_code", "sku", "dc", "need", "available", allocated.alias("allocated"),
                        (F.col("need") - allocated).alias("unmet"))
+
+
+def stock_transfers(plan: DataFrame) -> DataFrame:
+    """Surplus stock of distribution centres sent to those that need it, before anything is bought.
+
+    ``plan`` is the replenishment plan per SKU and centre. A centre can spare what its
+    forecast and safety stock leave. Per SKU all spare units stand in one line, the
+    greatest surplus first, and all needed units in another; units at the same place meet. So
+    centres are matched where their stretches of the two lines overlap. A SKU has few centres.
+    """
+    def line(amount, side):
+        order = Window.partitionBy("sku").orderBy(F.desc("amount"), "dc")
+        rows = plan.select("sku", "dc", amount.alias("amount")).where("amount > 0")
+        return rows.select("sku", F.col("dc").alias(f"{side}_dc"), F.col("amount").alias(f"{side}_amount"),
+                           F.sum("amount").over(order).alias(f"{side}_end"))
+
+    spare = line(F.col("stock") - F.col("forecast") - F.col("safety"), "from")
+    needs = line(F.col("order_qty"), "to")
+    first = F.greatest(F.col("from_end") - F.col("from_amount"), F.col("to_end") - F.col("to_amount"))
+    moved = spare.join(needs, "sku").withColumn("units", F.least("from_end", "to_end") - first).where("units > 0")
+    received = F.sum("units").over(Window.partitionBy("sku", "to_dc"))
+    return moved.select("sku", "from_dc", "to_dc", F.col("units").cast("bigint").alias("units"),
+                        F.col("to_amount").cast("bigint").alias("need"), (F.col("to_amount") - received).cast("bigint").alias("to_buy"))
+
+
+def purchases_after_transfers(plan: DataFrame, transfers: DataFrame) -> DataFrame:
+    """(sku, dc, order_qty, transferred, to_buy) of every SKU and centre of the plan."""
+    received = transfers.groupBy("sku", F.col("to_dc").alias("dc")).agg(F.sum("units").alias("transferred"))
+    moved = F.coalesce("transferred", F.lit(0)).cast("bigint")
+    return plan.join(received, ["sku", "dc"], "left").select(
+        "sku", "dc", "order_qty", moved.alias("transferred"), (F.col("order_qty") - moved).alias("to_buy"))

@@ -383,8 +383,9 @@ def transfer_matching(movements: DataFrame, code_map: DataFrame, as_of: str = "2
 
 
 def stock_waterfall(movements: DataFrame, code_map: DataFrame, start: str = "2025-10-01",
-                    end: str = "2026-01-01") -> DataFrame:
-    """Opening count + receipts - sales + transfers + adjustments against the closing count."""
+                    end: str = "2026-01-01", with_times: bool = False) -> DataFrame:
+    """Opening count + receipts - sales + transfers + adjustments against the closing count.
+    ``with_times`` adds when the two counts were taken, opened_at and closed_at."""
     m = (standard_movements(movements, code_map, keep_unmapped=False)
          .withColumn("units", F.coalesce("units", F.lit(0))))
     s, e = ts_ntz(start), ts_ntz(end)
@@ -405,7 +406,9 @@ def stock_waterfall(movements: DataFrame, code_map: DataFrame, start: str = "202
     z = F.lit(0).cast("bigint")
     j = j.select("sku", "warehouse", F.col("_o.units").cast("bigint").alias("opening"),
                  *[F.coalesce(c, z).alias(c) for c in ("receipts", "sales", "movements", "adjustments")],
-                 F.col("_a.units").cast("bigint").alias("actual"))
+                 F.col("_a.units").cast("bigint").alias("actual"),
+                 *([F.col("_o.ts").alias("opened_at"), F.col("_a.ts").alias("closed_at")] if with_times else []))
     calc = F.col("opening") + F.col("receipts") - F.col("sales") + F.col("movements") + F.col("adjustments")
     return j.select("sku", "warehouse", "opening", "receipts", "sales", "movements", "adjustments",
-                    calc.alias("calculated"), "actual", (calc - F.col("actual")).alias("unexplained"))
+                    calc.alias("calculated"), "actual", (calc - F.col("actual")).alias("unexplained"),
+                    *(["opened_at", "closed_at"] if with_times else []))

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.expr import date_lit
+from shelfwise.functions.expr import date_lit, std_code, week_start
 from shelfwise.functions.policy import PRODUCT_GROUPS
 from shelfwise.operators.assortment import store_clusters, year_lines
 from shelfwise.operators.common import checkpointed
@@ -90,3 +90,33 @@ def store_behaviour_clusters(profiles: DataFrame, k: int = 3, starts: int = 5) -
     means = grouped.groupBy("cluster").agg(F.array(*[F.avg(F.col("profile")[i]) for i in range(size)]).alias("mean"))
     squares = [F.pow(F.col("profile")[i] - F.col("mean")[i], 2) for i in range(size)]
     return grouped.join(means, "cluster").select("store_code", "cluster", F.sqrt(sum(squares)).alias("distance"))
+
+
+def pilot_controls(valid: DataFrame, stores: DataFrame, first_week: str = "2024-12-30", weeks: int = 52,
+                   open_on: str = "2026-01-01") -> DataFrame:
+    """For every trading store the store of its format whose weekly revenue differs least from its own.
+
+    ``difference_pct`` is the sum of the weekly differences in percent of the store's
+    revenue. The store master is a fixed, small table, so comparing the stores of a format with each other is cheap
+    whatever the number of till lines; those are summed up by store and week before.
+    """
+    first = date_lit(first_week)
+    week = (F.datediff(week_start("sold_at"), first) / 7).cast("int")
+    trading = stores.where(F.col("closed_on").isNull() | (F.col("closed_on") > date_lit(open_on)))
+    sales = (valid.withColumn("week", week).where((week_start("sold_at") >= first) & (F.col("week") < weeks))
+             .groupBy("store_code", "week").agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue")))
+    zero = F.lit(0).cast("decimal(28,2)")
+    series = sales.groupBy("store_code").agg(
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.map_from_entries(F.collect_list(F.struct("week", "revenue"))).alias("by_week"))
+    series = (series.where("revenue > 0").join(trading.select(std_code("store_code").alias("store_code"), "store_format"), "store_code")
+              .withColumn("weekly", F.transform(F.sequence(F.lit(0), F.lit(weeks - 1)),
+                                                lambda w: F.coalesce(F.try_element_at("by_week", w), zero))))
+    series = checkpointed(series.select("store_code", "store_format", "revenue", "weekly"))
+    other = series.select("store_format", F.col("store_code").alias("control_code"), F.col("weekly").alias("other"))
+    apart = F.aggregate(F.zip_with("weekly", "other", lambda a, b: F.abs(a - b).cast("decimal(28,2)")), zero,
+                        lambda total, d: (total + d).cast("decimal(28,2)"))
+    pairs = (series.join(other, "store_format").where(F.col("store_code") != F.col("control_code"))
+             .withColumn("difference_pct", F.lit(100.0) * apart.cast("double") / F.col("revenue").cast("double")))
+    best = pairs.groupBy("store_code").agg(F.min(F.struct("difference_pct", "control_code")).alias("b"))
+    return series.join(best, "store_code", "left").select("store_code", "store_format", "revenue", "b.control_code",
+                                                          "b.difference_pct")
