@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -60,6 +60,7 @@ class ByteBpe:
     ranks: dict[tuple[int, int], int]  # pair of ids -> its place among the merges
     merged: list[int]  # place -> id of the merged token
     byte_ids: list[int]
+    last_ids: list[int]  # the same for the last byte of a unit, which some vocabularies mark
     pieces: list[bytes]  # what each id stands for
     added: dict[str, int]
     lexicon: Lexicon | None = None
@@ -74,7 +75,7 @@ class ByteBpe:
 
         Pairs wait in a heap, so a unit of any length takes little more than linear time.
         """
-        ids = [self.byte_ids[b] for b in unit]
+        ids = [self.byte_ids[b] for b in unit[:-1]] + [self.last_ids[b] for b in unit[-1:]]
         rank = self.ranks.get
         heap = [(r, i, p) for i, p in enumerate(zip(ids, ids[1:], strict=False)) if (r := rank(p)) is not None]
         heapify(heap)
@@ -99,7 +100,9 @@ class ByteBpe:
         round applies every unit's next merge."""
         never = len(self.merged)
         lengths = np.fromiter(map(len, units), np.int64, len(units))
-        ids = np.array(self.byte_ids, np.int64)[np.frombuffer(b"".join(units), np.uint8)]
+        data = np.frombuffer(b"".join(units), np.uint8)
+        ids, last = np.array(self.byte_ids, np.int64)[data], np.cumsum(lengths)[lengths > 0] - 1
+        ids[last] = np.array(self.last_ids, np.int64)[data[last]]
         owner = np.repeat(np.arange(len(units)), lengths)
         merged = np.array(self.merged, np.int64)
 
@@ -181,14 +184,18 @@ class ByteBpe:
     def learn(self, words: list[str]) -> None:
         """Remember the ids of new words."""
         units_of = [[u.encode("utf-8", "surrogatepass") for u in UNITS.findall(spelled(w))] for w in words]
-        short = list({u for units in units_of for u in units if len(u) <= LONG_UNIT})
-        ids: dict[bytes, bytes] = {}
+        ids = self.unit_ids({u for units in units_of for u in units})
+        for word, units in zip(words, units_of, strict=True):
+            self.known[word] = b"".join(map(ids.__getitem__, units))
+
+    def unit_ids(self, units: Iterable[bytes]) -> dict[bytes, bytes]:
+        """The ids of each unit, as little-endian 32-bit numbers."""
+        short = [u for u in units if len(u) <= LONG_UNIT]
+        ids = {u: np.array(self.merge(u), "<i4").tobytes() for u in units if len(u) > LONG_UNIT}
         for at in range(0, len(short), MERGED):
             some = short[at:at + MERGED]
             ids.update(zip(some, self.merge_many(some), strict=True))
-        for word, units in zip(words, units_of, strict=True):
-            self.known[word] = b"".join([ids[u] if u in ids else np.array(self.merge(u), "<i4").tobytes()
-                                         for u in units])
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids; bytes that are no UTF-8 become replacement characters."""
@@ -221,8 +228,10 @@ def parse_tokenizer(document: str) -> ByteBpe:
     merges = [m.split(" ") if isinstance(m, str) else m for m in content["model"]["merges"]]
     ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)}
     to_char = {b: c for c, b in characters.items()}
+    suffix = content["model"].get("end_of_word_suffix") or ""
     return ByteBpe(ranks, [vocabulary[left + right] for left, right in merges],
-                   [vocabulary[to_char[b]] for b in range(256)], pieces, added)
+                   [vocabulary[to_char[b]] for b in range(256)], [vocabulary[to_char[b] + suffix] for b in range(256)],
+                   pieces, added)
 
 
 @lru_cache(maxsize=1)
@@ -257,6 +266,19 @@ def frequent_words(docs: DataFrame, text_col: str, size: int) -> DataFrame:
     return counts.where(F.col("step") >= least).select("word", "n")
 
 
+def _encoded(bpe: ByteBpe, texts: pa.Array) -> pa.ListArray:
+    done: list[bytes] = []
+    for at in range(0, len(texts), 256):
+        done += bpe.encode(texts[at:at + 256].to_pylist())
+    offsets = np.concatenate([[0], np.cumsum([len(d) // 4 for d in done])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(done), "<i4")))
+
+
+def _decoded(bpe: ByteBpe, rows: pa.ListArray) -> pa.Array:
+    return pa.array([bpe.decode(r.values.to_numpy(zero_copy_only=False).tolist() if r.is_valid else []) for r in rows],
+                    pa.string())
+
+
 class Codec:
     """Encodes and decodes text columns with one tokenizer file.
 
@@ -290,11 +312,7 @@ class Codec:
             bpe = _worker_tokenizer(document.value)
             bpe.lexicon = _worker_lexicon(folder)
             for texts in batches:
-                done: list[bytes] = []
-                for at in range(0, len(texts), 256):
-                    done += bpe.encode(texts[at:at + 256].to_pylist())
-                offsets = np.concatenate([[0], np.cumsum([len(d) // 4 for d in done])]).astype(np.int32)
-                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(done), "<i4")))
+                yield _encoded(bpe, texts)
         return encoded(F.coalesce(text, F.lit("")))
 
     def decode(self, ids: Column) -> Column:
@@ -305,9 +323,22 @@ class Codec:
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bpe = _worker_tokenizer(document.value)
             for rows in batches:
-                yield pa.array([bpe.decode(r.values.to_numpy(zero_copy_only=False).tolist() if r.is_valid else [])
-                                for r in rows], pa.string())
+                yield _decoded(bpe, rows)
         return decoded(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """struct(ids, text): the ids of a text column and the text decoded from them. One worker with one
+        tokenizer does both, where ``encode`` and ``decode`` would keep two."""
+        document, folder = self._document_broadcast(), self._folder
+
+        @F.arrow_udf("ids array<int>, text string")
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            bpe = _worker_tokenizer(document.value)
+            bpe.lexicon = _worker_lexicon(folder)
+            for texts in batches:
+                ids = _encoded(bpe, texts)
+                yield pa.StructArray.from_arrays([ids, _decoded(bpe, ids)], ["ids", "text"])
+        return both(F.coalesce(text, F.lit("")))
+
     def _document_broadcast(self) -> Broadcast:
         return SparkSession.active().sparkContext.broadcast(self._document)

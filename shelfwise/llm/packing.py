@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -15,37 +17,74 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.bpe import read_tokenizer
 from shelfwise.llm.common import cut, id_and_text
 
 #: Words that a worker remembers between texts before it starts afresh.
 REMEMBERED = 1_000_000
+#: Texts encoded together.
+TEXTS = 1024
+#: The units that merges stay within, in a word of lower case: endings, letters, single digits and runs of marks.
+_UNITS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+#: Latin-1 characters that every part of the tokenizer takes one by one and as Python does:
+#: all but rare white space, raised digits and fractions.
+_PLAIN = bytes(b for b in range(256) if not (0x1C <= b <= 0x1F or b in b"\x85\xa0\xb2\xb3\xb9\xbc\xbd\xbe"))
 Runs = list[tuple[int, list[tuple[int, int]]]]
 
 
+def _is_plain(text: str) -> bool:
+    """Whether a text can do without the tokenizers library: it holds only plain characters and no added token."""
+    try:
+        return not text.encode("latin-1").translate(None, _PLAIN) and "<|" not in text
+    except UnicodeEncodeError:
+        return False
+
+
+class WordTokenizer:
+    """Token ids of texts, for a byte-level BPE with word ends that folds case and drops white space.
+
+    What stands between white space encodes by itself, so each distinct word is encoded once. Words
+    of plain texts are cut into units, and the merges of many units are done at once. Those of other texts
+    go to the tokenizers library.
+    """
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
+        from tokenizers import Tokenizer
+
+        self.library = Tokenizer.from_file(path)
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.merges = read_tokenizer(path)
+        self.known: dict[str | bytes, bytes] = {}  # plain words as text, others as bytes
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit numbers."""
+        words = [t.lower().split() if _is_plain(t) else t.encode("utf-8").split() for t in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = set().union(*words).difference(self.known)
+        self._merge([w for w in new if isinstance(w, str)])
+        self._ask_library([w for w in new if isinstance(w, bytes)])
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+
+    def _merge(self, words: list[str]) -> None:
+        cut = list(map(_UNITS.findall, words))
+        units = list(set().union(*cut))
+        spelled = [u.encode("utf-8") for u in units]
+        found = self.merges.unit_ids(spelled)
+        ids = dict(zip(units, map(found.__getitem__, spelled), strict=True))
+        self.known.update(zip(words, [b"".join(map(ids.__getitem__, c)) for c in cut], strict=True))
+
+    def _ask_library(self, words: list[bytes]) -> None:
+        found = self.library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, found, strict=True))
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(name: str):
-    """The tokenizer and the ids of words seen so far; one per worker process."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer, {}
-
-
-def _encode(texts: list[str], name: str) -> list[bytes]:
-    """Ids of each text as little-endian 32-bit numbers, for a tokenizer that drops white
-    space: what stands between white space then encodes by itself, so each distinct word is encoded once."""
-    tokenizer, known = _tokenizer(name)
-    words = [t.encode("utf-8").split() for t in texts]
-    if len(known) > REMEMBERED:
-        known.clear()
-    new = [w for w in set().union(*words) if w not in known]
-    found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-    for word, encoding in zip(new, found, strict=True):
-        known[word] = np.array(encoding.ids, "<u4").tobytes()
-    return [b"".join(map(known.__getitem__, w)) for w in words]
+def _tokenizer(name: str) -> WordTokenizer:
+    """One per worker process, with the words it has seen."""
+    return WordTokenizer(SparkFiles.get(name))
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, *, capacity: int, end_id: int, id_col: str = "doc_id",
@@ -61,10 +100,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, capacity: int, end_id:
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, TEXTS):
+                some = batch.slice(at, TEXTS)
                 rows = [(i, n, start // 4, len(part) // 4, zlib.crc32(part))
-                        for i, ids in zip(some["id"].to_pylist(), _encode(some["text"].to_pylist(), name), strict=True)
+                        for i, ids in zip(some["id"].to_pylist(), _tokenizer(name).encode(some["text"].to_pylist()), strict=True)
                         for ids in [memoryview(ids + end)]
                         for n, start in enumerate(range(0, len(ids), 4 * capacity))
                         for part in [ids[start:start + 4 * capacity]]]

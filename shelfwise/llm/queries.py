@@ -88,11 +88,11 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     docs = read_corpus(spark, root, "documents")
     codec = Codec(tokenizer_file("byte_bpe_50k.json")).fit(docs)
-    encoded = docs.select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    both = docs.select("doc_id", codec.round_trip(F.col("text")).alias("r"))
+    return both.select(
+        "doc_id", F.size("r.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("r.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("r.text", 256).alias("decoded_sha256"))
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
