@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import id_and_text
-from shelfwise.llm.hash_tables import FILE_ROWS, HashTable
 from shelfwise.llm.hashing import Slices, mix
-from shelfwise.llm.shared_files import save_array
+from shelfwise.llm.packed_tables import FILE_ROWS, PackedTable
 from shelfwise.session import work_dir
 
 _SPACE = np.zeros(256, bool)
@@ -66,13 +65,14 @@ class Grams:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers byte place by byte place, so that Spark's compression sees the runs of zeros."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """Numbers byte place by byte place, so that compression sees how alike those are; their size comes first."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _unpack(data: bytes, kind: str) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
 
 
 def _added_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,10 +111,9 @@ def _discounts(facts: np.ndarray) -> np.ndarray:
     return np.array([0.0, *(np.clip(f, 0.1, 0.95 * c) for c, f in zip((1, 2, 3), fall, strict=True))])
 
 
-#: Counts from here on have a table of their own, so that the many small ones take a byte each.
-MANY = 255
-_COLUMNS = {"count": {"n": "uint8"}, "many": {"n": "int64"}, "lead": {"n": "int64"},
-            "context": {"once": "int32", "twice": "int32", "more": "int32", "total": "int64"}}
+_COLUMNS = {"count": ("n",), "lead": ("n",), "context": ("once", "twice", "more", "total")}
+#: Lets Spark remove the shuffle files of a finished step before the next one writes its own.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -122,7 +121,7 @@ class LanguageModel:
     """Counts in mapped tables, with the few numbers that hold for the whole corpus.
 
     Tables are named by what they hold and for how many tokens in a row:
-    count-k and many-k, how often they occur; lead-k, how many different tokens precede them
+    count-k, how often they occur; lead-k, how many different tokens precede them
     (how often they occur, if they begin a text); context-k, by all but the last of
     them: last tokens that count once, twice, more often, and the sum of their counts.
     Of leads and contexts only sums above 1 are stored, since what occurs has 1 at least.
@@ -133,20 +132,17 @@ class LanguageModel:
     bits: int
     totals: dict[str, list[int]]
 
-    def _find(self, kind: str, k: int, keys: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        return HashTable(f"{self.folder}/{kind}-{k}", self.bits, _COLUMNS[kind]).find(keys)
+    def table(self, kind: str, k: int) -> PackedTable:
+        return PackedTable(f"{self.folder}/{kind}-{k}", self.bits, _COLUMNS[kind])
 
     def counts(self, grams: Grams, k: int) -> np.ndarray:
-        counts = self._find("count", k, grams.keys[k])[1]["n"].astype(np.int64)
-        many = np.flatnonzero(counts == MANY)
-        counts[many] = self._find("many", k, grams.keys[k][many])[1]["n"]
-        return counts
+        return self.table("count", k).find(grams.keys[k])[0]
 
     def weights(self, grams: Grams, k: int, counts: np.ndarray) -> np.ndarray:
         """What the estimate counts: occurrences of the longest, different tokens before all others."""
         if k == self.order:
             return counts
-        return np.maximum(self._find("lead", k, grams.keys[k])[1]["n"], counts > 0)
+        return np.maximum(self.table("lead", k).find(grams.keys[k])[0], counts > 0)
 
     def score(self, texts: list[str]) -> pd.DataFrame:
         """n_tokens, n_known, base_score and score of each text."""
@@ -168,13 +164,14 @@ class LanguageModel:
         chance = (lead - off[np.minimum(lead, 3)]) / every + (freed / every if kinds else 1) / (number + 1)
 
         for k in range(2, self.order + 1):
-            stored, context = self._find("context", k, grams.before[k])
+            once, twice, more, every = self.table("context", k).find(grams.before[k])
+            stored = every > 0
             known = grams.whole(k) & (stored | np.concatenate([[False], counts[:-1] > 0]) & (grams.place > 0))
             counts = self.counts(grams, k)
             seen = self.weights(grams, k, counts)
             off = _discounts(np.array(totals[f"{'count' if k == self.order else 'lead'}-{k}"]))
-            total = np.maximum(context["total"], 1)
-            freed = np.where(stored, off[1] * context["once"] + off[2] * context["twice"] + off[3] * context["more"], off[1])
+            total = np.maximum(every, 1)
+            freed = np.where(stored, off[1] * once + off[2] * twice + off[3] * more, off[1])
             chance = np.where(known, (seen - off[np.minimum(seen, 3)] + freed * chance) / total, chance)
         return pd.DataFrame({
             "n_tokens": sizes, "n_known": np.add.reduceat(found.astype(np.int64), starts),
@@ -196,8 +193,8 @@ class LanguageModel:
 def fit(docs: DataFrame, *, order: int = 3, id_col: str = "doc_id", text_col: str = "text") -> LanguageModel:
     """Count all runs of up to ``order`` tokens, at least 2, and save them as sorted hash arrays.
 
-    The texts are read three times: for how often each run occurs, for how many
-    tokens precede it, and for what follows each context. In the later readings
+    The texts are read four times: for how often each run occurs (twice, the longest by themselves), for how many
+    tokens precede it, and for what follows each context. In the later two
     every occurrence of a run that occurs n times adds 1/n, so each run adds one.
 
     Tasks add up their sums before anything moves and send each part of the
@@ -213,11 +210,14 @@ def fit(docs: DataFrame, *, order: int = 3, id_col: str = "doc_id", text_col: st
     bits = max(0, min(20, int(np.ceil(np.log2(max(1, size) / 6 / FILE_ROWS)))))  # about one new run in 6 bytes
     model = LanguageModel(order, work_dir(docs.sparkSession, "language_model"), bits, {})
 
-    def occurrences(grams: Grams) -> Iterator[tuple]:
-        for k in range(1, order + 1):
+    def occurrences(grams: Grams, lengths: range = range(1, order)) -> Iterator[tuple]:
+        for k in lengths:
             keys = grams.keys[k][grams.whole(k)]
             yield f"count-{k}", keys, np.ones((1, len(keys)))
 
+    def longest(grams: Grams) -> Iterator[tuple]:
+        return occurrences(grams, range(order, order + 1))
+
     def leads(grams: Grams) -> Iterator[tuple]:
         for k in range(1, order):
             share = np.where(grams.whole(k + 1), 1 / np.maximum(model.counts(grams, k + 1), 1), 1)
@@ -229,27 +229,21 @@ def fit(docs: DataFrame, *, order: int = 3, id_col: str = "doc_id", text_col: st
             n = model.weights(grams, k, counts)[whole]
             yield f"context-{k}", grams.before[k][whole], np.stack([n == 1, n == 2, n > 2, n]) / counts[whole]
 
-    def save(kind: str, k: str, part: int, keys: np.ndarray, sums: np.ndarray) -> None:
-        for (column, dtype), values in zip(_COLUMNS[kind].items(), sums, strict=True):
-            save_array(f"{model.folder}/{kind}-{k}", f"{part}-{column}", values.astype(dtype))
-        save_array(f"{model.folder}/{kind}-{k}", f"{part}-key", keys)
-
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         name, part = rows["kind"].iloc[0], int(rows["part"].iloc[0])
         kind, k = name.split("-")
         keys, sums = _merged(rows)
         facts = _count_of_counts(sums[-1])
-        if kind == "count":
-            many = sums[0] >= MANY
-            save("many", k, part, keys[many], sums[:, many])
-            sums = np.minimum(sums, MANY)
-        else:
+        if kind != "count":
             stored = (sums[-1] > 1) | (keys == BEGIN[0])
             keys, sums = keys[stored], sums[:, stored]
-        save(kind, k, part, keys, sums)
+        model.table(kind, int(k)).save(part, keys, sums)
         return pd.DataFrame({"kind": [name], "facts": [facts]})
 
-    for step in (occurrences, leads, contexts):
+    spark = docs.sparkSession
+    cleanup = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    for step in (occurrences, longest, leads, contexts):
         def tally(batches: Iterator[pa.RecordBatch], step: Callable = step) -> Iterator[pa.RecordBatch]:
             def flush() -> Iterator[pa.RecordBatch]:
                 for kind, keys, values in step(Grams.of(waiting, order)):
@@ -273,6 +267,7 @@ def fit(docs: DataFrame, *, order: int = 3, id_col: str = "doc_id", text_col: st
         for r in (merged.select("kind", F.posexplode("facts").alias("place", "n")).groupBy("kind", "place")
                   .agg(F.sum("n").alias("n")).collect()):
             model.totals.setdefault(r.kind, [0] * 6)[r.place] = r.n
+    spark.conf.set(_CLEANUP, cleanup)
     for kind in ("count-1", *(f"lead-{k}" for k in range(1, order)), f"count-{order}"):
         model.totals.setdefault(kind, [0] * 6)
     return model
