@@ -128,12 +128,12 @@ ACTION_REASONS = {
 
 # Headline measures of the reallocation impact view, in display order.
 IMPACT_MEASURES = ["sales", "gp", "sales_per_metre", "slow"]
-# One interpretation note per strategy for the reallocation impact view.
+# One sentence per strategy for the reallocation impact view: its main gain and what that costs.
 REALLOCATION_NOTES = {
-    "balanced": "Small gains on every measure; no group gives up much space.",
-    "growth": "Most extra sales per metre moved. Cover rises, so fast sellers need prompt reorders.",
-    "margin": "Most extra profit per metre moved. Fewer low-profit SKUs stay on the shelf.",
-    "recovery": "Clears most slow stock. Sales may dip while space moves away from it.",
+    "balanced": "Every measure gains a little, but none as much as under a strategy that favours it.",
+    "growth": "Sales rise most, but cover rises too and fast sellers need prompt reorders.",
+    "margin": "Gross profit rises most, but shoppers lose low-profit SKUs to choose from.",
+    "recovery": "Slow stock falls most, but sales hardly gain while its space is cleared.",
 }
 
 # Display severity per domain: (column, {value: label}, label for any other value).

@@ -21,7 +21,7 @@ from shelfwise.functions.policy import (BASELINE_DIVISORS, IMPACT_MEASURES, MISS
                                         RANGE_ACTION_ORDER, RANGE_RATIONALE, REALLOCATION_BOUNDS,
                                         REALLOCATION_MEASURES, REALLOCATION_NOTES, REALLOCATION_RESPONSE,
                                         STRATEGIES)
-from shelfwise.operators.common import global_position, severity_labels
+from shelfwise.operators.common import checkpointed, global_position, severity_labels
 from shelfwise.operators.masters import store_stock_current
 
 MONEY28 = "decimal(28,2)"
@@ -150,8 +150,10 @@ def sku_review_flags(valid: DataFrame, products_current: DataFrame, store_stock:
     complete = F.lit(True)
     for a in attrs:
         complete = complete & F.col(a).isNotNull()
-    dw = Window.partitionBy(*attrs).orderBy(F.col("revenue").desc(), F.col("sku").asc())
-    p = p.withColumn("duplicate", complete & (F.row_number().over(dw) > 1))
+    # SKUs with a missing attribute may be many; each is a group of its own.
+    dw = (Window.partitionBy(*attrs, F.when(~complete, F.col("sku")))
+          .orderBy(F.col("revenue").desc(), F.col("sku").asc()))
+    p = checkpointed(p.withColumn("duplicate", complete & (F.row_number().over(dw) > 1)))
     # Percent rank of gp within the product group, ties sharing the lowest rank.
     grouped = p.where(F.col("product_group").isNotNull())
     ranked = global_position(grouped, [F.col("product_group"), F.col("gp"), F.col("sku")], "_pos")

@@ -381,19 +381,17 @@ def daily_demand_quantiles(valid: DataFrame, year: int = 2025,
     return agg.select("sku", "mean_daily", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
 
 
-def basket_reach(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct baskets and SKUs per store and week (HyperLogLog++).
+def basket_reach(valid: DataFrame, bits: int = 14) -> DataFrame:
+    """Approximate distinct baskets and SKUs per store and week.
 
-    ``rsd`` is the standard error of a count, so at 0.01 an error of 5% is five
-    standard errors away, whatever the number of stores and weeks.
+    A sketch of 2 ** ``bits`` registers has a standard error of 0.8%, so an error of 5% is
+    six of them. Each group keeps its sketch as one binary value, small while it has seen few values.
     """
+    distinct = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(bits)))
     return (valid.withColumn("week_start", week_start("sold_at"))
             .groupBy("store_code", "week_start")
-            .agg(F.approx_count_distinct("receipt_id", rsd).alias("baskets"),
-                 F.approx_count_distinct("sku", rsd).alias("skus"),
-                 F.count(F.lit(1)).alias("lines"))
-            .select("store_code", "week_start", F.col("baskets").cast("bigint").alias("baskets"),
-                    F.col("skus").cast("bigint").alias("skus"), F.col("lines").cast("bigint").alias("lines")))
+            .agg(distinct("receipt_id").alias("baskets"), distinct("sku").alias("skus"),
+                 F.count(F.lit(1)).alias("lines")))
 
 
 def top_skus_per_store(valid: DataFrame, year: int = 2025, k: int = 10) -> DataFrame:

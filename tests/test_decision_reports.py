@@ -52,3 +52,36 @@ def test_exception_scope_filters(spark):
     assert ids(exc_type="Count variance", priority="Low") == [3]
     bands = [ids(age_band=name) for name, _, _ in reconciliation.AGE_BANDS]
     assert sorted(i for band in bands for i in band) == [0, 1, 2, 3]
+
+
+def test_reallocation_notes_are_single_sentences(spark, sf0001):
+    from shelfwise.plans.range_queries import reallocation_impact
+
+    notes = {}
+    for r in reallocation_impact(spark, sf0001).collect():
+        assert notes.setdefault(r.strategy, r.note) == r.note
+        assert r.size_pct == abs(r.change_pct)
+    assert len(set(notes.values())) == len(notes) == 4
+    assert all(n.endswith(".") and n.count(".") == 1 and ", but " in n for n in notes.values())
+
+
+def test_queue_and_range_worklist_filter_and_sort(spark, sf001):
+    from shelfwise.operators import assortment, reconciliation
+    from shelfwise.plans import range_queries, reconciliation_queries
+
+    log = spark.read.parquet(f"{sf001}/exception_updates.parquet")
+    scope = reconciliation.exception_scope(reconciliation.exception_book(
+        reconciliation.exception_register(log), reconciliation_queries.reconciliation_run(spark, sf001)))
+    every = reconciliation.exception_queue(scope).collect()
+    action = every[0].action
+    some = reconciliation.exception_queue(scope, action=action, sort="value", ascending=True).collect()
+    assert sorted(r.exception_id for r in some) == sorted(r.exception_id for r in every if r.action == action)
+    assert [r.value for r in sorted(some, key=lambda r: r.pos)] == sorted(r.value for r in some)
+
+    actions = range_queries.range_actions(spark, sf001)
+    action = actions.where("strategy = 'growth'").first().action
+    rows = assortment.range_worklist(actions, "growth", action=action, sort="sales_share", ascending=False).collect()
+    assert len(rows) == actions.where((actions.strategy == "growth") & (actions.action == action)).count() > 0
+    for cluster in {r.cluster for r in rows}:
+        shares = [r.sales_share for r in sorted((r for r in rows if r.cluster == cluster), key=lambda r: r.pos)]
+        assert shares == sorted(shares, reverse=True)
