@@ -78,7 +78,7 @@ def test_queue_and_range_worklist_filter_and_sort(spark, sf001):
     assert sorted(r.exception_id for r in some) == sorted(r.exception_id for r in every if r.action == action)
     assert [r.value for r in sorted(some, key=lambda r: r.pos)] == sorted(r.value for r in some)
 
-    actions = range_queries.range_actions(spark, sf001)
+    actions = range_queries.RangeInputs(spark, sf001).actions
     action = actions.where("strategy = 'growth'").first().action
     rows = assortment.range_worklist(actions, "growth", action=action, sort="sales_share", ascending=False).collect()
     assert len(rows) == actions.where((actions.strategy == "growth") & (actions.action == action)).count() > 0
