@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import id_and_text
-
 #: Each hash gives 64 lanes, summed two to a long. Sums are kept modulo 2 ** LANE_BITS.
 HASHES = 2
 LANE_BITS = 16
@@ -66,55 +64,17 @@ def as_text(fingerprint: Column) -> Column:
     return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), LANE_BITS // 4, "0")), ""))
 
 
-def _bucket(key: Column, bounds: list[int]) -> Column:
-    """How many of the ascending ``bounds`` are below ``key``, by binary search."""
-    steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
-    table = F.array(*map(F.lit, bounds)) if bounds else F.array().cast("array<bigint>")
-    return F.aggregate(F.array(*map(F.lit, steps or [1])), F.lit(0),
-                       lambda low, step: F.when(F.get(table, low + step - 1) < key, low + step).otherwise(low))
-
-
-def with_next(docs: DataFrame, buckets: int) -> DataFrame:
-    """Rows (id, text) with ``next_text``, that of the next smaller id; the last row is followed by the first.
+def compare_versions(rows: DataFrame) -> DataFrame:
+    """Fingerprints of texts and of another version of each, with their likeness.
 
-    Also returns ``bucket`` and ``place``, a row's place in it, by which the rows are laid out, and
-    ``guest``: guests close each bucket with a copy of the row that follows it.
-    Equal ids go by text; rows without an id come last.
-
-    One sorted window over all rows would be one task. Here ids are cut into
-    even ranges, so each text moves once, and only one row a range is copied.
-    """
-    keyed = docs.withColumn("_key", F.coalesce("id", F.lit(-(1 << 63))))
-    quantiles = keyed.agg(F.percentile_approx("_key", [i / buckets for i in range(1, buckets)], 20 * buckets)).first()[0]
-    keyed = keyed.withColumn("bucket", _bucket(F.col("_key"), sorted(set(quantiles or []))))
-    tops = sorted((r.bucket, r.top) for r in keyed.groupBy("bucket").agg(F.max("_key").alias("top")).collect())
-    follows = [(bucket, tops[i - 1][1]) for i, (bucket, _) in enumerate(tops)]
-    guests = docs.sparkSession.createDataFrame(follows, "into int, _key bigint")
-    copies = keyed.join(F.broadcast(guests), "_key").select("id", "text", "_key", F.col("into").alias("bucket"),
-                                                            F.lit(True).alias("guest"))
-    order = Window.partitionBy("bucket").orderBy("guest", F.desc("_key"), "text")
-    return (keyed.withColumn("guest", F.lit(False)).unionByName(copies)
-            .select("id", "text", "bucket", "guest", F.row_number().over(order).alias("place"),
-                    F.lead("text").over(order).alias("next_text")))
-
-
-def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Fingerprints of texts and of the same texts after a large edit.
-
-    The edit replaces the last half of the characters by as many from the
-    start of the next text (see ``with_next``). Returns doc_id, n_chars, edited_sha256,
+    ``rows`` have id, text and edited, the other version, and lie in order: by bucket and by
+    place within it. A bucket ends with a copy of the row that follows it, marked as guest, so that
+    no row has to look beyond its bucket. Returns doc_id, n_chars, edited_sha256,
     fingerprint, edited_fingerprint, near_edited and near_next, the likeness to
-    the edited and to the next text. Null texts count as empty; repeated rows
-    stay repeated; an empty table gives no rows.
+    the other version and to the next text. Repeated rows stay repeated; an empty table gives no rows.
     """
-    buckets = max(64, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    rows = with_next(id_and_text(docs, id_col, text_col), buckets)
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = (rows.withColumn("n_chars", F.length("text"))
-              .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half),
-                                             F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))))
     keys = ["bucket", "place", "guest", "id", "n_chars", "edited_sha256", "version"]
-    parts = (edited.withColumn("edited_sha256", F.sha2("edited", 256))
+    parts = (rows.withColumn("n_chars", F.length("text")).withColumn("edited_sha256", F.sha2("edited", 256))
              .select(*keys[:-1], F.posexplode(F.array("text", "edited")).alias("version", "body"))
              .select(*keys, F.explode(parts_of(F.col("body"))).alias("part")))
     order = Window.partitionBy("bucket").orderBy("place", "version")

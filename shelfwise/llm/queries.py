@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (
-    fingerprints,
     language_model,
     packing,
     quality,
@@ -79,11 +78,6 @@ def toxicity_grades(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.grade_documents(docs, model)
 
 
-def fingerprints_after_edit(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of every document before and after half of it is replaced, and how alike they are."""
-    return fingerprints.edited_fingerprints(read_corpus(spark, root, "documents"))
-
-
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     docs = read_corpus(spark, root, "documents")

@@ -1,40 +1,16 @@
-import hashlib
-import random
-
 from pyspark.sql import functions as F
 
-from shelfwise.llm.fingerprints import combine, edited_fingerprints, fingerprint_parts, likeness, parts_of
-
-
-def test_edited_texts_and_likeness(spark):
-    rng = random.Random(1)
-    clause = lambda: " ".join("".join(rng.choices("abcdefé", k=5)) for _ in range(6)) + rng.choice(".,\n")
-    texts = ["".join(clause() for _ in range(rng.randint(20, 60))) for _ in range(300)]
-    texts += ["", None, "é", "ab", texts[0], "x. " * 20_000]
-    rows = [(3 * i - 50, t, "other") for i, t in enumerate(texts)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, place string").repartition(7)
-    got = {r.doc_id: r for r in edited_fingerprints(docs).collect()}
-    assert len(got) == len(rows)
-    order = sorted(((i, t or "") for i, t, _ in rows), reverse=True)
-    higher = 0
-    for (i, text), (j, following) in zip(order, order[1:] + order[:1], strict=True):
-        half = len(text) // 2
-        edited = text[:len(text) - half] + following[:half]
-        assert got[i].n_chars == len(text)
-        assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= got[i].near_edited <= 1 and 0 <= got[i].near_next <= 1
-        assert (got[i].fingerprint == got[j].fingerprint) == (text == following)
-        higher += got[i].near_edited > got[i].near_next
-    assert higher >= 0.97 * len(texts)
-    assert got[-50].fingerprint == got[3 * texts.index(texts[0], 1) - 50].fingerprint
+from shelfwise.llm.fingerprints import combine, compare_versions, fingerprint_parts, likeness, parts_of
 
 
-def test_single_repeated_and_missing_ids(spark):
-    one = spark.createDataFrame([(5, "abcd")], "doc_id long, text string")
-    assert edited_fingerprints(one).first().edited_sha256 == hashlib.sha256(b"abab").hexdigest()
-    some = spark.createDataFrame([(5, "abcd"), (5, "abcd"), (None, "xy"), (None, None)], "doc_id long, text string")
-    assert edited_fingerprints(some).count() == 4
-    assert edited_fingerprints(one.where("false")).count() == 0
+def test_versions_are_compared_in_order(spark):
+    rows = [(0, 1, False, 7, "One.Two.", "Two.One."), (0, 2, False, 5, "Three.", "Four."), (0, 3, True, 3, "Three.", ""),
+            (1, 1, False, 3, "Three.", ""), (1, 2, True, 7, "One.Two.", "Two.One.")]
+    df = spark.createDataFrame(rows, "bucket int, place int, guest boolean, id long, text string, edited string")
+    got = {r.doc_id: r for r in compare_versions(df).collect()}
+    assert got.keys() == {7, 5, 3} and [got[i].n_chars for i in (7, 5, 3)] == [8, 6, 6]
+    assert got[5].near_next == 1 and got[5].fingerprint == got[3].fingerprint != got[5].edited_fingerprint
+    assert got[7].near_edited == 1 > got[7].near_next and got[3].near_next < 1
 
 
 def test_parts_can_be_added_and_removed_in_any_order(spark):
