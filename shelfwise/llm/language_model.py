@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import id_and_text
@@ -190,6 +191,20 @@ class LanguageModel:
         return scored(F.coalesce(text, F.lit("")))
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting that holds for a while."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def fit(docs: DataFrame, *, order: int = 3, id_col: str = "doc_id", text_col: str = "text") -> LanguageModel:
     """Count all runs of up to ``order`` tokens, at least 2, and save them as sorted hash arrays.
 
@@ -240,34 +255,31 @@ def fit(docs: DataFrame, *, order: int = 3, id_col: str = "doc_id", text_col: st
         model.table(kind, int(k)).save(part, keys, sums)
         return pd.DataFrame({"kind": [name], "facts": [facts]})
 
-    spark = docs.sparkSession
-    cleanup = spark.conf.get(_CLEANUP)
-    spark.conf.set(_CLEANUP, "true")
-    for step in (occurrences, longest, leads, contexts):
-        def tally(batches: Iterator[pa.RecordBatch], step: Callable = step) -> Iterator[pa.RecordBatch]:
-            def flush() -> Iterator[pa.RecordBatch]:
-                for kind, keys, values in step(Grams.of(waiting, order)):
-                    rows = list(_tallies(kind, *_added_up(keys, values), bits))
-                    yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
-
-            schema = pa.schema([("kind", pa.string()), ("part", pa.int32()), ("keys", pa.binary()), ("sums", pa.binary())])
-            waiting, n = [], 0
-            for batch in batches:
-                for text in batch["text"]:
-                    waiting.append(tokens(text.as_py()))
-                    n += len(waiting[-1])
-                    if n > TALLY:
-                        yield from flush()
-                        waiting, n = [], 0
-            if waiting:
-                yield from flush()
-
-        merged = (texts.mapInArrow(tally, _TALLIES).groupBy("kind", "part")
-                  .applyInPandas(merge, "kind string, facts array<bigint>"))
-        for r in (merged.select("kind", F.posexplode("facts").alias("place", "n")).groupBy("kind", "place")
-                  .agg(F.sum("n").alias("n")).collect()):
-            model.totals.setdefault(r.kind, [0] * 6)[r.place] = r.n
-    spark.conf.set(_CLEANUP, cleanup)
+    with _setting(docs.sparkSession, _CLEANUP, "true"):
+        for step in (occurrences, longest, leads, contexts):
+            def tally(batches: Iterator[pa.RecordBatch], step: Callable = step) -> Iterator[pa.RecordBatch]:
+                def flush() -> Iterator[pa.RecordBatch]:
+                    for kind, keys, values in step(Grams.of(waiting, order)):
+                        rows = list(_tallies(kind, *_added_up(keys, values), bits))
+                        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
+
+                schema = pa.schema([("kind", pa.string()), ("part", pa.int32()), ("keys", pa.binary()), ("sums", pa.binary())])
+                waiting, n = [], 0
+                for batch in batches:
+                    for text in batch["text"]:
+                        waiting.append(tokens(text.as_py()))
+                        n += len(waiting[-1])
+                        if n > TALLY:
+                            yield from flush()
+                            waiting, n = [], 0
+                if waiting:
+                    yield from flush()
+
+            merged = (texts.mapInArrow(tally, _TALLIES).groupBy("kind", "part")
+                      .applyInPandas(merge, "kind string, facts array<bigint>"))
+            for r in (merged.select("kind", F.posexplode("facts").alias("place", "n")).groupBy("kind", "place")
+                      .agg(F.sum("n").alias("n")).collect()):
+                model.totals.setdefault(r.kind, [0] * 6)[r.place] = r.n
     for kind in ("count-1", *(f"lead-{k}" for k in range(1, order)), f"count-{order}"):
         model.totals.setdefault(kind, [0] * 6)
     return model
