@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -24,45 +24,60 @@ END, BEGIN = (mix(np.array([n], np.uint64)) for n in (1, 2))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Tokens counted together in a task, and tokens scored together.
 TALLY, SCORED = 2_000_000, 400_000
+#: Type of a task's counts of tokens, and of its sums of shares.
+COUNTED, SHARED = "uint32", "float64"
 _TALLIES = "kind string, part int, keys binary, sums binary"
 
 
 def tokens(text: str) -> np.ndarray:
-    """Hashes of a text's words, A-Z in lower case, and of its end."""
+    """Hashes of a text's beginning, its words, A-Z in lower case, and its end."""
     data = np.frombuffer(b" " + text.encode("utf-8", "surrogatepass").lower() + b" ", np.uint8)
     edges = np.flatnonzero(np.diff(_SPACE[data])) + 1
-    return np.concatenate([Slices(data).of(edges[::2], edges[1::2]), END])
+    return np.concatenate([BEGIN, Slices(data).of(edges[::2], edges[1::2]), END])
 
 
 @dataclass(frozen=True)
 class Grams:
     """Every token of some texts with up to ``order`` - 1 tokens before it, as 64-bit hashes.
 
-    ``keys[k]`` has the hash of the k tokens that end at each place and ``before[k]``
-    that of all but the last. The beginning of a text counts as a token here, and
-    nothing stands before it, so the first tokens of a text lack the longer ones.
+    ``keys[k]`` has the hash of the k tokens that end at each place. The beginning of a
+    text stands at place 0; runs may start with it, but by itself it is no token.
     """
 
     place: np.ndarray  # where each token stands in its text
     keys: dict[int, np.ndarray]
-    before: dict[int, np.ndarray]
+    _distinct: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
 
     @classmethod
     def of(cls, texts: list[np.ndarray], order: int) -> Grams:
         words = np.concatenate(texts)
         sizes = np.array([len(t) for t in texts])
-        place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        keys, before = {1: words}, {}
+        keys = {1: words}
         for k in range(2, order + 1):
-            before[k] = np.concatenate([BEGIN, keys[k - 1][:-1]])
-            if k == 2:
-                before[k][place == 0] = BEGIN[0]
-            keys[k] = mix(before[k] * _ODD + words)
-        return cls(place, keys, before)
+            keys[k] = mix(np.roll(keys[k - 1], 1) * _ODD + words)
+        return cls(np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes), keys)
 
     def whole(self, k: int) -> np.ndarray:
         """Where ``k`` tokens end that all belong to one text."""
-        return self.place >= k - 2
+        return self.place >= max(k - 1, 1)
+
+    def distinct(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The different hashes of ``k`` tokens in order, and which of them ends at each place."""
+        if k not in self._distinct:
+            order = np.argsort(self.keys[k])
+            keys = self.keys[k][order]
+            new = np.concatenate([[True], keys[1:] != keys[:-1]])
+            which = np.empty(len(keys), np.int64)
+            which[order] = np.cumsum(new) - 1
+            self._distinct[k] = keys[new], which
+        return self._distinct[k]
+
+    def added_up(self, k: int, values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The different runs of ``k`` tokens and the sums of what ``values`` have where each ends, unless the last sum is 0."""
+        keys, which = self.distinct(k)
+        sums = np.stack([np.bincount(which, v, len(keys)) for v in values])
+        kept = sums[-1] > 0
+        return keys[kept], sums[:, kept]
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -76,14 +91,6 @@ def _unpack(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
 
 
-def _added_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order and the sums of each one's values, which are rows of an array."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.stack([np.add.reduceat(v[order], first) if len(first) else v for v in values])
-
-
 def _tallies(kind: str, keys: np.ndarray, sums: np.ndarray, bits: int) -> Iterator[tuple]:
     """Rows of ``_TALLIES``, one for each part of the key space."""
     part = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
@@ -92,11 +99,17 @@ def _tallies(kind: str, keys: np.ndarray, sums: np.ndarray, bits: int) -> Iterat
         yield kind, int(part[a]), _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(sums[:, a:b].reshape(-1))
 
 
-def _merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _merged(rows: pd.DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of several tallies in order, and their sums, one row per column of numbers of type ``kind``."""
     keys = [np.cumsum(_unpack(k, "uint64"), dtype=np.uint64) for k in rows["keys"]]
-    sums = [_unpack(s, "float64").reshape(-1, len(k)) for k, s in zip(keys, rows["sums"], strict=True)]
-    keys, sums = _added_up(np.concatenate(keys), np.concatenate(sums, axis=1))
-    return keys, np.rint(sums).astype(np.int64)
+    sums = np.concatenate([_unpack(s, kind).reshape(-1, len(k)) for k, s in zip(keys, rows["sums"], strict=True)], axis=1)
+    keys = np.concatenate(keys)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    whole = np.int64 if kind == COUNTED else np.float64
+    sums = np.stack([np.add.reduceat(v[order], first, dtype=whole) if len(first) else v for v in sums])
+    return keys[first], np.rint(sums).astype(np.int64)
 
 
 def _count_of_counts(counts: np.ndarray) -> list[int]:
@@ -137,19 +150,26 @@ class LanguageModel:
         return PackedTable(f"{self.folder}/{kind}-{k}", self.bits, _COLUMNS[kind])
 
     def counts(self, grams: Grams, k: int) -> np.ndarray:
-        return self.table("count", k).find(grams.keys[k])[0]
+        keys, which = grams.distinct(k)
+        return self.table("count", k).find(keys)[0][which]
 
     def weights(self, grams: Grams, k: int, counts: np.ndarray) -> np.ndarray:
         """What the estimate counts: occurrences of the longest, different tokens before all others."""
         if k == self.order:
             return counts
-        return np.maximum(self.table("lead", k).find(grams.keys[k])[0], counts > 0)
+        keys, which = grams.distinct(k)
+        return np.maximum(self.table("lead", k).find(keys)[0][which], counts > 0)
+
+    def contexts(self, grams: Grams, k: int) -> np.ndarray:
+        """What is stored of the ``k`` - 1 tokens before each place."""
+        keys, which = grams.distinct(k - 1)
+        return self.table("context", k).find(keys)[:, np.roll(which, 1)]
 
     def score(self, texts: list[str]) -> pd.DataFrame:
         """n_tokens, n_known, base_score and score of each text."""
         rows = [tokens(t) for t in texts]
         sizes = np.array([len(r) for r in rows])
-        starts = np.cumsum(sizes) - sizes
+        starts = np.cumsum(sizes) - sizes  # the beginnings of texts, which count for nothing
         grams, totals = Grams.of(rows, self.order), self.totals
         number, n_words = totals["count-1"][:2]
         counts = self.counts(grams, 1)
@@ -165,17 +185,18 @@ class LanguageModel:
         chance = (lead - off[np.minimum(lead, 3)]) / every + (freed / every if kinds else 1) / (number + 1)
 
         for k in range(2, self.order + 1):
-            once, twice, more, every = self.table("context", k).find(grams.before[k])
+            once, twice, more, every = self.contexts(grams, k)
             stored = every > 0
-            known = grams.whole(k) & (stored | np.concatenate([[False], counts[:-1] > 0]) & (grams.place > 0))
+            known = grams.whole(k) & (stored | np.roll(counts > 0, 1))
             counts = self.counts(grams, k)
             seen = self.weights(grams, k, counts)
             off = _discounts(np.array(totals[f"{'count' if k == self.order else 'lead'}-{k}"]))
             total = np.maximum(every, 1)
             freed = np.where(stored, off[1] * once + off[2] * twice + off[3] * more, off[1])
             chance = np.where(known, (seen - off[np.minimum(seen, 3)] + freed * chance) / total, chance)
+        base[starts], chance[starts], found[starts] = 0, 1, False
         return pd.DataFrame({
-            "n_tokens": sizes, "n_known": np.add.reduceat(found.astype(np.int64), starts),
+            "n_tokens": sizes - 1, "n_known": np.add.reduceat(found.astype(np.int64), starts),
             "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(np.log10(chance), starts)})
 
     def score_column(self, text: Column) -> Column:
@@ -227,8 +248,9 @@ def fit(docs: DataFrame, *, order: int = 3, id_col: str = "doc_id", text_col: st
 
     def occurrences(grams: Grams, lengths: range = range(1, order)) -> Iterator[tuple]:
         for k in lengths:
-            keys = grams.keys[k][grams.whole(k)]
-            yield f"count-{k}", keys, np.ones((1, len(keys)))
+            keys = np.sort(grams.keys[k][grams.whole(k)])
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+            yield f"count-{k}", keys[first], np.diff(first, append=len(keys)).astype(COUNTED)[None]
 
     def longest(grams: Grams) -> Iterator[tuple]:
         return occurrences(grams, range(order, order + 1))
@@ -236,18 +258,18 @@ def fit(docs: DataFrame, *, order: int = 3, id_col: str = "doc_id", text_col: st
     def leads(grams: Grams) -> Iterator[tuple]:
         for k in range(1, order):
             share = np.where(grams.whole(k + 1), 1 / np.maximum(model.counts(grams, k + 1), 1), 1)
-            yield f"lead-{k}", grams.keys[k][grams.whole(k)], share[None, grams.whole(k)]
+            yield f"lead-{k}", *grams.added_up(k, [share * grams.whole(k)])
 
     def contexts(grams: Grams) -> Iterator[tuple]:
         for k in range(2, order + 1):
-            counts, whole = model.counts(grams, k), grams.whole(k)
-            n = model.weights(grams, k, counts)[whole]
-            yield f"context-{k}", grams.before[k][whole], np.stack([n == 1, n == 2, n > 2, n]) / counts[whole]
+            counts = model.counts(grams, k)
+            n, share = model.weights(grams, k, counts), grams.whole(k) / np.maximum(counts, 1)
+            yield f"context-{k}", *grams.added_up(k - 1, [np.roll(v * share, -1) for v in (n == 1, n == 2, n > 2, n)])
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         name, part = rows["kind"].iloc[0], int(rows["part"].iloc[0])
         kind, k = name.split("-")
-        keys, sums = _merged(rows)
+        keys, sums = _merged(rows, COUNTED if kind == "count" else SHARED)
         facts = _count_of_counts(sums[-1])
         if kind != "count":
             stored = (sums[-1] > 1) | (keys == BEGIN[0])
@@ -259,8 +281,8 @@ def fit(docs: DataFrame, *, order: int = 3, id_col: str = "doc_id", text_col: st
         for step in (occurrences, longest, leads, contexts):
             def tally(batches: Iterator[pa.RecordBatch], step: Callable = step) -> Iterator[pa.RecordBatch]:
                 def flush() -> Iterator[pa.RecordBatch]:
-                    for kind, keys, values in step(Grams.of(waiting, order)):
-                        rows = list(_tallies(kind, *_added_up(keys, values), bits))
+                    for kind, keys, sums in step(Grams.of(waiting, order)):
+                        rows = list(_tallies(kind, keys, sums, bits))
                         yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
 
                 schema = pa.schema([("kind", pa.string()), ("part", pa.int32()), ("keys", pa.binary()), ("sums", pa.binary())])

@@ -15,6 +15,8 @@ BUCKET_ROWS = 16
 #: Bits of a key that are stored. Those before them follow from its file and bucket, and what is
 #: left of 64 is dropped: of keys that a table lacks, one in 2 ** 36 is taken for one that it has.
 STORED_BITS = 40
+#: The last bits of those are kept apart, since the others nearly always tell keys of a bucket apart.
+_REST_BITS = np.uint64(8)
 #: Values from here on are kept in a wide table of their own, so that the many small ones take a byte each.
 WIDE = 255
 
@@ -48,43 +50,48 @@ class PackedTable:
         bucket_bits = (len(keys) // BUCKET_ROWS).bit_length()
         bucket, stored = _split(keys, self.bits, bucket_bits)
         save_array(self.folder, f"{name}-start", np.searchsorted(bucket, np.arange((1 << bucket_bits) + 1)).astype(np.uint32))
-        save_array(self.folder, f"{name}-low", stored.astype(np.uint32))
-        save_array(self.folder, f"{name}-high", (stored >> np.uint64(32)).astype(np.uint8))
+        save_array(self.folder, f"{name}-lead", (stored >> _REST_BITS).astype(np.uint32))
+        save_array(self.folder, f"{name}-rest", stored.astype(np.uint8))
         for column, row in zip(self.columns, values, strict=True):
             save_array(self.folder, f"{name}-{column}", row)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """The values of each key, one row per column."""
-        order = np.argsort(keys)  # in order, neighbours lie on the same pages
-        ordered = keys[order]
-        values = np.zeros((len(self.columns), len(keys)), np.int64)
-        parts = ordered >> np.uint64(64 - self.bits) if self.bits else np.zeros(len(keys), np.uint64)
+        """The values of each key, one row per column. ``keys`` ascend, so that neighbours lie on the same pages."""
+        parts = keys >> np.uint64(64 - self.bits) if self.bits else np.zeros(len(keys), np.uint64)
         edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(keys)] if len(keys) else [0]
+        values = np.zeros((len(self.columns), len(keys)), np.int64)
         for a, b in zip(edges, edges[1:], strict=False):
-            found = self._find(str(int(parts[a])), ordered[a:b], "uint8")
+            found = self._find(str(int(parts[a])), keys[a:b], "uint8")
             wide = np.flatnonzero(found[0] == WIDE)
             if len(wide):
-                found[:, wide] = self._find(f"{int(parts[a])}-wide", ordered[a:b][wide], "int64")
-            values[:, order[a:b]] = found
+                found[:, wide] = self._find(f"{int(parts[a])}-wide", keys[a:b][wide], "int64")
+            values[:, a:b] = found
         return values
 
     def _find(self, name: str, keys: np.ndarray, kind: str) -> np.ndarray:
         """Halve each key's bucket until its place is left, for all keys at once."""
-        start, low, high = (map_array(self.folder, f"{name}-{c}", t) for c, t in (
-            ("start", "uint32"), ("low", "uint32"), ("high", "uint8")))
+        start, lead, rest = (map_array(self.folder, f"{name}-{c}", t) for c, t in (
+            ("start", "uint32"), ("lead", "uint32"), ("rest", "uint8")))
         found = np.zeros((len(self.columns), len(keys)), np.int64)
         if not len(start):
             return found
-        bucket, wanted = _split(keys, self.bits, (len(start) - 1).bit_length() - 1)
-        first, last = start[bucket].astype(np.int64), start[bucket + 1].astype(np.int64)
-        end = last.copy()
-        at = lambda places: high[places].astype(np.uint64) << np.uint64(32) | low[places]
-        for _ in range(int((last - first).max(initial=0)).bit_length()):
-            middle = (first + last) >> 1
-            before = (first < last) & (at(np.minimum(middle, len(low) - 1)) < wanted)
-            first, last = np.where(before, middle + 1, first), np.where(before, last, middle)
-        place = np.minimum(first, len(low) - 1)
-        hit = np.flatnonzero((first < end) & (at(place) == wanted))
-        for row, column in zip(found, self.columns, strict=True):
-            row[hit] = map_array(self.folder, f"{name}-{column}", kind)[place[hit]]
+        bucket, stored = _split(keys, self.bits, (len(start) - 1).bit_length() - 1)
+        wanted, last_bits = (stored >> _REST_BITS).astype(np.uint32), stored.astype(np.uint8)
+        place, end = start[bucket].astype(np.int64), start[bucket + 1].astype(np.int64)
+        size = end - place
+        while size.any():  # the place lies in the ``size`` rows from here, or after them
+            half = size >> 1
+            before = (size > 0) & (lead[np.minimum(place + half, len(lead) - 1)] < wanted)
+            place += (half + 1) * before
+            size = np.where(before, size - half - 1, half)
+        hit = np.flatnonzero((place < end) & (lead[np.minimum(place, len(lead) - 1)] == wanted))
+        while len(hit):
+            at = place[hit]
+            same = rest[at] == last_bits[hit]
+            for row, column in zip(found, self.columns, strict=True):
+                row[hit[same]] = map_array(self.folder, f"{name}-{column}", kind)[at[same]]
+            hit = hit[~same]  # the next row may begin with the same bits
+            place[hit] += 1
+            hit = hit[place[hit] < end[hit]]
+            hit = hit[lead[place[hit]] == wanted[hit]]
         return found

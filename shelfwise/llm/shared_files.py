@@ -41,10 +41,10 @@ def map_array(folder: str, name: str, dtype: str) -> np.ndarray:
     if not store.get_file_info(path).size:
         return np.zeros(0, dtype)
     if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(path, dtype=dtype, mode="r")
+        return np.asarray(np.memmap(path, dtype=dtype, mode="r"))
     with tempfile.TemporaryFile() as local:
         with store.open_input_stream(path) as source:
             while block := source.read(1 << 22):
                 local.write(block)
         local.flush()
-        return np.memmap(local, dtype=dtype, mode="r")
+        return np.asarray(np.memmap(local, dtype=dtype, mode="r"))
