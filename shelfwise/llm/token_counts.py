@@ -11,7 +11,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import id_and_text
+from shelfwise.llm.common import cut, id_and_text, join_counted
 
 CACHE_SCHEMA = "text_digest binary, tokenizer string, n_tokens bigint"
 
@@ -56,7 +56,11 @@ def token_counts(docs: DataFrame, model_path: str, cache_path: str, *, id_col: s
     the tokenizer file. Only texts that the cache lacks are encoded, each once
     however often it repeats, and their counts are appended. A text is
     normalised no further than null to empty, because a tokenizer may count
-    any other change. A new tokenizer file has counts of its own.
+    any other change. A new tokenizer file has counts of its own. Empty tables give
+    empty results, and rows without an id keep a null one.
+
+    Copies are counted by digest before they are brought together. The few
+    digests that many rows share are broadcast with their token counts, so no task gets all copies of a text.
 
     Two runs that append at the same time may both store a text; readers take one.
     """
@@ -76,7 +80,8 @@ def token_counts(docs: DataFrame, model_path: str, cache_path: str, *, id_col: s
                     count_column(F.col("text"), model_path.rpartition("/")[2]).alias("n_tokens"))
      .write.mode("append").parquet(cache_path))
 
-    counts = known().groupBy("text_digest").agg(F.max("n_tokens").alias("n_tokens"))
-    return (digested.select("id", F.octet_length("text").cast("bigint").alias("n_bytes"), "text_digest")
-            .join(counts, "text_digest")
+    rows = cut(digested.select("id", F.octet_length("text").cast("bigint").alias("n_bytes"), "text_digest"))
+    counts = cut(rows.groupBy("text_digest").agg(F.count(F.lit(1)).alias("copies"))
+                 .join(known(), "text_digest").groupBy("text_digest", "copies").agg(F.max("n_tokens").alias("n_tokens")))
+    return (join_counted(rows, counts, "text_digest", "copies")
             .select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
