@@ -4,10 +4,12 @@ the feeds) and returns a DataFrame plan."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.functions.expr import lookup
 from shelfwise.functions.policy import ACTION_REASONS
 from shelfwise.operators import baskets, demand, purchasing, replenishment
+from shelfwise.operators.common import checkpointed
 from shelfwise.operators.masters import current_products
 from shelfwise.plans.context import Retail
 
@@ -113,10 +115,15 @@ def actual_vs_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def horizon_scaled_kpis(spark: SparkSession, root: str) -> DataFrame:
     r = Retail(spark, root)
+    # All three inputs need no more than units per SKU and day, so the till feed is read once.
+    daily = checkpointed(r.sales("sku", "sold_at", "units").groupBy("sku", F.to_date("sold_at").alias("day"))
+                         .agg(F.sum("units").alias("units"), F.lit(None).cast("decimal(12,2)").alias("revenue"))
+                         .withColumn("sold_at", F.col("day").cast("timestamp_ntz")))
     return replenishment.horizon_scaled_kpis(
-        demand.scenario_accuracy(r.category_series),
-        demand.category_demand(r.sales("sku", "sold_at", "units"), r.products_current),
-        replenishment.replenishment_kpis(default_plan(r)))
+        demand.scenario_accuracy(demand.category_series(demand.demand_history(daily), r.products_current)),
+        demand.category_demand(daily, r.products_current),
+        replenishment.replenishment_kpis(replenishment.replenishment_plan(
+            replenishment.sku_demand_profile(daily, r.products_current, r.aligned_before()))))
 
 
 def exponential_smoothing_forecast(spark: SparkSession, root: str) -> DataFrame:
