@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
@@ -28,6 +29,22 @@ def _split(keys: np.ndarray, bits: int, bucket_bits: int) -> tuple[np.ndarray, n
             (rest << np.uint64(bucket_bits)) >> np.uint64(64 - STORED_BITS))
 
 
+@lru_cache(maxsize=1 << 15)
+def _opened(folder: str, part: int, columns: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The arrays of a part's narrow and wide table: bucket starts, first bits, last bits and each column.
+
+    A part is one mapped file, because a search goes through all parts, and
+    opening their files anew each time would take longer than the search.
+    """
+    data = map_array(folder, str(part), "uint8")
+    kinds = [kind for value in ("uint8", "int64") for kind in ("uint32", "uint32", "uint8", *[value] * columns)]
+    sizes, at, arrays = data[:8 * len(kinds)].view(np.int64).tolist() or [0] * len(kinds), 8 * len(kinds), []
+    for kind, size in zip(kinds, sizes, strict=True):
+        arrays.append(data[at:at + size].view(kind))
+        at += size + -size % 8
+    return arrays[:3 + columns], arrays[3 + columns:]
+
+
 @dataclass(frozen=True)
 class PackedTable:
     """Sorted keys and their values, parted into files by the keys' top ``bits`` bits. Keys that are not stored have 0."""
@@ -38,22 +55,26 @@ class PackedTable:
 
     def save(self, part: int, keys: np.ndarray, values: np.ndarray) -> None:
         """Write the file of one part. ``keys`` ascend and ``values`` has a row for each column."""
+        if not len(keys):
+            return
         wide = (values >= WIDE).any(axis=0)
-        self._save(f"{part}-wide", keys[wide], values[:, wide].astype(np.int64))
         narrow = np.minimum(values, WIDE).astype(np.uint8)
         narrow[:, wide] = WIDE
-        self._save(str(part), keys, narrow)
+        arrays = [*self._arrays(keys, narrow), *self._arrays(keys[wide], values[:, wide].astype(np.int64))]
+        parts = [np.array([a.nbytes for a in arrays], np.int64).view(np.uint8)]
+        for array in arrays:
+            parts += [np.ascontiguousarray(array).view(np.uint8), np.zeros(-array.nbytes % 8, np.uint8)]
+        save_array(self.folder, str(part), np.concatenate(parts))
 
-    def _save(self, name: str, keys: np.ndarray, values: np.ndarray) -> None:
-        if not len(keys):
-            return
+    def _arrays(self, keys: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
         bucket_bits = (len(keys) // BUCKET_ROWS).bit_length()
         bucket, stored = _split(keys, self.bits, bucket_bits)
-        save_array(self.folder, f"{name}-start", np.searchsorted(bucket, np.arange((1 << bucket_bits) + 1)).astype(np.uint32))
-        save_array(self.folder, f"{name}-lead", (stored >> _REST_BITS).astype(np.uint32))
-        save_array(self.folder, f"{name}-rest", stored.astype(np.uint8))
-        for column, row in zip(self.columns, values, strict=True):
-            save_array(self.folder, f"{name}-{column}", row)
+        start = np.searchsorted(bucket, np.arange((1 << bucket_bits) + 1)).astype(np.uint32)
+        return [start, (stored >> _REST_BITS).astype(np.uint32), stored.astype(np.uint8), *values]
+
+    def rows(self, part: int) -> int:
+        """How many keys the file of a part has."""
+        return len(_opened(self.folder, part, len(self.columns))[0][1])
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The values of each key, one row per column. ``keys`` ascend, so that neighbours lie on the same pages."""
@@ -61,19 +82,19 @@ class PackedTable:
         edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(keys)] if len(keys) else [0]
         values = np.zeros((len(self.columns), len(keys)), np.int64)
         for a, b in zip(edges, edges[1:], strict=False):
-            found = self._find(str(int(parts[a])), keys[a:b], "uint8")
+            few, many = _opened(self.folder, int(parts[a]), len(self.columns))
+            found = self._find(few, keys[a:b])
             wide = np.flatnonzero(found[0] == WIDE)
             if len(wide):
-                found[:, wide] = self._find(f"{int(parts[a])}-wide", keys[a:b][wide], "int64")
+                found[:, wide] = self._find(many, keys[a:b][wide])
             values[:, a:b] = found
         return values
 
-    def _find(self, name: str, keys: np.ndarray, kind: str) -> np.ndarray:
+    def _find(self, arrays: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
         """Halve each key's bucket until its place is left, for all keys at once."""
-        start, lead, rest = (map_array(self.folder, f"{name}-{c}", t) for c, t in (
-            ("start", "uint32"), ("lead", "uint32"), ("rest", "uint8")))
+        start, lead, rest, *columns = arrays
         found = np.zeros((len(self.columns), len(keys)), np.int64)
-        if not len(start):
+        if not len(lead):
             return found
         bucket, stored = _split(keys, self.bits, (len(start) - 1).bit_length() - 1)
         wanted, last_bits = (stored >> _REST_BITS).astype(np.uint32), stored.astype(np.uint8)
@@ -88,8 +109,8 @@ class PackedTable:
         while len(hit):
             at = place[hit]
             same = rest[at] == last_bits[hit]
-            for row, column in zip(found, self.columns, strict=True):
-                row[hit[same]] = map_array(self.folder, f"{name}-{column}", kind)[at[same]]
+            for row, column in zip(found, columns, strict=True):
+                row[hit[same]] = column[at[same]]
             hit = hit[~same]  # the next row may begin with the same bits
             place[hit] += 1
             hit = hit[place[hit] < end[hit]]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import language_model
 from shelfwise.llm.language_model import fit
-from shelfwise.llm.shared_files import map_array
 
 
 def words(text):
@@ -91,5 +90,5 @@ def test_followers_of_one_word_are_spread(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FILE_ROWS", 500)
     docs = spark.createDataFrame([(i, " ".join(f"the w{i}x{j}" for j in range(50))) for i in range(60)], "doc_id long, text string")
     model = fit(docs, order=2)
-    sizes = [len(map_array(f"{model.folder}/count-2", f"{part}-lead", "uint32")) for part in range(1 << model.bits)]
+    sizes = [model.table("count", 2).rows(part) for part in range(1 << model.bits)]
     assert len(sizes) > 4 and max(sizes) < 2 * sum(sizes) / len(sizes)
