@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -67,12 +67,12 @@ class Grams:
             order = np.argsort(self.keys[k])
             keys = self.keys[k][order]
             new = np.concatenate([[True], keys[1:] != keys[:-1]])
-            which = np.empty(len(keys), np.int64)
-            which[order] = np.cumsum(new) - 1
+            which = np.empty(len(keys), np.int32)
+            which[order] = np.cumsum(new, dtype=np.int32) - 1
             self._distinct[k] = keys[new], which
         return self._distinct[k]
 
-    def added_up(self, k: int, values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def added_up(self, k: int, values: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The different runs of ``k`` tokens and the sums of what ``values`` have where each ends, unless the last sum is 0."""
         keys, which = self.distinct(k)
         sums = np.stack([np.bincount(which, v, len(keys)) for v in values])
@@ -264,7 +264,7 @@ def fit(docs: DataFrame, *, order: int = 3, id_col: str = "doc_id", text_col: st
         for k in range(2, order + 1):
             counts = model.counts(grams, k)
             n, share = model.weights(grams, k, counts), grams.whole(k) / np.maximum(counts, 1)
-            yield f"context-{k}", *grams.added_up(k - 1, [np.roll(v * share, -1) for v in (n == 1, n == 2, n > 2, n)])
+            yield f"context-{k}", *grams.added_up(k - 1, (np.roll(v * share, -1) for v in (n == 1, n == 2, n > 2, n)))
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         name, part = rows["kind"].iloc[0], int(rows["part"].iloc[0])
