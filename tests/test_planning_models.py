@@ -258,6 +258,18 @@ def test_trained_forecasts_beat_recent_means_and_ignore_the_future(spark, sf001)
     assert first.count() > 0 and first.exceptAll(second).count() == 0
 
 
+def test_forecast_examples_broadcast_only_the_seasons(spark):
+    # One row per category is small at any size; SKUs and their weeks are not.
+    rows = [("A", date(2024, 1, 1) + timedelta(days=7 * i), i) for i in range(60)]
+    history = spark.createDataFrame(rows, "sku string, week_start date, units long")
+    products = spark.createDataFrame([("A", "tea")], "sku string, category string")
+    promos = spark.createDataFrame([], "sku string, week_start date, promo_active boolean")
+    examples = trained_forecasts.examples(history, promos, products, ["2025-01-27"])
+    assert examples._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") == 1
+    assert {r.week_start: r.units for r in examples.collect()} == {
+        date(2025, 1, 27) + timedelta(days=7 * i): 56 + i if i < 4 else None for i in range(13)}
+
+
 # ---------------------------------------------------------------- stock and exceptions
 
 def test_explanations_equal_trying_all_sets():
