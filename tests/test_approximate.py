@@ -2,7 +2,9 @@
 stated tolerances, and the demand model against its baseline."""
 
 import math
+from datetime import date, timedelta
 
+from shelfwise.operators import demand_model
 from shelfwise.plans import demand_queries as dq
 from shelfwise.plans import jobs
 from tests.compare import duck
@@ -59,3 +61,15 @@ def test_demand_model_beats_baseline(spark, sf001, tmp_path):
     pred = spark.read.parquet(paths["predictions"])
     assert pred.where("prediction < 0").count() == 0
     assert pred.count() == dq.forecast_backtest(spark, sf001).select("sku").distinct().count() * 13
+
+
+def test_training_examples_need_no_join(spark):
+    rows = [("A", date(2024, 1, 1) + timedelta(days=7 * i), i, i == 55) for i in range(60)]
+    features = spark.createDataFrame(rows, "sku string, week_start date, units long, promo_active boolean")
+    examples = demand_model._examples(features, 13)
+    assert "Join" not in examples._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r.units, r.h): r for r in examples.collect()}
+    assert found.keys() == {(week, h) for week in range(60) for h in range(1, 14) if h <= week}
+    r = found[55, 3.0]
+    assert (r.m4, r.m13, r.m26, r.last_year, r.promo) == (50.5, 46.0, 39.5, 3.0, 1.0)
+    assert found[40, 1.0].last_year == found[40, 1.0].m26
