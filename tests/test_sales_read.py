@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from shelfwise.operators import sales
 from shelfwise.plans import demand_queries as dq
 from shelfwise.plans import job_queries, jobs
 from shelfwise.plans.context import Retail
@@ -50,3 +51,9 @@ def test_plan_from_the_clean_table_is_the_same(spark, sf0001, tmp_path):
     plan = spark.read.parquet(paths["replenishment_plan"]).select(*jobs.RUN_PLAN_COLUMNS)
     raw = job_queries.replenishment_run(spark, sf0001)
     assert plan.count() == raw.count() and plan.select("sku", "order_qty").exceptAll(raw.select("sku", "order_qty")).isEmpty()
+
+
+def test_tasks_grow_with_the_feed(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 100)
+    r = Retail(spark, sf0001)
+    assert r.sales("sku", "units").rdd.getNumPartitions() == r.feeds.pos_lines.count() // 100 + 1
