@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelfwise.operators import sales
+from shelfwise.operators.demand import forecast_backtest
 from shelfwise.plans import demand_queries as dq
 from shelfwise.plans import job_queries, jobs
 from shelfwise.plans.context import Retail
@@ -64,3 +65,9 @@ def test_weekly_tables_stay_in_the_tasks_of_the_lines(spark, sf0001, monkeypatch
     monkeypatch.setattr(sales, "LINES_PER_TASK", 100)
     r = Retail(spark, sf0001)
     assert getattr(r, table).rdd.getNumPartitions() == r.line_tasks > 20
+
+
+def test_backtest_sorts_no_weeks(spark):
+    series = spark.createDataFrame([("A", 5)], "sku string, units bigint").selectExpr("*", "date'2025-09-22' AS week_start")
+    scores = forecast_backtest(series)
+    assert "SortAggregate" not in scores._jdf.queryExecution().executedPlan().toString()
