@@ -60,7 +60,7 @@ def test_tasks_grow_with_the_feed(spark, sf0001, monkeypatch):
     assert r.sales("sku", "units").rdd.getNumPartitions() == r.feeds.pos_lines.count() // 100 + 1
 
 
-@pytest.mark.parametrize("table", ["history"])
+@pytest.mark.parametrize("table", ["history", "features"])
 def test_weekly_tables_stay_in_the_tasks_of_the_lines(spark, sf0001, monkeypatch, table):
     monkeypatch.setattr(sales, "LINES_PER_TASK", 100)
     r = Retail(spark, sf0001)
