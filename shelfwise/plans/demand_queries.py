@@ -118,7 +118,7 @@ def horizon_scaled_kpis(spark: SparkSession, root: str) -> DataFrame:
     # All three inputs need no more than units per SKU and day, so the till feed is read once.
     daily = checkpointed(r.sales("sku", "sold_at", "units").groupBy("sku", F.to_date("sold_at").alias("day"))
                          .agg(F.sum("units").alias("units"), F.lit(None).cast("decimal(12,2)").alias("revenue"))
-                         .withColumn("sold_at", F.col("day").cast("timestamp_ntz")))
+                         .withColumn("sold_at", F.col("day").cast("timestamp_ntz"))).repartition(r.line_tasks, "sku")
     return replenishment.horizon_scaled_kpis(
         demand.scenario_accuracy(demand.category_series(demand.demand_history(daily), r.products_current)),
         demand.category_demand(daily, r.products_current),

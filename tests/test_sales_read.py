@@ -67,6 +67,13 @@ def test_weekly_tables_stay_in_the_tasks_of_the_lines(spark, sf0001, monkeypatch
     assert getattr(r, table).rdd.getNumPartitions() == r.line_tasks > 20
 
 
+@pytest.mark.parametrize("query, keys", [(dq.horizon_scaled_kpis, r"sku#\d+")])
+def test_later_steps_grow_with_the_feed(spark, sf0001, monkeypatch, query, keys):
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 100)
+    plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\({keys}, {Retail(spark, sf0001).line_tasks}\), REPARTITION_BY_NUM", plan)
+
+
 def test_backtest_sorts_no_weeks(spark):
     series = spark.createDataFrame([("A", 5)], "sku string, units bigint").selectExpr("*", "date'2025-09-22' AS week_start")
     scores = forecast_backtest(series)
