@@ -62,21 +62,26 @@ def short_weeks(store_stock: DataFrame) -> DataFrame:
                     week_start("counted_at").alias("week_start")).distinct())
 
 
-def hidden_demand(valid: DataFrame, store_stock: DataFrame, end_week: str = SERIES_END_WEEK) -> DataFrame:
+def hidden_demand(valid: DataFrame, store_stock: DataFrame, end_week: str = SERIES_END_WEEK,
+                  tasks: int | None = None) -> DataFrame:
     """(sku, week_start, short_stores, hidden): in how many stores a week was short and how
     much more was wanted there than sold.
 
     A series runs from the first valid line of its store and SKU to
     ``end_week``. Empty weeks need no rows: their number follows from the first week.
     Only short weeks, at most one per calendar week, are brought together per store and SKU.
+    With ``tasks``, SKUs are dealt out over that many tasks.
     """
     pair = ["store_code", "sku"]
     end = date_lit(end_week)
     sold = (valid.withColumn("week_start", week_start("sold_at")).where(F.col("week_start") <= end)
             .groupBy(*pair, "week_start").agg(F.sum("units").alias("units")))
     short = short_weeks(store_stock).where(F.col("week_start") <= end).withColumn("short", F.lit(True))
+    weekly = sold.unionByName(short, allowMissingColumns=True)
+    if tasks:
+        weekly = weekly.repartition(tasks, "sku")
     wanted = F.greatest(F.coalesce("units", F.lit(0)), F.lit(0))
-    series = (sold.join(short, [*pair, "week_start"], "full")
+    series = (weekly.groupBy(*pair, "week_start").agg(F.sum("units").alias("units"), F.max("short").alias("short"))
               .groupBy(*pair).agg(
                   F.min(F.when(F.col("units").isNotNull(), F.col("week_start"))).alias("first"),
                   F.sum(F.when(F.col("short").isNull(), wanted).otherwise(0)).alias("whole_units"),
@@ -106,9 +111,13 @@ def hidden_demand(valid: DataFrame, store_stock: DataFrame, end_week: str = SERI
 
 def corrected_history(history: DataFrame, hidden: DataFrame, end_week: str = SERIES_END_WEEK) -> DataFrame:
     """The weekly history per SKU with ``demand``: units sold and what short stores would have sold besides."""
-    rows = history.where(F.col("week_start") <= date_lit(end_week)).join(hidden, ["sku", "week_start"], "left")
-    return rows.select("sku", "week_start", "units", F.coalesce("short_stores", F.lit(0)).cast("bigint").alias("short_stores"),
-                       (F.col("units") + F.coalesce("hidden", F.lit(0.0))).alias("demand"))
+    # Joined by SKU alone, as the history is dealt out; a SKU has at most one entry per calendar week.
+    weeks = hidden.groupBy("sku").agg(F.map_from_entries(F.collect_list(
+        F.struct("week_start", F.struct("short_stores", "hidden")))).alias("_weeks"))
+    rows = (history.where(F.col("week_start") <= date_lit(end_week)).join(weeks, "sku", "left")
+            .withColumn("_week", F.col("_weeks")[F.col("week_start")]))
+    return rows.select("sku", "week_start", "units", F.coalesce("_week.short_stores", F.lit(0)).cast("bigint").alias("short_stores"),
+                       (F.col("units") + F.coalesce("_week.hidden", F.lit(0.0))).alias("demand"))
 
 
 def corrected_inventory(inventory: DataFrame, corrected: DataFrame, end_week: str = SERIES_END_WEEK) -> DataFrame:

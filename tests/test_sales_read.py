@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shelfwise.operators import sales
+from shelfwise.operators import lost_demand, sales
 from shelfwise.operators.demand import forecast_backtest
 from shelfwise.plans import demand_queries as dq
 from shelfwise.plans import job_queries, jobs
@@ -74,6 +74,13 @@ def test_later_steps_grow_with_the_feed(spark, sf0001, monkeypatch, query, keys)
     assert re.search(rf"hashpartitioning\({keys}, {Retail(spark, sf0001).line_tasks}\), REPARTITION_BY_NUM", plan)
 
 
+def test_hidden_demand_keeps_its_tasks(spark, sf0001):
+    r = Retail(spark, sf0001)
+    hidden = lost_demand.hidden_demand(r.sales("store_code", "sku", "sold_at", "units"), r.feeds.store_stock, tasks=7)
+    corrected = lost_demand.corrected_history(r.history.repartition(7, "sku"), hidden)
+    assert corrected.rdd.getNumPartitions() == 7
+
+
 def test_backtest_sorts_no_weeks(spark):
     series = spark.createDataFrame([("A", 5)], "sku string, units bigint").selectExpr("*", "date'2025-09-22' AS week_start")
     scores = forecast_backtest(series)
