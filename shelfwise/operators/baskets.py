@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 from shelfwise.functions.expr import week_start
 
 
-def product_affinity(valid: DataFrame) -> DataFrame:
+def product_affinity(valid: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every pair of SKUs that share a basket: shared baskets, confidence both ways and lift.
 
     Baskets are receipts. Pairs are formed inside a receipt by an equi-join on
-    it and counted with map-side combine, so a pair of best sellers is no hot key.
+    it. With ``tasks``, receipts and then pairs are dealt out over that many tasks.
+    Pairs pass the baskets per SKU unsorted, since a best seller is in very many pairs.
     """
-    items = valid.where(F.col("units") > 0).select("receipt_id", "sku").distinct()
+    def dealt(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.repartition(tasks, *by) if tasks else rows
+
+    items = dealt(valid.where(F.col("units") > 0).select("receipt_id", "sku"), "receipt_id").distinct()
     per_sku = items.groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
     baskets = items.select(F.count_distinct("receipt_id")).scalar()
-    pairs = (items.withColumnRenamed("sku", "sku_a").join(items.withColumnRenamed("sku", "sku_b"), "receipt_id")
-             .where(F.col("sku_a") < F.col("sku_b"))
-             .groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("baskets_ab")))
+    together = (items.withColumnRenamed("sku", "sku_a").join(items.withColumnRenamed("sku", "sku_b"), "receipt_id")
+                .where(F.col("sku_a") < F.col("sku_b")).select("sku_a", "sku_b"))
+    pairs = dealt(together, "sku_a", "sku_b").groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("baskets_ab"))
     a, b, ab = F.col("baskets_a"), F.col("baskets_b"), F.col("baskets_ab")
-    return (pairs.join(per_sku.select(F.col("sku").alias("sku_a"), F.col("n").alias("baskets_a")), "sku_a")
-            .join(per_sku.select(F.col("sku").alias("sku_b"), F.col("n").alias("baskets_b")), "sku_b")
+    return (pairs.join(per_sku.select(F.col("sku").alias("sku_a"), F.col("n").alias("baskets_a")).hint("shuffle_hash"), "sku_a")
+            .join(per_sku.select(F.col("sku").alias("sku_b"), F.col("n").alias("baskets_b")).hint("shuffle_hash"), "sku_b")
             .select("sku_a", "sku_b", "baskets_a", "baskets_b", "baskets_ab", (ab / a).alias("confidence_ab"),
                     (ab / b).alias("confidence_ba"),
                     (ab.cast("double") * baskets / (a.cast("double") * b)).alias("lift")))

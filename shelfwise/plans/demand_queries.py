@@ -178,7 +178,8 @@ def delivery_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def product_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Which products are bought together?"""
-    return baskets.product_affinity(Retail(spark, root).sales("receipt_id", "sku", "units"))
+    r = Retail(spark, root)
+    return baskets.product_affinity(r.sales("receipt_id", "sku", "units"), r.line_tasks)
 
 
 def price_elasticity(spark: SparkSession, root: str) -> DataFrame:

@@ -67,7 +67,7 @@ def test_weekly_tables_stay_in_the_tasks_of_the_lines(spark, sf0001, monkeypatch
     assert getattr(r, table).rdd.getNumPartitions() == r.line_tasks > 20
 
 
-@pytest.mark.parametrize("query, keys", [(dq.horizon_scaled_kpis, r"sku#\d+")])
+@pytest.mark.parametrize("query, keys", [(dq.horizon_scaled_kpis, r"sku#\d+"), (dq.product_affinity, r"sku_a#\d+, sku_b#\d+")])
 def test_later_steps_grow_with_the_feed(spark, sf0001, monkeypatch, query, keys):
     monkeypatch.setattr(sales, "LINES_PER_TASK", 100)
     plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
