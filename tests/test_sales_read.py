@@ -74,6 +74,19 @@ def test_later_steps_grow_with_the_feed(spark, sf0001, monkeypatch, query, keys)
     assert re.search(rf"hashpartitioning\({keys}, {Retail(spark, sf0001).line_tasks}\), REPARTITION_BY_NUM", plan)
 
 
+def test_weekly_forecasts_stay_in_the_tasks_of_the_lines(spark, sf0001, monkeypatch, tmp_path):
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 100)
+    tasks, write = {}, jobs.write_table
+
+    def counted(df, path):
+        tasks[path.rsplit("/", 1)[1]] = df.rdd.getNumPartitions()
+        write(df, path)
+
+    monkeypatch.setattr(jobs, "write_table", counted)
+    jobs.run_weekly_forecasts(spark, sf0001, str(tmp_path))
+    assert tasks == dict.fromkeys(["history", "methods", "forecasts"], Retail(spark, sf0001).line_tasks)
+
+
 def test_hidden_demand_keeps_its_tasks(spark, sf0001):
     r = Retail(spark, sf0001)
     hidden = lost_demand.hidden_demand(r.sales("store_code", "sku", "sold_at", "units"), r.feeds.store_stock, tasks=7)
