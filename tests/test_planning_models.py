@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import coherent_forecasts, delivery_risk, demand_breaks, exception_models, lost_demand
-from shelfwise.operators import shelf_optimiser, similar_products, stock_causes, trained_forecasts
+from shelfwise.operators import sales, shelf_optimiser, similar_products, stock_causes, trained_forecasts
 from shelfwise.operators.allocation import purchases_after_transfers, stock_transfers
 from shelfwise.plans import demand_queries as dq
 from shelfwise.plans import planning_jobs as jobs
@@ -191,6 +191,19 @@ def test_breaks_equal_exhaustive_search():
         assert demand_breaks.level_starts(units) == (best[1] if best else [0])
 
 
+def test_series_cut_together_are_cut_as_if_alone():
+    rng = np.random.default_rng(7)
+    series = [rng.poisson(4, n) + np.where(np.arange(n) < n // 3, 0, 12) for n in rng.integers(1, 105, 60)]
+    assert demand_breaks.level_starts_of_all(series) == [demand_breaks.level_starts(units) for units in series]
+
+
+def test_each_series_is_searched_once_in_tasks_that_grow_with_the_feed(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 100)
+    breaks = pq.demand_level_breaks(spark, sf0001)
+    assert breaks._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert breaks.rdd.getNumPartitions() == Retail(spark, sf0001).line_tasks > 20
+
+
 def test_segments_cover_each_series(spark, root):
     weeks, segments = Counter(), Counter()
     units = defaultdict(dict)
